@@ -1,0 +1,11 @@
+"""Loading of the SQL texts kept beside the operators as executable specifications."""
+
+from __future__ import annotations
+
+import os
+
+
+def sql_file(module_file: str, name: str) -> str:
+    """Text of ``name`` in the folder of ``module_file``."""
+    with open(os.path.join(os.path.dirname(os.path.abspath(module_file)), name), encoding="utf-8") as fh:
+        return fh.read()

@@ -8,8 +8,9 @@ operators, so each one is also a worked example of composing the operators.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylens.operators import quality, sessions
+from paylens.operators import access, metrics, quality, requests, sessions
 from paylens.sources import tables
 
 
@@ -106,3 +107,128 @@ def strict_session_summary(spark: SparkSession, root: str) -> DataFrame:
 def dataset_extent(spark: SparkSession, root: str) -> DataFrame:
     attempts = _attempts(spark, root)
     return sessions.dataset_extent(attempts, sessions.session_fact(attempts))
+
+
+# --- requests and scopes -----------------------------------------------------------------
+
+def _periods(spark: SparkSession, root: str):
+    """(resolved request periods, sessions, raw requests) for one root."""
+    attempts = _attempts(spark, root)
+    s = sessions.session_fact(attempts)
+    extent = sessions.dataset_extent(attempts, s)
+    raw = tables.analysis_requests(spark, root)
+    return requests.request_periods(raw, extent), s, raw
+
+
+def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False):
+    """(valid requests, their scoped sessions[, baseline-scoped sessions])."""
+    periods, s, raw = _periods(spark, root)
+    valid = requests.valid_requests(periods)
+    if kind is not None:
+        valid = valid.filter(F.col("request_kind") == kind)
+    scoped = requests.scope_sessions(valid, s, requests_source=raw)
+    if not baseline:
+        return valid, scoped
+    base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
+    return valid, scoped, base
+
+
+def request_periods(spark: SparkSession, root: str) -> DataFrame:
+    periods, _, _ = _periods(spark, root)
+    return periods.select("request_id", "date_from", "date_to", "baseline_from", "baseline_to", "reject_reason")
+
+
+def question_periods(spark: SparkSession, root: str) -> DataFrame:
+    periods, _, _ = _periods(spark, root)
+    return requests.question_periods(periods)
+
+
+def scope_sessions(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return scoped.select("request_id", "session_key")
+
+
+def entitled_rows(spark: SparkSession, root: str) -> DataFrame:
+    return access.entitled_rows(
+        tables.portal_users(spark, root), tables.memberships(spark, root), tables.merchants(spark, root)
+    )
+
+
+def entitled_request_audit(spark: SparkSession, root: str) -> DataFrame:
+    return access.entitled_request_audit(
+        tables.analysis_requests(spark, root), tables.portal_users(spark, root),
+        tables.memberships(spark, root), tables.merchants(spark, root),
+    )
+
+
+def merchant_directory(spark: SparkSession, root: str) -> DataFrame:
+    return access.merchant_directory(
+        tables.portal_users(spark, root), tables.memberships(spark, root), tables.merchants(spark, root)
+    )
+
+
+# --- KPIs --------------------------------------------------------------------------------
+
+def _totals(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped = _scoped(spark, root)
+    return metrics.scope_totals(scoped, valid)
+
+
+def overview(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.overview(_totals(spark, root))
+
+
+def daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return metrics.daily_trend(scoped)
+
+
+def psp_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return metrics.psp_breakdown(scoped)
+
+
+def psp_health(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return metrics.psp_health(metrics.psp_breakdown(scoped))
+
+
+def funnel(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.funnel(_totals(spark, root))
+
+
+def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.funnel_dropoff(metrics.funnel(_totals(spark, root)))
+
+
+def retry_summary(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.retry_summary(_totals(spark, root))
+
+
+def retry_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return metrics.retry_breakdown(scoped)
+
+
+def metric_ledger(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, base = _scoped(spark, root, baseline=True)
+    return metrics.metric_ledger(metrics.scope_totals(scoped, valid), metrics.scope_totals(base, valid))
+
+
+def dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Overview, funnel and retry figures for every permitted dashboard request in one job."""
+    periods, s, raw = _periods(spark, root)
+    valid = requests.valid_requests(periods).filter(F.col("request_kind") == "dashboard")
+    permitted = access.permitted_requests(
+        valid, tables.portal_users(spark, root), tables.memberships(spark, root), tables.merchants(spark, root)
+    )
+    scoped = requests.scope_sessions(permitted, s, requests_source=raw)
+    totals = metrics.scope_totals(scoped, permitted)
+    o = metrics.overview(totals)
+    return o.join(metrics.retry_summary(totals).drop("attempted"), "request_id").join(
+        totals.select("request_id", "attempted", "bank_entry"), "request_id"
+    ).select(
+        "request_id", "input_sessions", "valid_sessions", "successful_sessions", "successful_amount", "lost_amount",
+        "success_rate", "no_attempt_rate", "attempted", "bank_entry", "retried", "recovered", "recovered_amount",
+        "retry_rate", "recovery_rate",
+    )

@@ -12,6 +12,8 @@ a full audit needs two partially-aggregated shuffles and no join back to the raw
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +66,8 @@ def duplicate_attempt_keys(attempts: DataFrame) -> DataFrame:
     return _repeat(counts, "copies").select(*KEY, F.lit("duplicate_attempt_key").alias("reason"))
 
 
-def _session_inconsistencies(key_summary: DataFrame) -> DataFrame:
-    per_session = key_summary.groupBy("session_key").agg(
+def _session_inconsistencies(key_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    per_session = key_summary.groupBy(*by, "session_key").agg(
         (F.min("raw_merchant_min") < F.max("raw_merchant_max")).alias("inconsistent_merchant"),
         (F.min("raw_terminal_min") < F.max("raw_terminal_max")).alias("inconsistent_terminal"),
         (F.min("raw_amount_min") < F.max("raw_amount_max")).alias("inconsistent_amount"),
@@ -79,7 +81,7 @@ def _session_inconsistencies(key_summary: DataFrame) -> DataFrame:
         )
     )
     return per_session.select(
-        "session_key", F.lit(None).cast("int").alias("try_seq"), F.explode(reasons).alias("reason")
+        *by, "session_key", F.lit(None).cast("int").alias("try_seq"), F.explode(reasons).alias("reason")
     )
 
 
@@ -89,9 +91,12 @@ def inconsistent_sessions(attempts: DataFrame) -> DataFrame:
     return _session_inconsistencies(attempt_key_summary(attempts, kept_columns=()))
 
 
-def quality_issues(attempts: DataFrame) -> DataFrame:
-    """All findings of an attempt load: the bag union of the six audits."""
-    keys = attempt_key_summary(attempts, kept_columns=())
+def quality_issues(attempts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All findings of an attempt load: the bag union of the six audits.
+
+    ``by`` prefixes the grouping key and is kept as leading output columns.
+    """
+    keys = attempt_key_summary(attempts, kept_columns=(), by=by)
     dup = F.when(
         F.col("session_key").isNotNull() & F.col("try_seq").isNotNull() & (F.col("copies") > 1), F.col("copies")
     ).otherwise(F.lit(0))
@@ -103,11 +108,11 @@ def quality_issues(attempts: DataFrame) -> DataFrame:
         F.struct(F.lit("unknown_status").alias("reason"), F.col("n_unknown_status").alias("n")),
     )
     row_level = (
-        keys.select(*KEY, F.inline(F.filter(counted, lambda s: s["n"] > 0)))
+        keys.select(*by, *KEY, F.inline(F.filter(counted, lambda s: s["n"] > 0)))
         .transform(lambda d: _repeat(d, "n"))
-        .select(*KEY, "reason")
+        .select(*by, *KEY, "reason")
     )
-    return row_level.unionByName(_session_inconsistencies(keys))
+    return row_level.unionByName(_session_inconsistencies(keys, by))
 
 
 def quality_report(attempts: DataFrame, issues: DataFrame) -> DataFrame:
@@ -133,10 +138,10 @@ def quality_report(attempts: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def issue_counts(issues: DataFrame) -> DataFrame:
-    """One row: ``issues`` map from reason to its count (reasons with no finding left out)."""
-    counts = issues.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(
+def issue_counts(issues: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``issues`` map from reason to its count (reasons with no finding left out), per ``by`` group."""
+    counts = issues.groupBy(*by, "reason").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*by).agg(
         F.coalesce(
             F.map_from_entries(F.array_sort(F.collect_list(F.struct("reason", "n")))),
             F.create_map().cast("map<string,bigint>"),

@@ -87,9 +87,13 @@ def unknown_status_rule() -> Column:
 
 # --- step 1: one row per attempt key ---------------------------------------------------
 
-def attempt_key_summary(attempts: DataFrame, kept_columns: Sequence[str] = SESSION_INPUT_COLUMNS) -> DataFrame:
+def attempt_key_summary(attempts: DataFrame, kept_columns: Sequence[str] = SESSION_INPUT_COLUMNS,
+                        by: Sequence[str] = ()) -> DataFrame:
     """One row per ``(session_key, try_seq)``, NULL being a value in either part.
 
+    ``by`` prefixes the grouping key (for example ``dataset_version`` to treat every
+    delivered file as a load of its own).
+
     Columns: the key; ``copies`` (raw rows); ``n_malformed``, ``n_non_positive``, ``n_event_order``,
     ``n_unknown_status`` (raw rows breaking each rule); the least and greatest raw merchant,
     terminal and amount; and the ``kept_columns`` of the kept copy. The kept copy has the
@@ -120,13 +124,13 @@ def attempt_key_summary(attempts: DataFrame, kept_columns: Sequence[str] = SESSI
                 )
             ).alias("_kept")
         )
-    summary = attempts.groupBy(*KEY).agg(*aggs)
+    summary = attempts.groupBy(*by, *KEY).agg(*aggs)
     if not kept_columns:
         return summary
     kept = [F.col("_kept.try_created_at").alias("try_created_at")] if "try_created_at" in kept_columns else []
     kept += [F.col(f"_kept.{c}").alias(c) for c in others]
-    stats = [c for c in summary.columns if c not in ("_kept", *KEY)]
-    return summary.select(*KEY, *kept, *stats)
+    stats = [c for c in summary.columns if c not in ("_kept", *by, *KEY)]
+    return summary.select(*by, *KEY, *kept, *stats)
 
 
 def dedupe_attempts(attempts: DataFrame) -> DataFrame:
@@ -154,19 +158,21 @@ def _inconsistent(lo: str, hi: str) -> Column:
     return F.coalesce(F.min(lo) < F.max(hi), F.lit(False))
 
 
-def session_fact(attempts: DataFrame) -> DataFrame:
+def session_fact(attempts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``session_key`` (all NULL keys form one session).
 
+    ``by`` prefixes the grouping key and is kept as leading output columns.
+
     Final status, first match: any reversed session status, then any verified (successful),
     then any paid (pending verification), then a non-positive minimum amount or an
     invalidating quality finding on a non-NULL key (excluded), else unsuccessful. Quality
     findings are counted over all raw rows; every other feature over the kept copies.
     """
-    keys = attempt_key_summary(attempts, SESSION_INPUT_COLUMNS)
+    keys = attempt_key_summary(attempts, SESSION_INPUT_COLUMNS, by)
     ss = status("session_status")
     ts = status("try_status")
     real = is_real_attempt()
-    agg = keys.groupBy("session_key").agg(
+    agg = keys.groupBy(*by, "session_key").agg(
         F.min("merchant_key").alias("merchant_key"),
         F.min("terminal_key").alias("terminal_key"),
         F.min("category_id").alias("category_id"),
@@ -241,7 +247,7 @@ def session_fact(attempts: DataFrame) -> DataFrame:
             "data_quality_flags",
             F.when(F.col("session_key").isNotNull() & (F.size(flags) > 0), flags),
         )
-        .select(*SESSION_COLUMNS)
+        .select(*by, *SESSION_COLUMNS)
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import access, metrics, quality, requests, sessions
+from paylens.operators import access, insights, metrics, quality, requests, runs, sessions
 from paylens.sources import tables
 
 
@@ -232,3 +232,110 @@ def dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
         "success_rate", "no_attempt_rate", "attempted", "bank_entry", "retried", "recovered", "recovered_amount",
         "retry_rate", "recovery_rate",
     )
+
+
+# --- load runs and dimensions --------------------------------------------------------------
+
+def latest_successful_run(spark: SparkSession, root: str) -> DataFrame:
+    return runs.latest_successful_run(tables.ingestion_runs(spark, root))
+
+
+def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    return runs.dataset_fingerprint(_attempts(spark, root))
+
+
+def ingestion_run_log(spark: SparkSession, root: str) -> DataFrame:
+    return runs.ingestion_run_log(_attempts(spark, root))
+
+
+def merchant_dimension_sync(spark: SparkSession, root: str) -> DataFrame:
+    return runs.merchant_dimension_sync(_attempts(spark, root), tables.merchants(spark, root))
+
+
+# --- insights ------------------------------------------------------------------------------
+
+def _insight_inputs(spark: SparkSession, root: str):
+    """(valid insight requests, current scope, baseline scope, both periods, change frame, sessions)."""
+    periods, s, raw = _periods(spark, root)
+    valid = requests.valid_requests(periods).filter(F.col("request_kind") == "insight")
+    cur = requests.scope_sessions(valid, s, requests_source=raw)
+    base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
+    changes = insights.change_frame(valid, metrics.scope_totals(cur, valid), metrics.scope_totals(base, valid))
+    return valid, cur, base, insights.paired_sessions(cur, base), changes, s
+
+
+def rate_change_test(spark: SparkSession, root: str) -> DataFrame:
+    return insights.rate_change_test(_insight_inputs(spark, root)[4])
+
+
+def financial_impact(spark: SparkSession, root: str) -> DataFrame:
+    return _insight_inputs(spark, root)[4].select("request_id", "impact")
+
+
+def insight_severity(spark: SparkSession, root: str) -> DataFrame:
+    return _insight_inputs(spark, root)[4].select("request_id", "impact_ratio", "severity")
+
+
+def change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
+    return insights.change_drivers(paired, changes)
+
+
+def analysis_coverage(spark: SparkSession, root: str) -> DataFrame:
+    valid, _, _, paired, _, _ = _insight_inputs(spark, root)
+    return insights.analysis_coverage(paired, valid)
+
+
+def mix_adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
+    valid, _, _, paired, _, _ = _insight_inputs(spark, root)
+    return insights.mix_adjusted_rates(paired, valid)
+
+
+def recommended_actions(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
+    return insights.recommended_actions(changes, insights.change_drivers(paired, changes))
+
+
+def insight_evidence(spark: SparkSession, root: str) -> DataFrame:
+    _, cur, _, _, changes, _ = _insight_inputs(spark, root)
+    return insights.insight_evidence(cur, changes)
+
+
+def insight_trace(spark: SparkSession, root: str) -> DataFrame:
+    valid, _, _, paired, changes, s = _insight_inputs(spark, root)
+    extent = sessions.dataset_extent(_attempts(spark, root), s)
+    return insights.insight_trace(
+        changes, insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid),
+        insights.change_drivers(paired, changes), extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
+    )
+
+
+def insight_refresh(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
+    return insights.generate_insights(changes, insights.change_drivers(paired, changes))
+
+
+def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
+    fresh = insight_refresh(spark, root)
+    return insights.upsert_insights(tables.stored_insights(spark, root), fresh)
+
+
+def insight_feed(spark: SparkSession, root: str) -> DataFrame:
+    return insights.insight_feed(tables.stored_insights(spark, root))
+
+
+def monthly_change_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return insights.monthly_change_candidates(_sessions(spark, root))
+
+
+def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
+    """Insights for the top merchant-months by rate change (ranked before any significance test)."""
+    s = _sessions(spark, root)
+    reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key)
+    cur = requests.scope_sessions(reqs, s, requests_source=reqs)
+    base = requests.scope_sessions(reqs, s, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
+    changes = insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
+    return insights.actionable(changes).select(
+        "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
+        "candidate_rank", "insight_type", "impact", "severity",
+    )

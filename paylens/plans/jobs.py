@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import access, insights, metrics, quality, requests, runs, sessions
+from paylens.operators import access, advisor, insights, metrics, quality, requests, runs, sessions
 from paylens.sources import tables
 
 
@@ -339,3 +339,70 @@ def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key:
         "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
         "candidate_rank", "insight_type", "impact", "severity",
     )
+
+
+# --- merchant advisor ------------------------------------------------------------------------
+
+def _advisor_inputs(spark: SparkSession, root: str):
+    """(advisor requests with question months applied, their scoped sessions, sessions, raw requests)."""
+    periods, s, raw = _periods(spark, root)
+    valid = requests.with_question_period(
+        requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
+    )
+    return valid, requests.scope_sessions(valid, s, requests_source=raw), s, raw
+
+
+def _advisor_facts(valid: DataFrame, scoped: DataFrame) -> DataFrame:
+    """Per advisor request: overview, retry and trend figures the rules read."""
+    totals = metrics.scope_totals(scoped, valid)
+    o = metrics.overview(totals)
+    r = metrics.retry_summary(totals).drop("attempted")
+    t = advisor.half_period_trends(scoped, valid).select("request_id", "demand_change", "ticket_change")
+    return o.join(r, "request_id").join(t, "request_id")
+
+
+def dimension_breakdowns(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped, _, _ = _advisor_inputs(spark, root)
+    return advisor.dimension_breakdowns(scoped)
+
+
+def half_period_trends(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, _, _ = _advisor_inputs(spark, root)
+    return advisor.half_period_trends(scoped, valid)
+
+
+def peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, s, _ = _advisor_inputs(spark, root)
+    return advisor.peer_benchmark(valid, metrics.scope_totals(scoped, valid), s, tables.merchants(spark, root))
+
+
+def segment_extremes(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped, _, _ = _advisor_inputs(spark, root)
+    return advisor.segment_extremes(advisor.dimension_breakdowns(scoped))
+
+
+def predicted_needs(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, _, _ = _advisor_inputs(spark, root)
+    return advisor.predicted_needs(_advisor_facts(valid, scoped))
+
+
+def recommendations(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, _, _ = _advisor_inputs(spark, root)
+    extremes = advisor.segment_extremes(advisor.dimension_breakdowns(scoped))
+    return advisor.recommendations(_advisor_facts(valid, scoped), extremes)
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, _, _ = _advisor_inputs(spark, root)
+    extremes = advisor.segment_extremes(advisor.dimension_breakdowns(scoped))
+    return advisor.executive_summary(_advisor_facts(valid, scoped), extremes)
+
+
+def transaction_evidence(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, _, _ = _advisor_inputs(spark, root)
+    return advisor.transaction_evidence(scoped, valid)
+
+
+def validate_narratives(spark: SparkSession, root: str) -> DataFrame:
+    reqs = tables.analysis_requests(spark, root).filter(F.col("request_kind") == "advisor")
+    return advisor.validate_narratives(reqs, tables.narrative_responses(spark, root))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import access, advisor, insights, metrics, quality, requests, runs, sessions
+from paylens.operators import access, advisor, insights, metrics, quality, requests, runs, sales, sessions
 from paylens.sources import tables
 
 
@@ -406,3 +406,45 @@ def transaction_evidence(spark: SparkSession, root: str) -> DataFrame:
 def validate_narratives(spark: SparkSession, root: str) -> DataFrame:
     reqs = tables.analysis_requests(spark, root).filter(F.col("request_kind") == "advisor")
     return advisor.validate_narratives(reqs, tables.narrative_responses(spark, root))
+
+
+# --- sales-factor analysis -------------------------------------------------------------------
+
+def _sales(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_sessions(_attempts(spark, root))
+
+
+def sales_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _sales(spark, root)
+
+
+def sales_overall(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_overall(_sales(spark, root))
+
+
+def sales_features(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_features(_sales(spark, root))
+
+
+def sales_by_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_by_calendar(_sales(spark, root))
+
+
+def sales_by_factor(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_by_factor(_sales(spark, root))
+
+
+def merchant_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sales.merchant_day_sales(_sales(spark, root))
+
+
+def sales_rank_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_rank_correlation(sales.merchant_day_sales(_sales(spark, root)))
+
+
+def sales_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_concentration(_sales(spark, root))
+
+
+def sales_factor_report(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_factor_report(_sales(spark, root))

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import access, advisor, insights, metrics, quality, requests, runs, sales, sessions
+from paylens.operators import (
+    access, advisor, customers, history, insights, metrics, quality, requests, runs, sales, sessions,
+)
 from paylens.sources import tables
 
 
@@ -448,3 +450,51 @@ def sales_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_factor_report(spark: SparkSession, root: str) -> DataFrame:
     return sales.sales_factor_report(_sales(spark, root))
+
+
+# --- customers, seasonality, audits and sketches ------------------------------------------------
+
+def customer_merchant_fact(spark: SparkSession, root: str) -> DataFrame:
+    attempts = _attempts(spark, root)
+    s = sessions.session_fact(attempts)
+    return customers.customer_merchant_fact(s, sessions.dataset_extent(attempts, s))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped = _scoped(spark, root)
+    return customers.customer_retention(scoped, valid)
+
+
+def seasonal_baselines(spark: SparkSession, root: str) -> DataFrame:
+    return customers.seasonal_baselines(_sessions(spark, root))
+
+
+def volume_matched_peers(spark: SparkSession, root: str) -> DataFrame:
+    valid, scoped, s, _ = _advisor_inputs(spark, root)
+    return customers.volume_matched_peers(valid, metrics.scope_totals(scoped, valid), s, tables.merchants(spark, root))
+
+
+def extended_drivers(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, paired, changes, s = _insight_inputs(spark, root)
+    return customers.extended_drivers(paired, changes, s)
+
+
+def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    return customers.extended_quality_checks(_attempts(spark, root))
+
+
+def reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = _sessions(spark, root)
+    return customers.reconciliation(s, sessions.merchant_daily_metrics(s))
+
+
+def approx_distinct_cards(spark: SparkSession, root: str) -> DataFrame:
+    return customers.approx_distinct_cards(_sessions(spark, root))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return customers.approx_amount_quantiles(_sessions(spark, root))
+
+
+def late_reversal_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.late_reversal_changes(_attempts(spark, root))

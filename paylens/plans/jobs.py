@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paylens.operators import (
     access, advisor, customers, history, insights, metrics, quality, requests, runs, sales, sessions,
 )
-from paylens.sources import tables
+from paylens.sources import csv_upload, tables
 
 
 def _attempts(spark: SparkSession, root: str) -> DataFrame:
@@ -498,3 +498,44 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def late_reversal_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.late_reversal_changes(_attempts(spark, root))
+
+
+# --- uploads ------------------------------------------------------------------------------------
+
+def load_attempt_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_upload.load_attempt_csv(tables.attempt_csv_lines(spark, root))
+
+
+# --- loads -----------------------------------------------------------------------------------------
+
+SESSION_SAMPLE_COLUMNS = (
+    "session_key", "merchant_key", "amount", "final_status", "attempts_count", "has_real_attempt",
+    "recovered_after_retry", "metric_date", "amount_bucket",
+)
+
+
+def ingest_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row description of a full load of every attempt row (computed, not written)."""
+    from paylens.plans import ingest
+
+    attempts = _attempts(spark, root)
+    return ingest.describe_load(attempts, sessions.session_fact(attempts), quality.quality_issues(attempts))
+
+
+def incremental_session_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every file not yet loaded (per the run log) to the session facts, one file at a time.
+
+    State lives in a fresh folder under the shared ``spark.checkpoint.dir``.
+    """
+    import os
+
+    from paylens.plans import incremental, storage
+
+    attempts = _attempts(spark, root)
+    loaded = [
+        r["dataset_version"]
+        for r in tables.ingestion_runs(spark, root).filter(F.col("status") == "succeeded")
+        .select("dataset_version").distinct().collect()
+    ]
+    state_dir = os.path.join(storage.shared_scratch(spark), "paylens-incremental", storage.new_id())
+    return incremental.refresh_sessions(attempts, loaded, state_dir).select(*SESSION_SAMPLE_COLUMNS)

@@ -539,3 +539,9 @@ def incremental_session_refresh(spark: SparkSession, root: str) -> DataFrame:
     ]
     state_dir = os.path.join(storage.shared_scratch(spark), "paylens-incremental", storage.new_id())
     return incremental.refresh_sessions(attempts, loaded, state_dir).select(*SESSION_SAMPLE_COLUMNS)
+
+
+def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
+    from paylens.plans import reports
+
+    return reports.advisor_batch(spark, root)

@@ -24,6 +24,18 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_fact(_attempts(spark, root))
 
 
+def materialized_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session facts written once to the shared checkpoint folder.
+
+    Jobs that read sessions from several branches (scopes, baselines, peers, extents) start
+    from this table, so the resolution runs once and every branch plans over a short lineage.
+    """
+    from paylens.plans import storage
+
+    storage.shared_scratch(spark)
+    return _sessions(spark, root).checkpoint(eager=True)
+
+
 # --- data-quality audit ----------------------------------------------------------------
 
 def duplicate_attempt_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +128,7 @@ def dataset_extent(spark: SparkSession, root: str) -> DataFrame:
 def _periods(spark: SparkSession, root: str):
     """(resolved request periods, sessions, raw requests) for one root."""
     attempts = _attempts(spark, root)
-    s = sessions.session_fact(attempts)
+    s = materialized_sessions(spark, root)
     extent = sessions.dataset_extent(attempts, s)
     raw = tables.analysis_requests(spark, root)
     return requests.request_periods(raw, extent), s, raw
@@ -332,7 +344,7 @@ def monthly_change_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
     """Insights for the top merchant-months by rate change (ranked before any significance test)."""
-    s = _sessions(spark, root)
+    s = materialized_sessions(spark, root)
     reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key)
     cur = requests.scope_sessions(reqs, s, requests_source=reqs)
     base = requests.scope_sessions(reqs, s, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
@@ -449,14 +461,17 @@ def sales_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_factor_report(spark: SparkSession, root: str) -> DataFrame:
-    return sales.sales_factor_report(_sales(spark, root))
+    from paylens.plans import storage
+
+    storage.shared_scratch(spark)
+    return sales.sales_factor_report(_sales(spark, root).checkpoint(eager=True))
 
 
 # --- customers, seasonality, audits and sketches ------------------------------------------------
 
 def customer_merchant_fact(spark: SparkSession, root: str) -> DataFrame:
     attempts = _attempts(spark, root)
-    s = sessions.session_fact(attempts)
+    s = materialized_sessions(spark, root)
     return customers.customer_merchant_fact(s, sessions.dataset_extent(attempts, s))
 
 
@@ -484,7 +499,7 @@ def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    s = _sessions(spark, root)
+    s = materialized_sessions(spark, root)
     return customers.reconciliation(s, sessions.merchant_daily_metrics(s))
 
 

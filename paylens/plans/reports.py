@@ -34,7 +34,8 @@ def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
     narrative source, all joined on ``request_id`` in one plan.
     """
     attempts = tables.payment_attempts(spark, root)
-    s = sessions.session_fact(attempts)
+    storage.shared_scratch(spark)
+    s = sessions.session_fact(attempts).checkpoint(eager=True)
     raw = tables.analysis_requests(spark, root)
     periods = requests.request_periods(raw, sessions.dataset_extent(attempts, s))
     merchants_dim = tables.merchants(spark, root)
@@ -87,7 +88,8 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
     over the table being read); traces are appended to ``warehouse/insight_traces``.
     """
     attempts = tables.payment_attempts(spark, root)
-    s = sessions.session_fact(attempts)
+    storage.shared_scratch(spark)
+    s = sessions.session_fact(attempts).checkpoint(eager=True)
     raw = tables.analysis_requests(spark, root)
     extent = sessions.dataset_extent(attempts, s)
     valid = requests.valid_requests(requests.request_periods(raw, extent)).filter(F.col("request_kind") == "insight")

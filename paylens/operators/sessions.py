@@ -136,10 +136,12 @@ def attempt_key_summary(attempts: DataFrame, kept_columns: Sequence[str] = SESSI
 def dedupe_attempts(attempts: DataFrame) -> DataFrame:
     """Keep one row per ``(session_key, try_seq)``: the earliest attempt, NULL times last.
 
-    Returns the input's columns unchanged. Implemented as an aggregation (not a window) so a
-    hot key is reduced map-side before the shuffle.
+    Returns the input's columns unchanged, with the same tie order as ``session_fact`` uses.
+    Implemented as an aggregation (not a window) so a hot key is reduced map-side before the
+    shuffle.
     """
-    cols = [c for c in attempts.columns if c not in KEY]
+    rest = [c for c in attempts.columns if c not in KEY and c not in SESSION_INPUT_COLUMNS]
+    cols = [c for c in SESSION_INPUT_COLUMNS if c in attempts.columns] + rest
     kept = attempt_key_summary(attempts, cols)
     return kept.select(*attempts.columns)
 

@@ -521,6 +521,16 @@ def load_attempt_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_upload.load_attempt_csv(tables.attempt_csv_lines(spark, root))
 
 
+def csv_upload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: accepted or rejected (missing columns), records read, quarantined, values nulled."""
+    return csv_upload.csv_upload_report(tables.attempt_csv_lines(spark, root))
+
+
+def quarantined_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of accepted uploads whose field count differs from their header's."""
+    return csv_upload.quarantined_records(tables.attempt_csv_lines(spark, root))
+
+
 # --- loads -----------------------------------------------------------------------------------------
 
 SESSION_SAMPLE_COLUMNS = (

@@ -265,11 +265,14 @@ def insight_evidence(current: DataFrame, changes: DataFrame, page: int = 1, size
     page = max(int(page), 1)
     scoped = current.join(actionable(changes).select("request_id"), "request_id", "left_semi")
     w = Window.partitionBy("request_id").orderBy("metric_date", "session_key")
-    ranked = scoped.withColumn("position", F.row_number().over(w).cast("long")).withColumn(
-        "total", F.count(F.lit(1)).over(Window.partitionBy("request_id")).cast("long")
-    )
     first, last = (page - 1) * size + 1, page * size
-    return ranked.filter(F.col("position").between(first, last)).select(
+    # Filtering the row number lets Spark keep only the first ``last`` rows per request before the
+    # window shuffle; the total comes from a partially aggregated count, not a whole-group window.
+    ranked = scoped.withColumn("position", F.row_number().over(w).cast("long")).filter(
+        F.col("position") <= last
+    )
+    totals = scoped.groupBy("request_id").agg(F.count(F.lit(1)).cast("long").alias("total"))
+    return ranked.filter(F.col("position") >= first).join(totals, "request_id").select(
         "request_id", "session_key", "metric_date", "amount", "final_status", "attempts_count", "final_psp_code",
         "final_issuer_bank_code", mask_card("payer_card_key").alias("masked_card"), "position", "total",
     )

@@ -219,3 +219,57 @@ SELECT request_id, input_sessions, valid_sessions, successful_sessions, successf
        retried / nullif(attempted, 0) AS retry_rate, recovered / nullif(retried, 0) AS recovery_rate
 FROM totals
 """
+
+# Months are found as substrings in calendar order; separators are doubled before extracting
+# years so that adjacent numbers each keep a separator of their own.
+QUESTION_PERIODS_SQL = REQUESTS_CTE + """
+, q AS (
+    SELECT request_id, date_from, date_to,
+           translate(question, '۰۱۲۳۴۵۶۷۸۹٠١٢٣٤٥٦٧٨٩', '01234567890123456789') AS text
+    FROM periods WHERE question IS NOT NULL
+), m AS (
+    SELECT *,
+           CASE WHEN contains(text, 'فروردین') THEN 1 WHEN contains(text, 'اردیبهشت') THEN 2
+                WHEN contains(text, 'خرداد') THEN 3 WHEN contains(text, 'تیر') THEN 4
+                WHEN contains(text, 'مرداد') THEN 5 WHEN contains(text, 'شهریور') THEN 6
+                WHEN contains(text, 'مهر') THEN 7 WHEN contains(text, 'آبان') THEN 8
+                WHEN contains(text, 'آذر') THEN 9 WHEN contains(text, 'دی') THEN 10
+                WHEN contains(text, 'بهمن') THEN 11 WHEN contains(text, 'اسفند') THEN 12 END AS month,
+           regexp_extract_all(regexp_replace(text, '([^0-9])', '\\1\\1', 'g'),
+                              '(^|[^0-9])(1[34][0-9]{2})([^0-9]|$)', 2) AS years
+    FROM q
+), y AS (
+    SELECT *, CASE WHEN len(years) > 0 THEN CAST(years[len(years)] AS INTEGER) END AS explicit_year,
+           CAST(date_from - DATE '1970-01-01' AS BIGINT) + floor((date_to - date_from) / 2) AS mid
+    FROM m
+), starts AS (
+    SELECT y.*, c.k, year(date_to) - c.k AS cand,
+           365 * (year(date_to) - c.k + 1595) + 8 * floor((year(date_to) - c.k + 1595) / 33)
+             + floor((((year(date_to) - c.k + 1595) % 33) + 3) / 4) + 31 * (month - 1)
+             - greatest(month - 7, 0) - 1075195 AS cand_start
+    FROM y, (VALUES (623), (622), (621), (620)) AS c(k)
+), chosen AS (
+    SELECT request_id, any_value(date_from) AS date_from, any_value(date_to) AS date_to,
+           any_value(month) AS month,
+           coalesce(any_value(explicit_year), arg_min(cand, (abs(cand_start - mid), cand))) AS year
+    FROM starts GROUP BY request_id
+), bounds AS (
+    SELECT *,
+           365 * (year + 1595) + 8 * floor((year + 1595) / 33) + floor((((year + 1595) % 33) + 3) / 4)
+             + 31 * (month - 1) - greatest(month - 7, 0) - 1075195 AS start_day,
+           365 * (CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595)
+             + 8 * floor((CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595) / 33)
+             + floor((((CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595) % 33) + 3) / 4)
+             + 31 * (CASE WHEN month = 12 THEN 1 ELSE month + 1 END - 1)
+             - greatest(CASE WHEN month = 12 THEN 1 ELSE month + 1 END - 7, 0) - 1075195 - 1 AS end_day
+    FROM chosen
+)
+SELECT request_id,
+       CASE WHEN month IS NOT NULL AND year IS NOT NULL THEN year END::INTEGER AS hijri_year,
+       CASE WHEN month IS NOT NULL AND year IS NOT NULL THEN month END::INTEGER AS hijri_month,
+       CASE WHEN month IS NOT NULL AND year IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(start_day AS INTEGER) ELSE date_from END AS date_from,
+       CASE WHEN month IS NOT NULL AND year IS NOT NULL
+            THEN DATE '1970-01-01' + CAST(end_day AS INTEGER) ELSE date_to END AS date_to
+FROM bounds
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.exprs import ratio
+from paylens.functions.stats import average_ranks
 from paylens.operators.sessions import attempt_key_summary
 
 SALES_INPUT_COLUMNS = (
@@ -179,9 +180,9 @@ CORRELATION_VARIABLES = ("sales", "sessions", "success_rate", "avg_ticket")
 def sales_rank_correlation(daily: DataFrame, variables=CORRELATION_VARIABLES) -> DataFrame:
     """Spearman correlation matrix across merchant-days (average ranks for ties, pairwise NULLs).
 
-    Ranks come from value counts: per variable pair and side, the rank of a value is the
-    number of smaller values plus half its own count plus one half. The counts are windowed per
-    (pair, side), so no step orders all rows in one task.
+    Ranks come from value counts (``average_ranks``): the rank of a value is the number of
+    smaller values plus half its own count plus one half, computed over value ranges so no step
+    orders all rows, or all values of a variable, in one task.
     """
     pairs = [(x, y) for i, x in enumerate(variables) for y in variables[i:]]
     arr = F.array(
@@ -190,15 +191,9 @@ def sales_rank_correlation(daily: DataFrame, variables=CORRELATION_VARIABLES) ->
     )
     long = daily.select(F.inline(arr)).filter(F.col("xv").isNotNull() & F.col("yv").isNotNull())
 
-    def ranks(side: str) -> DataFrame:
-        counts = long.groupBy("pair", side).agg(F.count(F.lit(1)).alias("_c"))
-        w = Window.partitionBy("pair").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            "pair", side,
-            (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2.0).alias(f"r{side[0]}"),
-        )
-
-    ranked = long.join(ranks("xv"), ["pair", "xv"]).join(ranks("yv"), ["pair", "yv"])
+    ranked = long.join(average_ranks(long, ["pair"], "xv", alias="rx"), ["pair", "xv"]).join(
+        average_ranks(long, ["pair"], "yv", alias="ry"), ["pair", "yv"]
+    )
     stats = ranked.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("rx", "ry").alias("cov"),
         F.stddev_pop("rx").alias("sx"), F.stddev_pop("ry").alias("sy"),

@@ -131,7 +131,8 @@ def _periods(spark: SparkSession, root: str):
     s = materialized_sessions(spark, root)
     extent = sessions.dataset_extent(attempts, s)
     raw = tables.analysis_requests(spark, root)
-    return requests.request_periods(raw, extent), s, raw
+    # Resolved requests feed many branches; writing them once keeps every branch's plan short.
+    return requests.request_periods(raw, extent).checkpoint(eager=True), s, raw
 
 
 def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False):
@@ -362,7 +363,7 @@ def _advisor_inputs(spark: SparkSession, root: str):
     periods, s, raw = _periods(spark, root)
     valid = requests.with_question_period(
         requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
-    )
+    ).checkpoint(eager=True)
     return valid, requests.scope_sessions(valid, s, requests_source=raw), s, raw
 
 

@@ -42,8 +42,9 @@ def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
     valid = requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
     valid = access.permitted_requests(valid, tables.portal_users(spark, root), tables.memberships(spark, root),
                                       merchants_dim)
-    valid = requests.with_question_period(valid)
-    scoped = requests.scope_sessions(valid, s, requests_source=raw)
+    valid = requests.with_question_period(valid).checkpoint(eager=True)
+    # Every section reads the scoped sessions; they are written once rather than re-joined per section.
+    scoped = requests.scope_sessions(valid, s, requests_source=raw).checkpoint(eager=True)
     totals = metrics.scope_totals(scoped, valid)
     overview = metrics.overview(totals)
     retry = metrics.retry_summary(totals)
@@ -92,7 +93,8 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
     s = sessions.session_fact(attempts).checkpoint(eager=True)
     raw = tables.analysis_requests(spark, root)
     extent = sessions.dataset_extent(attempts, s)
-    valid = requests.valid_requests(requests.request_periods(raw, extent)).filter(F.col("request_kind") == "insight")
+    valid = requests.valid_requests(requests.request_periods(raw, extent)).filter(
+        F.col("request_kind") == "insight").checkpoint(eager=True)
     cur = requests.scope_sessions(valid, s, requests_source=raw)
     base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
     changes = insights.change_frame(valid, metrics.scope_totals(cur, valid), metrics.scope_totals(base, valid))

@@ -108,3 +108,16 @@ def test_late_reversal_matches_resolving_each_landing(spark, data_root):
         expected[key] = (first[key], by_t[first[key]], final, changed)
     assert {k: (r["first_loaded_at"], r["first_status"], r["final_status"], r["changed_at"])
             for k, r in got.items()} == expected
+
+
+def test_average_ranks_match_pandas_with_ties(spark):
+    rng = random.Random(5)
+    rows = [(g, float(rng.choice(range(40)))) for g in ("a", "b") for _ in range(300)] + [("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    from paylens.functions.stats import average_ranks
+
+    got = {(r["g"], r["v"]): r["rank"] for r in average_ranks(df, ["g"], "v", buckets=4).collect()}
+    frame = pd.DataFrame([r for r in rows if r[1] is not None], columns=["g", "v"])
+    frame["r"] = frame.groupby("g")["v"].rank(method="average")
+    expected = {(g, v): r for g, v, r in frame.drop_duplicates(["g", "v"]).itertuples(index=False)}
+    assert got == expected

@@ -73,7 +73,29 @@ def weekday_sunday_zero(ts: str | Column) -> Column:
 
 
 def round_half_even(c: Column, scale: int = 0) -> Column:
-    return F.bround(c, scale)
+    """Round a double half to even on its exact binary value (as correctly rounded arithmetic does).
+
+    ``bround`` on a double rounds its shortest decimal text, so 0.665 (stored as
+    0.66500000000000003553...) would be taken as a tie and go down. Here ``x * 10^scale`` is
+    formed exactly as a sum ``p + e`` (multiplying by ``2^scale`` is exact; the product with
+    ``5^scale`` gets its rounding error ``e`` from Dekker's split), and ``e`` decides a tie.
+    """
+    x = col(c).cast("double")
+    sign = F.when(x < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    a = F.abs(x) * float(2 ** scale)
+    b = float(5 ** scale)
+    split = F.lit(134217729.0) * a
+    a_hi = split - (split - a)
+    a_lo = a - a_hi
+    p = a * b
+    e = (a_hi * b - p) + a_lo * b
+    n = F.floor(p).cast("double")
+    frac = p - n
+    up = F.when(frac > 0.5, True).when(frac < 0.5, False).when(e > 0, True).when(e < 0, False).otherwise(
+        F.pmod(n, F.lit(2.0)) == 1.0
+    )
+    rounded = (n + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / float(10 ** scale)
+    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(sign * rounded)
 
 
 def erf(x: Column) -> Column:

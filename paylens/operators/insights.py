@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.config import DEFAULT_POLICY, METRIC_VERSION, SEVERITY_ORDER, InsightPolicy
-from paylens.functions.exprs import as_text_or_unknown, erf, mask_card, ratio, weekday_sunday_zero
+from paylens.functions.exprs import (
+    as_text_or_unknown, erf, mask_card, ratio, round_half_even, weekday_sunday_zero,
+)
 
 # Segment dimensions of the change drivers, in tie-break order: (name, session expression).
 DRIVER_DIMENSIONS = (
@@ -84,7 +86,8 @@ def change_frame(requests: DataFrame, current_totals: DataFrame, baseline_totals
     )
     drop = (F.col("p1") < F.col("p0")) & (F.col("s1") > 0)
     expected_missing = F.greatest(F.col("p0") * n1 - s1, F.lit(0.0))
-    impact = F.when(drop, F.bround(expected_missing * (F.col("a1").cast("double") / s1), 0)).otherwise(F.lit(0.0))
+    impact = F.when(drop, round_half_even(expected_missing * (F.col("a1").cast("double") / s1), 0)).otherwise(
+        F.lit(0.0))
     df = df.withColumn("impact", impact.cast("long"))
     ratio_ = F.when(F.col("a0") != 0, F.col("impact").cast("double") / F.col("a0").cast("double")).otherwise(
         F.lit(0.0)
@@ -243,7 +246,7 @@ def recommended_actions(changes: DataFrame, drivers: DataFrame, policy: InsightP
     inspect = F.struct(
         F.lit(1).alias("action_order"), F.lit("inspect_payment_failures").alias("action_code"),
         (F.col("p1") + (F.col("p0") - F.col("p1")) * F.lit(f)).alias("target_rate"),
-        F.bround(F.col("impact") * F.lit(f), 0).cast("long").alias("expected_impact"),
+        round_half_even(F.col("impact") * F.lit(f), 0).cast("long").alias("expected_impact"),
     )
     review = F.struct(
         F.lit(2).alias("action_order"), F.lit("review_driver_segment").alias("action_code"),

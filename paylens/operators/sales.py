@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.functions.exprs import ratio
+from paylens.functions.exprs import ratio, round_half_even
 from paylens.functions.stats import average_ranks
 from paylens.operators.sessions import attempt_key_summary
 
@@ -221,7 +221,7 @@ def sales_concentration(sales: DataFrame, top: int = 10, decile: float = 0.1) ->
     w = Window.orderBy(F.desc("total"), "merchant_key")
     ranked = totals.withColumn("_rank", F.row_number().over(w))
     n = F.count(F.lit(1))
-    k = F.greatest(F.lit(1), F.bround(n * decile, 0))
+    k = F.greatest(F.lit(1.0), round_half_even(n * decile, 0))
     agg = ranked.agg(
         n.alias("merchants"),
         F.sum("total").alias("_all"),

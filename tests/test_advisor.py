@@ -100,3 +100,12 @@ def test_narrative_validation(spark):
     for i in (2, 3, 4, 5):
         assert out[i]["source"] == "deterministic_engine_fallback" and out[i]["answer"] is None
     assert out[6]["source"] == "deterministic_engine"
+
+
+def test_confidence_rounds_like_exact_arithmetic(spark):
+    from paylens.functions.exprs import round_half_even
+
+    values = [0.665, 0.675, 0.125, 0.135, 0.895, 0.5549999999999999, 0.005, 2.675, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(round_half_even(F.col("v"), 2)).collect()]
+    assert got == [None if v is None else round(v, 2) for v in values]

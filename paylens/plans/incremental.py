@@ -1,6 +1,6 @@
 """Incremental session refresh: apply newly landed attempt files to existing session facts.
 
-Files (dataset versions) are applied one at a time in landing order. For each file, every
+Files (dataset versions) are applied in landing order, a group at a time. For each group, every
 session it touches is re-resolved from all rows landed so far for that session key, and the
 session table and the merchant-day rollup are upserted (anti-join plus union) into new
 snapshot directories. One commit record then names both snapshots and every version they
@@ -81,11 +81,14 @@ def apply_version(landed: DataFrame, new_rows: DataFrame, current: DataFrame, da
     return updated, rest.unionByName(recomputed)
 
 
-def refresh_sessions(attempts: DataFrame, already_loaded: list[str], state_dir: str) -> DataFrame:
+def refresh_sessions(attempts: DataFrame, already_loaded: list[str], state_dir: str,
+                     files_per_commit: int | None = None) -> DataFrame:
     """Bring the session table under ``state_dir`` up to date with ``attempts`` and return it.
 
     ``already_loaded`` names versions whose rows the existing facts hold (a first run builds
-    those facts in one pass); every other version is applied incrementally, in landing order.
+    those facts in one pass). Pending versions are applied in landing order, ``files_per_commit``
+    at a time (all at once by default): the touched sessions of a group are re-resolved in one
+    pass, and a run row is recorded for every file of the group after its commit.
     """
     spark = attempts.sparkSession
     run_log = os.path.join(state_dir, "runs")
@@ -100,16 +103,18 @@ def refresh_sessions(attempts: DataFrame, already_loaded: list[str], state_dir:
         commit_state(spark, state_dir, first, sessions.merchant_daily_metrics(first), base)
         state = latest_state(spark, state_dir)
     s_path, d_path, applied = state
-    for version in order:
-        if version in applied:
-            continue
-        landed = attempts.filter(F.col("dataset_version").isin(applied + [version]))
-        new_rows = attempts.filter(F.col("dataset_version") == version)
+    pending = [v for v in order if v not in applied]
+    step = files_per_commit or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        group = pending[start:start + step]
+        landed = attempts.filter(F.col("dataset_version").isin(applied + group))
+        new_rows = attempts.filter(F.col("dataset_version").isin(group))
         updated, daily = apply_version(landed, new_rows, spark.read.parquet(s_path), spark.read.parquet(d_path))
-        applied = applied + [version]
+        applied = applied + group
         s_path, d_path = commit_state(spark, state_dir, updated, daily, applied)
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         storage.append_records(
-            spark.createDataFrame([(version, "succeeded", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            spark.createDataFrame([(v, "succeeded", finished) for v in group],
                                   "dataset_version string, status string, finished_at timestamp_ntz"),
             run_log,
         )

@@ -26,9 +26,13 @@ def shared_scratch(spark: SparkSession) -> str:
     When it is unset on a local master, a fresh local folder is created and registered; on a
     cluster an unset setting is an error, since machine-local folders are not shared.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir() or configured
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
     local = tempfile.mkdtemp(prefix="paylens-scratch-")

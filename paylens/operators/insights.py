@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.config import DEFAULT_POLICY, METRIC_VERSION, SEVERITY_ORDER, InsightPolicy
+from paylens.operators import metrics
 from paylens.functions.exprs import (
     as_text_or_unknown, erf, mask_card, ratio, round_half_even, weekday_sunday_zero,
 )
@@ -170,40 +171,51 @@ def change_drivers(paired: DataFrame, changes: DataFrame, policy: InsightPolicy
 
 
 def analysis_coverage(paired: DataFrame, requests: DataFrame) -> DataFrame:
-    """How many sessions of both periods the rate and the mix adjustment could use."""
-    not_excluded = F.col("final_status").isNull() | (F.col("final_status") != "excluded")
-    metric_null = not_excluded & (F.col("final_status").isNull() | F.col("is_successful").isNull())
-    adjusted_null = not_excluded & (
-        F.col("final_status").isNull() | F.col("is_successful").isNull() | F.col("amount").isNull()
-        | F.col("final_psp_code").isNull() | F.col("amount_bucket").isNull()
-    )
-    agg = paired.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("input_records"),
-        F.count_if(F.col("final_status") == "excluded").alias("excluded_records"),
-        F.count_if(metric_null).alias("metric_null"),
-        F.count_if(not_excluded & ~metric_null).alias("metric_analysed"),
-        F.count_if(adjusted_null).alias("adjusted_null"),
-        F.count_if(not_excluded & ~adjusted_null).alias("adjusted_analysed"),
-    )
-    names = ["input_records", "excluded_records", "metric_null", "metric_analysed", "adjusted_null",
-             "adjusted_analysed"]
+    """How many sessions of both periods the rate and the mix adjustment could use.
+
+    ``paired`` holds sessions or ``session_cube`` cells of both periods.
+    """
+    names = ["input_sessions", "excluded_sessions", "not_excluded_sessions", "metric_null_sessions",
+             "adjusted_null_sessions"]
+    agg = paired.groupBy("request_id").agg(*metrics.measures(*names, cube=metrics.is_cube(paired)))
     out = requests.select("request_id").join(agg, "request_id", "left").select(
         "request_id", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
     )
+    out = out.select(
+        "request_id",
+        F.col("input_sessions").alias("input_records"),
+        F.col("excluded_sessions").alias("excluded_records"),
+        F.col("metric_null_sessions").alias("metric_null"),
+        (F.col("not_excluded_sessions") - F.col("metric_null_sessions")).alias("metric_analysed"),
+        F.col("adjusted_null_sessions").alias("adjusted_null"),
+        (F.col("not_excluded_sessions") - F.col("adjusted_null_sessions")).alias("adjusted_analysed"),
+    )
     return out.withColumn(
         "coverage", F.coalesce(ratio("metric_analysed", "input_records"), F.lit(0.0))
     ).withColumn("adjusted_coverage", F.coalesce(ratio("adjusted_analysed", "input_records"), F.lit(0.0)))
 
 
 def mix_adjusted_rates(paired: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rate change standardised over (PSP, amount bucket) strata weighted by baseline counts."""
-    valid = paired.filter(F.col("final_status") != "excluded")
-    strata = valid.groupBy("request_id", "final_psp_code", "amount_bucket").agg(
-        F.count_if(F.col("period") == 1).alias("n1"),
-        F.count_if((F.col("period") == 1) & F.col("is_successful")).alias("s1"),
-        F.count_if(F.col("period") == 0).alias("n0"),
-        F.count_if((F.col("period") == 0) & F.col("is_successful")).alias("s0"),
-    )
+    """Rate change standardised over (PSP, amount bucket) strata weighted by baseline counts.
+
+    ``paired`` holds sessions or ``session_cube`` cells of both periods.
+    """
+    if metrics.is_cube(paired):
+        def count(period: int, name: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("period") == period, F.col(name))), F.lit(0))
+
+        strata = paired.groupBy("request_id", "final_psp_code", "amount_bucket").agg(
+            count(1, "valid_sessions").alias("n1"), count(1, "successful_sessions").alias("s1"),
+            count(0, "valid_sessions").alias("n0"), count(0, "successful_sessions").alias("s0"),
+        ).filter((F.col("n1") > 0) | (F.col("n0") > 0))
+    else:
+        valid = paired.filter(F.col("final_status") != "excluded")
+        strata = valid.groupBy("request_id", "final_psp_code", "amount_bucket").agg(
+            F.count_if(F.col("period") == 1).alias("n1"),
+            F.count_if((F.col("period") == 1) & F.col("is_successful")).alias("s1"),
+            F.count_if(F.col("period") == 0).alias("n0"),
+            F.count_if((F.col("period") == 0) & F.col("is_successful")).alias("s0"),
+        )
     shared = (F.col("n1") > 0) & (F.col("n0") > 0)
     p1 = F.col("s1") / F.col("n1")
     p0 = F.col("s0") / F.col("n0")

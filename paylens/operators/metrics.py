@@ -42,14 +42,66 @@ MEASURES = {
 }
 
 
-def measures(*names: str) -> list[Column]:
-    return [MEASURES[n]().alias(n) for n in names]
+# Dimensions a request can select on: the cube keeps them so any request scope is a union of
+# cube cells.
+CUBE_DIMENSIONS = (
+    "merchant_key", "metric_date", "terminal_key", "final_psp_code", "final_issuer_bank_code", "amount_bucket",
+)
+
+
+def _not_excluded() -> Column:
+    return F.col("final_status").isNull() | (F.col("final_status") != "excluded")
+
+
+def _metric_null() -> Column:
+    return _not_excluded() & (F.col("final_status").isNull() | F.col("is_successful").isNull())
+
+
+def _adjusted_null() -> Column:
+    return _not_excluded() & (
+        F.col("final_status").isNull() | F.col("is_successful").isNull() | F.col("amount").isNull()
+        | F.col("final_psp_code").isNull() | F.col("amount_bucket").isNull()
+    )
+
+
+# Counts the coverage report needs besides the KPI measures.
+COVERAGE_MEASURES = {
+    "not_excluded_sessions": lambda: F.count_if(_not_excluded()),
+    "metric_null_sessions": lambda: F.count_if(_metric_null()),
+    "adjusted_null_sessions": lambda: F.count_if(_adjusted_null()),
+}
+
+
+def is_cube(df: DataFrame) -> bool:
+    """True for ``session_cube`` rows (pre-aggregated), False for one row per session."""
+    return "input_sessions" in df.columns and "session_key" not in df.columns
+
+
+def measures(*names: str, cube: bool = False) -> list[Column]:
+    """Aggregates for ``names``: counted from sessions, or summed from cube cells."""
+    if cube:
+        return [F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names]
+    defs = {**MEASURES, **COVERAGE_MEASURES}
+    return [defs[n]().alias(n) for n in names]
+
+
+def session_cube(sessions: DataFrame) -> DataFrame:
+    """Sessions pre-aggregated to merchant, day and the four request filters, with every measure.
+
+    Many requests of one merchant overlap; joining them to cube cells instead of sessions cuts
+    the request fan-out by the number of sessions per cell, and every KPI here only adds
+    counts and amounts. NULL dimension values are cells of their own.
+    """
+    return sessions.groupBy(*CUBE_DIMENSIONS).agg(*measures(*MEASURES, *COVERAGE_MEASURES))
 
 
 def scope_totals(scoped: DataFrame, requests: DataFrame, names: list[str] | None = None) -> DataFrame:
-    """All measures per request, one row per request in ``requests`` (zeros for an empty scope)."""
+    """All measures per request, one row per request in ``requests`` (zeros for an empty scope).
+
+    ``scoped`` holds either scoped sessions or scoped ``session_cube`` cells.
+    """
     names = names or list(MEASURES)
-    totals = scoped.groupBy("request_id").agg(*measures(*names))
+    totals = scoped.groupBy("request_id").agg(*measures(*names, cube=is_cube(scoped)))
     ids = requests.select("request_id")
     joined = ids.join(totals, "request_id", "left")
     return joined.select("request_id", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
@@ -71,7 +123,7 @@ def overview(totals: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
 def daily_trend(scoped: DataFrame) -> DataFrame:
     """Per request and day with sessions: valid, successful, successful amount and rate."""
     return scoped.groupBy("request_id", "metric_date").agg(
-        *measures("valid_sessions", "successful_sessions", "successful_amount")
+        *measures("valid_sessions", "successful_sessions", "successful_amount", cube=is_cube(scoped))
     ).withColumn("success_rate", ratio("successful_sessions", "valid_sessions"))
 
 
@@ -79,7 +131,7 @@ def psp_breakdown(scoped: DataFrame) -> DataFrame:
     """Per request and final PSP (NULL its own group, shown as ``unknown``)."""
     return (
         scoped.groupBy("request_id", "final_psp_code")
-        .agg(*measures("valid_sessions", "successful_sessions", "lost_amount"))
+        .agg(*measures("valid_sessions", "successful_sessions", "lost_amount", cube=is_cube(scoped)))
         .select(
             "request_id",
             F.coalesce(F.col("final_psp_code"), F.lit("unknown")).alias("psp_code"),
@@ -150,7 +202,7 @@ def retry_breakdown(scoped: DataFrame, top: int = 25) -> DataFrame:
     """Per request, the ``top`` PSP and issuer pairs by retried sessions (groups with a retry)."""
     groups = (
         scoped.groupBy("request_id", "final_psp_code", "final_issuer_bank_code")
-        .agg(*measures("attempted", "retried", "recovered", "recovered_amount"))
+        .agg(*measures("attempted", "retried", "recovered", "recovered_amount", cube=is_cube(scoped)))
         .filter(F.col("retried") >= 1)
         .select(
             "request_id",

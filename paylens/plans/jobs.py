@@ -7,6 +7,8 @@ operators, so each one is also a worked example of composing the operators.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,16 +137,22 @@ def _periods(spark: SparkSession, root: str):
     return requests.request_periods(raw, extent).checkpoint(eager=True), s, raw
 
 
-def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False):
-    """(valid requests, their scoped sessions[, baseline-scoped sessions])."""
+def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False, cells: bool = False):
+    """(valid requests, their scope[, baseline scope]).
+
+    With ``cells`` the scope holds ``session_cube`` cells instead of sessions: enough for every
+    measure that only adds counts and amounts, and far fewer rows per request.
+    """
     periods, s, raw = _periods(spark, root)
     valid = requests.valid_requests(periods)
     if kind is not None:
         valid = valid.filter(F.col("request_kind") == kind)
-    scoped = requests.scope_sessions(valid, s, requests_source=raw)
+    source = metrics.session_cube(s) if cells else s
+    scoped = requests.scope_sessions(valid, source, requests_source=raw)
     if not baseline:
         return valid, scoped
-    base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
+    base = requests.scope_sessions(valid, source, requests_source=raw, date_from="baseline_from",
+                                   date_to="baseline_to")
     return valid, scoped, base
 
 
@@ -185,7 +193,7 @@ def merchant_directory(spark: SparkSession, root: str) -> DataFrame:
 # --- KPIs --------------------------------------------------------------------------------
 
 def _totals(spark: SparkSession, root: str) -> DataFrame:
-    valid, scoped = _scoped(spark, root)
+    valid, scoped = _scoped(spark, root, cells=True)
     return metrics.scope_totals(scoped, valid)
 
 
@@ -194,17 +202,17 @@ def overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    _, scoped = _scoped(spark, root)
+    _, scoped = _scoped(spark, root, cells=True)
     return metrics.daily_trend(scoped)
 
 
 def psp_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    _, scoped = _scoped(spark, root)
+    _, scoped = _scoped(spark, root, cells=True)
     return metrics.psp_breakdown(scoped)
 
 
 def psp_health(spark: SparkSession, root: str) -> DataFrame:
-    _, scoped = _scoped(spark, root)
+    _, scoped = _scoped(spark, root, cells=True)
     return metrics.psp_health(metrics.psp_breakdown(scoped))
 
 
@@ -221,12 +229,12 @@ def retry_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retry_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    _, scoped = _scoped(spark, root)
+    _, scoped = _scoped(spark, root, cells=True)
     return metrics.retry_breakdown(scoped)
 
 
 def metric_ledger(spark: SparkSession, root: str) -> DataFrame:
-    valid, scoped, base = _scoped(spark, root, baseline=True)
+    valid, scoped, base = _scoped(spark, root, baseline=True, cells=True)
     return metrics.metric_ledger(metrics.scope_totals(scoped, valid), metrics.scope_totals(base, valid))
 
 
@@ -237,7 +245,7 @@ def dashboard_batch(spark: SparkSession, root: str) -> DataFrame:
     permitted = access.permitted_requests(
         valid, tables.portal_users(spark, root), tables.memberships(spark, root), tables.merchants(spark, root)
     )
-    scoped = requests.scope_sessions(permitted, s, requests_source=raw)
+    scoped = requests.scope_sessions(permitted, metrics.session_cube(s), requests_source=raw)
     totals = metrics.scope_totals(scoped, permitted)
     o = metrics.overview(totals)
     return o.join(metrics.retry_summary(totals).drop("attempted"), "request_id").join(
@@ -269,65 +277,82 @@ def merchant_dimension_sync(spark: SparkSession, root: str) -> DataFrame:
 
 # --- insights ------------------------------------------------------------------------------
 
-def _insight_inputs(spark: SparkSession, root: str):
-    """(valid insight requests, current scope, baseline scope, both periods, change frame, sessions)."""
+class InsightInputs(NamedTuple):
+    valid: DataFrame          # insight requests that passed validation, with both periods
+    current: DataFrame        # current-period scoped sessions
+    paired: DataFrame         # scoped sessions of both periods, tagged by ``period``
+    paired_cells: DataFrame   # scoped cube cells of both periods, tagged by ``period``
+    changes: DataFrame        # one row per request: test, impact, severity
+    sessions: DataFrame
+
+
+def _insight_inputs(spark: SparkSession, root: str) -> InsightInputs:
+    """Scopes of both periods for every insight request; totals come from cube cells."""
     periods, s, raw = _periods(spark, root)
     valid = requests.valid_requests(periods).filter(F.col("request_kind") == "insight")
+    cube = metrics.session_cube(s)
+    cur_cells = requests.scope_sessions(valid, cube, requests_source=raw)
+    base_cells = requests.scope_sessions(valid, cube, requests_source=raw, date_from="baseline_from",
+                                         date_to="baseline_to")
+    changes = insights.change_frame(
+        valid, metrics.scope_totals(cur_cells, valid), metrics.scope_totals(base_cells, valid)
+    )
     cur = requests.scope_sessions(valid, s, requests_source=raw)
     base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
-    changes = insights.change_frame(valid, metrics.scope_totals(cur, valid), metrics.scope_totals(base, valid))
-    return valid, cur, base, insights.paired_sessions(cur, base), changes, s
+    return InsightInputs(valid, cur, insights.paired_sessions(cur, base),
+                         insights.paired_sessions(cur_cells, base_cells), changes, s)
 
 
 def rate_change_test(spark: SparkSession, root: str) -> DataFrame:
-    return insights.rate_change_test(_insight_inputs(spark, root)[4])
+    return insights.rate_change_test(_insight_inputs(spark, root).changes)
 
 
 def financial_impact(spark: SparkSession, root: str) -> DataFrame:
-    return _insight_inputs(spark, root)[4].select("request_id", "impact")
+    return _insight_inputs(spark, root).changes.select("request_id", "impact")
 
 
 def insight_severity(spark: SparkSession, root: str) -> DataFrame:
-    return _insight_inputs(spark, root)[4].select("request_id", "impact_ratio", "severity")
+    return _insight_inputs(spark, root).changes.select("request_id", "impact_ratio", "severity")
 
 
 def change_drivers(spark: SparkSession, root: str) -> DataFrame:
-    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
-    return insights.change_drivers(paired, changes)
+    i = _insight_inputs(spark, root)
+    return insights.change_drivers(i.paired, i.changes)
 
 
 def analysis_coverage(spark: SparkSession, root: str) -> DataFrame:
-    valid, _, _, paired, _, _ = _insight_inputs(spark, root)
-    return insights.analysis_coverage(paired, valid)
+    i = _insight_inputs(spark, root)
+    return insights.analysis_coverage(i.paired_cells, i.valid)
 
 
 def mix_adjusted_rates(spark: SparkSession, root: str) -> DataFrame:
-    valid, _, _, paired, _, _ = _insight_inputs(spark, root)
-    return insights.mix_adjusted_rates(paired, valid)
+    i = _insight_inputs(spark, root)
+    return insights.mix_adjusted_rates(i.paired_cells, i.valid)
 
 
 def recommended_actions(spark: SparkSession, root: str) -> DataFrame:
-    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
-    return insights.recommended_actions(changes, insights.change_drivers(paired, changes))
+    i = _insight_inputs(spark, root)
+    return insights.recommended_actions(i.changes, insights.change_drivers(i.paired, i.changes))
 
 
 def insight_evidence(spark: SparkSession, root: str) -> DataFrame:
-    _, cur, _, _, changes, _ = _insight_inputs(spark, root)
-    return insights.insight_evidence(cur, changes)
+    i = _insight_inputs(spark, root)
+    return insights.insight_evidence(i.current, i.changes)
 
 
 def insight_trace(spark: SparkSession, root: str) -> DataFrame:
-    valid, _, _, paired, changes, s = _insight_inputs(spark, root)
-    extent = sessions.dataset_extent(_attempts(spark, root), s)
+    i = _insight_inputs(spark, root)
+    extent = sessions.dataset_extent(_attempts(spark, root), i.sessions)
     return insights.insight_trace(
-        changes, insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid),
-        insights.change_drivers(paired, changes), extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
+        i.changes, insights.analysis_coverage(i.paired_cells, i.valid),
+        insights.mix_adjusted_rates(i.paired_cells, i.valid), insights.change_drivers(i.paired, i.changes), extent,
+        runs.latest_successful_run(tables.ingestion_runs(spark, root)),
     )
 
 
 def insight_refresh(spark: SparkSession, root: str) -> DataFrame:
-    _, _, _, paired, changes, _ = _insight_inputs(spark, root)
-    return insights.generate_insights(changes, insights.change_drivers(paired, changes))
+    i = _insight_inputs(spark, root)
+    return insights.generate_insights(i.changes, insights.change_drivers(i.paired, i.changes))
 
 
 def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +372,9 @@ def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key:
     """Insights for the top merchant-months by rate change (ranked before any significance test)."""
     s = materialized_sessions(spark, root)
     reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key)
-    cur = requests.scope_sessions(reqs, s, requests_source=reqs)
-    base = requests.scope_sessions(reqs, s, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
+    cube = metrics.session_cube(s)
+    cur = requests.scope_sessions(reqs, cube, requests_source=reqs)
+    base = requests.scope_sessions(reqs, cube, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
     changes = insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
     return insights.actionable(changes).select(
         "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
@@ -491,8 +517,8 @@ def volume_matched_peers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extended_drivers(spark: SparkSession, root: str) -> DataFrame:
-    _, _, _, paired, changes, s = _insight_inputs(spark, root)
-    return customers.extended_drivers(paired, changes, s)
+    i = _insight_inputs(spark, root)
+    return customers.extended_drivers(i.paired, i.changes, i.sessions)
 
 
 def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:

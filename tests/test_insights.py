@@ -100,3 +100,27 @@ def test_feed_and_upsert(spark):
     merged = insights.upsert_insights(stored.drop("estimated_impact", "generated_at"), fresh).collect()
     assert sorted(r["origin"] for r in merged) == ["fresh", "kept", "kept"]
     assert [r["severity"] for r in merged if r["origin"] == "fresh"] == ["high"]
+
+
+def test_cube_cells_give_the_same_totals_as_sessions(spark, data_root):
+    from paylens.operators import sessions as sess_ops
+    from paylens.sources import tables
+
+    attempts = tables.payment_attempts(spark, data_root)
+    s = sess_ops.session_fact(attempts)
+    periods = requests.request_periods(tables.analysis_requests(spark, data_root), sess_ops.dataset_extent(attempts, s))
+    valid = requests.valid_requests(periods)
+    by_session = metrics.scope_totals(requests.scope_sessions(valid, s), valid)
+    by_cell = metrics.scope_totals(requests.scope_sessions(valid, metrics.session_cube(s)), valid)
+    assert sorted(map(tuple, by_session.collect())) == sorted(map(tuple, by_cell.select(*by_session.columns).collect()))
+    paired = insights.paired_sessions(requests.scope_sessions(valid, s), requests.scope_sessions(
+        valid, s, date_from="baseline_from", date_to="baseline_to"))
+    cube = metrics.session_cube(s)
+    paired_cells = insights.paired_sessions(requests.scope_sessions(valid, cube), requests.scope_sessions(
+        valid, cube, date_from="baseline_from", date_to="baseline_to"))
+    for op in (insights.analysis_coverage, insights.mix_adjusted_rates):
+        a = sorted(map(tuple, op(paired, valid).collect()), key=str)
+        b = sorted(map(tuple, op(paired_cells, valid).collect()), key=str)
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert x == pytest.approx(y)

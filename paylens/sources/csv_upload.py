@@ -129,12 +129,15 @@ def csv_upload_report(lines: DataFrame) -> DataFrame:
 def read_attempt_files(spark: SparkSession, path: str) -> DataFrame:
     """Attempt CSV files (plain or gzip) as lines with upload name and line number.
 
-    Each file is one upload; lines are numbered per file in file order so the result feeds
-    ``load_attempt_csv``.
+    Each file is one upload. Lines are numbered in file order: by the byte offset of the split
+    a line was read from, then by its position inside that split, so a large plain file that
+    Spark reads in several splits is still numbered correctly.
     """
-    text = spark.read.option("wholetext", False).text(path).select(
-        F.col("value").alias("line"), F.input_file_name().alias("upload_name")
+    text = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.input_file_name().alias("upload_name"),
+        F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    numbered = text.withColumn("_id", F.monotonically_increasing_id())
-    w = Window.partitionBy("upload_name").orderBy("_id")
-    return numbered.select("upload_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    w = Window.partitionBy("upload_name").orderBy("_split", "_pos")
+    return text.select("upload_name", F.row_number().over(w).cast("long").alias("line_no"), "line")

@@ -108,3 +108,13 @@ def test_stored_uploads_match_a_csv_parser(spark, data_root):
     rows = [tuple(r) for r in lines.collect()]
     got = sorted((tuple(r) for r in csv_upload.load_attempt_csv(lines).collect()), key=str)
     assert got == _brute_force(rows)
+
+
+def test_files_read_as_numbered_lines(spark, tmp_path):
+    # A made-up two-record upload written as a plain file.
+    path = tmp_path / "upload.csv"
+    good = _line(session_key="S1", try_seq="1", merchant_key="M1", amount="1000", created_at="2026-01-01 10:00:00")
+    path.write_text(HEADER + "\n" + good + "\n" + good.replace("S1", "S2") + "\n", encoding="utf-8")
+    lines = csv_upload.read_attempt_files(spark, str(path))
+    got = csv_upload.load_attempt_csv(lines).select("line_no", "session_key").orderBy("line_no").collect()
+    assert [(r[0], r[1]) for r in got] == [(2, "S1"), (3, "S2")]

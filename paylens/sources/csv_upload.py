@@ -12,6 +12,7 @@ value that does not fit its type becomes NULL and no record is dropped for it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,3 +142,35 @@ def read_attempt_files(spark: SparkSession, path: str) -> DataFrame:
     )
     w = Window.partitionBy("upload_name").orderBy("_split", "_pos")
     return text.select("upload_name", F.row_number().over(w).cast("long").alias("line_no"), "line")
+
+
+def read_attempts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Attempt CSV or CSV.GZ files read with Spark's CSV reader, every value as text.
+
+    Quoted fields may hold commas, doubled quotes and line breaks; empty values are NULL.
+    Raises ``FileNotFoundError`` for a missing path and ``ValueError`` naming the missing
+    required columns, sorted. Columns are selected by name, so order and extra columns do not
+    matter.
+    """
+    try:
+        raw = (
+            spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+            .option("escape", '"').option("nullValue", "").option("mode", "PERMISSIVE").csv(path)
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise FileNotFoundError(f"Input file does not exist: {path}") from exc
+        raise
+    missing = sorted(set(ATTEMPT_COLUMNS) - set(raw.columns))
+    if missing:
+        raise ValueError(f"Required columns are missing: {', '.join(missing)}")
+    return raw.select(*ATTEMPT_COLUMNS)
+
+
+def attempt_fact(raw: DataFrame, dataset_version: str) -> DataFrame:
+    """Typed attempts from text columns: lenient casts (a bad value becomes NULL, no row is
+    dropped) and the dataset version stamped on every row."""
+    return raw.select(
+        *[_typed(F.when(F.col(c) != "", F.col(c)), c).alias(c) for c in ATTEMPT_COLUMNS],
+        F.lit(dataset_version).alias("dataset_version"),
+    )

@@ -118,3 +118,28 @@ def test_files_read_as_numbered_lines(spark, tmp_path):
     lines = csv_upload.read_attempt_files(spark, str(path))
     got = csv_upload.load_attempt_csv(lines).select("line_no", "session_key").orderBy("line_no").collect()
     assert [(r[0], r[1]) for r in got] == [(2, "S1"), (3, "S2")]
+
+
+def test_csv_files_are_read_by_header_name_and_cast_leniently(spark, tmp_path):
+    # A made-up file with columns in reverse order, an extra column and bad values.
+    cols = list(reversed(ATTEMPT_COLUMNS)) + ["note"]
+    values = {"session_key": "S1", "try_seq": "x", "amount": "1000", "created_at": "2026-01-01 10:00:00",
+              "category_title": "Books, \"new\"", "note": "n"}
+    def cell(c):
+        v = values.get(c, "")
+        return '"' + v.replace('"', '""') + '"' if ("," in v or '"' in v) else v
+    path = tmp_path / "a.csv"
+    path.write_text(",".join(cols) + "\n" + ",".join(cell(c) for c in cols) + "\n", encoding="utf-8")
+    raw = csv_upload.read_attempts_csv(spark, str(path))
+    row = csv_upload.attempt_fact(raw, "v1").collect()[0]
+    assert row["session_key"] == "S1" and row["try_seq"] is None and row["amount"] == 1000
+    assert row["category_title"] == 'Books, "new"' and row["dataset_version"] == "v1"
+    assert row["created_at"] == dt.datetime(2026, 1, 1, 10, 0)
+    bad = tmp_path / "b.csv"
+    bad.write_text("session_key,amount\nS1,5\n", encoding="utf-8")
+    import pytest
+
+    with pytest.raises(ValueError, match="adjusted_fee, category_id"):
+        csv_upload.read_attempts_csv(spark, str(bad))
+    with pytest.raises(FileNotFoundError):
+        csv_upload.read_attempts_csv(spark, str(tmp_path / "missing.csv"))

@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_checked: dict[int, tuple[DataFrame, int, bool]] = {}
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them.
+
+    The answer is remembered for the same DataFrame object, so a job that scopes several
+    frames derived from one request table counts it once.
+    """
+    key = id(df)
+    hit = _checked.get(key)
+    if hit is not None and hit[0] is df and hit[1] == max_rows:
+        return hit[2]
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    if len(_checked) >= 64:
+        _checked.clear()
+    _checked[key] = (df, max_rows, answer)
+    return answer
 
 
 def broadcast_bounded(side: DataFrame, bound_source: DataFrame | None = None,

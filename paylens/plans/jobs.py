@@ -127,14 +127,19 @@ def dataset_extent(spark: SparkSession, root: str) -> DataFrame:
 
 # --- requests and scopes -----------------------------------------------------------------
 
-def _periods(spark: SparkSession, root: str):
-    """(resolved request periods, sessions, raw requests) for one root."""
+def _periods(spark: SparkSession, root: str, materialize: bool = False):
+    """(resolved request periods, sessions, raw requests) for one root.
+
+    Jobs that read sessions and requests from many branches pass ``materialize``: both are then
+    written once to the checkpoint folder so every branch plans over a short lineage. Jobs with
+    one or two branches leave the shared session exchanges to Spark's exchange reuse.
+    """
     attempts = _attempts(spark, root)
-    s = materialized_sessions(spark, root)
+    s = materialized_sessions(spark, root) if materialize else _sessions(spark, root)
     extent = sessions.dataset_extent(attempts, s)
     raw = tables.analysis_requests(spark, root)
-    # Resolved requests feed many branches; writing them once keeps every branch's plan short.
-    return requests.request_periods(raw, extent).checkpoint(eager=True), s, raw
+    periods = requests.request_periods(raw, extent)
+    return (periods.checkpoint(eager=True) if materialize else periods), s, raw
 
 
 def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False, cells: bool = False):
@@ -288,7 +293,7 @@ class InsightInputs(NamedTuple):
 
 def _insight_inputs(spark: SparkSession, root: str) -> InsightInputs:
     """Scopes of both periods for every insight request; totals come from cube cells."""
-    periods, s, raw = _periods(spark, root)
+    periods, s, raw = _periods(spark, root, materialize=True)
     valid = requests.valid_requests(periods).filter(F.col("request_kind") == "insight")
     cube = metrics.session_cube(s)
     cur_cells = requests.scope_sessions(valid, cube, requests_source=raw)
@@ -386,7 +391,7 @@ def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key:
 
 def _advisor_inputs(spark: SparkSession, root: str):
     """(advisor requests with question months applied, their scoped sessions, sessions, raw requests)."""
-    periods, s, raw = _periods(spark, root)
+    periods, s, raw = _periods(spark, root, materialize=True)
     valid = requests.with_question_period(
         requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
     ).checkpoint(eager=True)

@@ -79,6 +79,11 @@ def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
         .join(_nest(evidence.drop("total"), "evidence", "position"), "request_id", "left")
         .join(narrative.select("request_id", F.col("source").alias("narrative_source")), "request_id", "left")
         .withColumn("methodology", F.lit(METHODOLOGY))
+        # Aggregate-only evidence for a narrative writer: no session, card or peer key inside.
+        .withColumn("narrative_input", F.to_json(F.struct(
+            "date_from", "date_to", "overview", "retry", "trends", "breakdowns", "peers", "needs", "recommendations",
+            "summary", "methodology",
+        )))
     )
 
 

@@ -109,3 +109,19 @@ def test_confidence_rounds_like_exact_arithmetic(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(round_half_even(F.col("v"), 2)).collect()]
     assert got == [None if v is None else round(v, 2) for v in values]
+
+
+def test_advisor_report_exposes_no_card_or_peer_key(spark, data_root):
+    from paylens.plans import reports
+    from paylens.sources import tables
+
+    report = reports.advisor_batch(spark, data_root)
+    rows = report.select("request_id", "merchant_key", "narrative_input", "peers").collect()
+    assert rows
+    attempts = tables.payment_attempts(spark, data_root)
+    cards = {r[0] for r in attempts.select("payer_card_key").distinct().collect() if r[0]}
+    merchants = {r[0] for r in attempts.select("merchant_key").distinct().collect() if r[0]}
+    for r in rows:
+        text = r["narrative_input"] + str(r["peers"])
+        assert not any(c in text for c in cards)
+        assert not any(m in text for m in merchants - {r["merchant_key"]})

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest number of rows a side may have to be shipped whole to every task. Request rows are
+# about 200 bytes, so this bounds a broadcast request table near 50 MB.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 _checked: dict[int, tuple[DataFrame, int, bool]] = {}

@@ -105,7 +105,22 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
     changes = insights.change_frame(valid, metrics.scope_totals(cur, valid), metrics.scope_totals(base, valid))
     paired = insights.paired_sessions(cur, base)
     drivers = insights.change_drivers(paired, changes)
-    fresh = insights.generate_insights(changes, drivers)
+    fresh = store_insights(spark, root, warehouse, insights.generate_insights(changes, drivers))
+    trace = insights.insight_trace(
+        changes, insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid), drivers,
+        extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
+    )
+    storage.append_records(trace, os.path.join(warehouse, "insight_traces"))
+    return fresh
+
+
+def store_insights(spark: SparkSession, root: str, warehouse: str, fresh: DataFrame) -> DataFrame:
+    """Merge ``fresh`` insights into the stored ones as a new snapshot; returns the written fresh rows.
+
+    ``fresh`` needs ``request_id`` (the greatest wins among rows of one natural key),
+    ``merchant_key``, ``insight_type``, ``period_start``, ``period_end`` and ``severity``. The
+    first merge starts from the stored insight table under ``root``.
+    """
     staged = os.path.join(warehouse, "generated", storage.new_id())
     fresh.write.option("compression", "zstd").parquet(staged)
     fresh = spark.read.parquet(staged)
@@ -116,9 +131,13 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
             "insight_id", "merchant_key", "insight_type", "period_start", "period_end", "severity")
     merged = insights.upsert_insights(existing, fresh).drop("origin")
     storage.write_snapshot(merged, insight_root)
-    trace = insights.insight_trace(
-        changes, insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid), drivers,
-        extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
-    )
-    storage.append_records(trace, os.path.join(warehouse, "insight_traces"))
     return fresh
+
+
+def sweep_and_store(spark: SparkSession, root: str, warehouse: str, limit: int = 20,
+                    merchant_key: str | None = None) -> DataFrame:
+    """Run the insight sweep and merge its insights into the stored ones."""
+    from paylens.plans import jobs
+
+    swept = jobs.insight_sweep(spark, root, limit, merchant_key)
+    return store_insights(spark, root, warehouse, swept.withColumn("request_id", F.col("candidate_rank")))

@@ -121,3 +121,24 @@ def test_average_ranks_match_pandas_with_ties(spark):
     frame["r"] = frame.groupby("g")["v"].rank(method="average")
     expected = {(g, v): r for g, v, r in frame.drop_duplicates(["g", "v"]).itertuples(index=False)}
     assert got == expected
+
+
+def test_range_sums_equal_direct_sums(spark):
+    from paylens.functions.ranges import range_sums, running_totals
+
+    rng = random.Random(9)
+    base = dt.date(2026, 1, 1)
+    daily = spark.createDataFrame(
+        [(k, base + dt.timedelta(days=d), rng.randint(0, 5)) for k in ("a", "b", "c") for d in range(0, 60, rng.randint(1, 4))],
+        "k string, day date, n bigint",
+    )
+    pairs_rows = []
+    for i in range(60):
+        start = base + dt.timedelta(days=rng.randint(-20, 70))
+        pairs_rows.append((i, rng.choice(["a", "b", "c", "z"]), start, start + dt.timedelta(days=rng.randint(-3, 40))))
+    pairs = spark.createDataFrame(pairs_rows, "id bigint, k string, f date, t date")
+    got = {r["id"]: r["n"] for r in range_sums(pairs, running_totals(daily, "k", "day", ["n"]), "k", "day", "f", "t",
+                                                ["n"]).collect()}
+    rows = daily.collect()
+    for i, k, f, t in pairs_rows:
+        assert got[i] == sum(r["n"] for r in rows if r["k"] == k and f <= r["day"] <= t)

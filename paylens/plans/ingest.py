@@ -111,3 +111,8 @@ def published_table(spark, warehouse: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"nothing has been published under {warehouse}")
     load = current.collect()[0]["load"]
     return spark.read.parquet(os.path.join(load, name))
+
+
+def run_log(spark, warehouse: str) -> DataFrame:
+    """The append-only log of load runs under ``warehouse``."""
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(os.path.join(warehouse, "ingestion_runs"))

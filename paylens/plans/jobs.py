@@ -22,6 +22,15 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
     return tables.payment_attempts(spark, root)
 
 
+def _scratch_warehouse(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written tables under the shared checkpoint folder."""
+    import os
+
+    from paylens.plans import storage
+
+    return os.path.join(storage.shared_scratch(spark), f"paylens-{name}", storage.new_id())
+
+
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_fact(_attempts(spark, root))
 
@@ -277,7 +286,12 @@ def ingestion_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_dimension_sync(spark: SparkSession, root: str) -> DataFrame:
-    return runs.merchant_dimension_sync(_attempts(spark, root), tables.merchants(spark, root))
+    """Upsert the merchant dimension and write it as a new snapshot; returns the snapshot."""
+    from paylens.plans import storage
+
+    merged = runs.merchant_dimension_sync(_attempts(spark, root), tables.merchants(spark, root))
+    path = storage.write_snapshot(merged, _scratch_warehouse(spark, "merchants"))
+    return spark.read.parquet(path)
 
 
 # --- insights ------------------------------------------------------------------------------
@@ -356,13 +370,22 @@ def insight_trace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insight_refresh(spark: SparkSession, root: str) -> DataFrame:
-    i = _insight_inputs(spark, root)
-    return insights.generate_insights(i.changes, insights.change_drivers(i.paired, i.changes))
+    """Generate insights for actionable requests, merge them into the stored insights as a new
+    snapshot and store their traces; returns the generated insights."""
+    from paylens.plans import reports
+
+    return reports.refresh_insights(spark, root, _scratch_warehouse(spark, "insights"))
 
 
 def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
-    fresh = insight_refresh(spark, root)
-    return insights.upsert_insights(tables.stored_insights(spark, root), fresh)
+    """Stored insights merged with freshly generated ones, written as a new snapshot."""
+    from paylens.plans import storage
+
+    i = _insight_inputs(spark, root)
+    fresh = insights.generate_insights(i.changes, insights.change_drivers(i.paired, i.changes))
+    merged = insights.upsert_insights(tables.stored_insights(spark, root), fresh)
+    path = storage.write_snapshot(merged, _scratch_warehouse(spark, "insights"))
+    return spark.read.parquet(path)
 
 
 def insight_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -387,6 +410,15 @@ def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key:
     )
 
 
+def insight_sweep_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The insight sweep with its insights merged into the stored ones as a new snapshot."""
+    from paylens.plans import reports
+
+    swept = reports.sweep_and_store(spark, root, _scratch_warehouse(spark, "sweep"))
+    return swept.select("merchant_key", "period_start", "period_end", "candidate_rank", "insight_type", "impact",
+                        "severity")
+
+
 # --- merchant advisor ------------------------------------------------------------------------
 
 def _advisor_inputs(spark: SparkSession, root: str):
@@ -572,11 +604,16 @@ SESSION_SAMPLE_COLUMNS = (
 
 
 def ingest_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """The one-row description of a full load of every attempt row (computed, not written)."""
+    """Full load of every attempt row into a fresh warehouse folder; returns the logged run."""
     from paylens.plans import ingest
 
-    attempts = _attempts(spark, root)
-    return ingest.describe_load(attempts, sessions.session_fact(attempts), quality.quality_issues(attempts))
+    warehouse = _scratch_warehouse(spark, "load")
+    summary = ingest.run_ingestion(_attempts(spark, root), tables.merchants(spark, root), warehouse,
+                                   source_name="payment_attempts")
+    log = ingest.run_log(spark, warehouse)
+    return log.filter((F.col("run_id") == summary["run_id"]) & (F.col("status") == "succeeded")).select(
+        "dataset_version", "rows_read", "sessions_created", "issues", "card_null_rate", "issuer_null_rate", "status",
+    )
 
 
 def incremental_session_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Column expressions, size-checked joins, exact order statistics and range sums shared by the operators."""

@@ -1,0 +1 @@
+"""Readers of the stored tables and of attempt CSV uploads."""

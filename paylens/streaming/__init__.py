@@ -1,0 +1 @@
+"""Structured Streaming maintenance of session facts and the merchant-day rollup."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.exprs import null_safe_filter
-from paylens.functions.joins import broadcast_bounded
+from paylens.functions.joins import BROADCAST_ROW_LIMIT, broadcast_bounded
 
 FILTER_COLUMNS = (
     # (request column, session column)
@@ -152,7 +152,8 @@ def with_question_period(periods: DataFrame) -> DataFrame:
 
 
 def scope_sessions(requests: DataFrame, sessions: DataFrame, requests_source: DataFrame | None = None,
-                   date_from: str = "date_from", date_to: str = "date_to") -> DataFrame:
+                   date_from: str = "date_from", date_to: str = "date_to",
+                   broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Pair every request with the sessions of its merchant, period and optional filters.
 
     ``requests`` must carry ``request_id``, ``merchant_key``, the two period columns and the
@@ -167,7 +168,7 @@ def scope_sessions(requests: DataFrame, sessions: DataFrame, requests_source: Da
         F.col(date_to).alias("_r_to"),
         *[F.col(rc).alias(f"_r_{rc}") for rc, _ in FILTER_COLUMNS],
     )
-    r = broadcast_bounded(r, requests_source)
+    r = broadcast_bounded(r, requests_source, broadcast_rows)
     cond = (
         (F.col("_r_merchant") == F.col("merchant_key"))
         & F.col("metric_date").between(F.col("_r_from"), F.col("_r_to"))

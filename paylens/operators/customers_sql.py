@@ -1,94 +1,5 @@
 """DuckDB SQL stating what the customer, seasonality, audit and reconciliation operators return."""
 
-from paylens.operators.insights_sql import CHANGES_CTE
-from paylens.operators.requests_sql import REQUESTS_CTE
-from paylens.operators.sessions_sql import SESSIONS_CTE
-
-CUSTOMER_MERCHANT_FACT_SQL = SESSIONS_CTE + """
-SELECT merchant_key, payer_card_key, min(metric_date) AS first_seen, max(metric_date) AS last_seen,
-       count(*) AS sessions, sum(amount)::BIGINT AS total_amount, avg(amount) AS mean_amount,
-       median(amount)::DOUBLE AS median_amount,
-       CAST((SELECT max(metric_date) FROM session_fact) - max(metric_date) AS INTEGER) AS days_since_last,
-       count(*) >= 2 AS is_returning
-FROM session_fact
-WHERE is_successful AND payer_card_key IS NOT NULL AND merchant_key IS NOT NULL
-GROUP BY merchant_key, payer_card_key
-"""
-
-CUSTOMER_RETENTION_SQL = REQUESTS_CTE + """
-, ok AS (SELECT * FROM scoped WHERE is_successful
-), per_card AS (
-    SELECT request_id, payer_card_key, count(*) AS n FROM ok WHERE payer_card_key IS NOT NULL GROUP BY ALL
-), r AS (
-    SELECT v.request_id,
-           (SELECT count(*) FROM ok WHERE ok.request_id = v.request_id) AS successes,
-           (SELECT count(payer_card_key) FROM ok WHERE ok.request_id = v.request_id) AS with_card,
-           (SELECT count(*) FROM per_card p WHERE p.request_id = v.request_id) AS customers,
-           (SELECT count(*) FROM per_card p WHERE p.request_id = v.request_id AND n >= 2) AS returning_customers
-    FROM valid v
-)
-SELECT request_id, successes, with_card, with_card / nullif(successes, 0) AS card_coverage, customers,
-       returning_customers, returning_customers / nullif(customers, 0) AS returning_share
-FROM r
-"""
-
-SEASONAL_BASELINES_SQL = SESSIONS_CTE + """
-, d AS (
-    SELECT merchant_key, metric_date, count(*) AS valid_sessions, count(*) FILTER (WHERE is_successful) AS successful_sessions
-    FROM session_fact WHERE final_status != 'excluded' AND merchant_key IS NOT NULL AND metric_date IS NOT NULL
-    GROUP BY ALL
-)
-SELECT a.merchant_key, a.metric_date, a.valid_sessions, a.successful_sessions,
-       a.successful_sessions / a.valid_sessions AS rate,
-       count(b.metric_date)::INTEGER AS baseline_days,
-       coalesce(sum(b.valid_sessions), 0)::BIGINT AS baseline_valid,
-       coalesce(sum(b.successful_sessions), 0)::BIGINT AS baseline_successful,
-       CASE WHEN count(b.metric_date) > 0 THEN sum(b.successful_sessions) / sum(b.valid_sessions) END AS baseline_rate,
-       a.successful_sessions / a.valid_sessions
-           - CASE WHEN count(b.metric_date) > 0 THEN sum(b.successful_sessions) / sum(b.valid_sessions) END AS deviation
-FROM d a LEFT JOIN d b ON a.merchant_key = b.merchant_key
-     AND b.metric_date IN (a.metric_date - 7, a.metric_date - 14, a.metric_date - 21, a.metric_date - 28)
-GROUP BY a.merchant_key, a.metric_date, a.valid_sessions, a.successful_sessions
-"""
-
-EXTENDED_DRIVERS_SQL = CHANGES_CTE + """
-, firsts AS (
-    SELECT merchant_key, payer_card_key, min(metric_date) AS first_ok FROM session_fact
-    WHERE is_successful AND payer_card_key IS NOT NULL AND merchant_key IS NOT NULL GROUP BY ALL
-), typed AS (
-    SELECT p.*, CASE WHEN p.payer_card_key IS NULL THEN 'unknown'
-                     WHEN f.first_ok < p.metric_date THEN 'returning' ELSE 'new' END AS customer_type
-    FROM paired p LEFT JOIN firsts f ON f.merchant_key = p.merchant_key AND f.payer_card_key = p.payer_card_key
-), xsegs AS (
-    SELECT p.request_id, d.dimension, d.dim_order, d.value, p.period, p.is_successful
-    FROM typed p, LATERAL (VALUES
-        ('psp', 0, coalesce(p.final_psp_code, 'unknown')),
-        ('issuer_bank', 1, coalesce(p.final_issuer_bank_code, 'unknown')),
-        ('terminal', 2, coalesce(p.terminal_key, 'unknown')),
-        ('amount_bucket', 3, coalesce(p.amount_bucket, 'unknown')),
-        ('attempts_count', 4, coalesce(CAST(p.attempts_count AS VARCHAR), 'unknown')),
-        ('hour', 5, coalesce(CAST(hour(p.first_attempt_at) AS VARCHAR), 'unknown')),
-        ('day_of_week', 6, coalesce(CAST(dayofweek(p.first_attempt_at) AS VARCHAR), 'unknown')),
-        ('customer_type', 7, p.customer_type),
-        ('switch_response', 8, coalesce(p.final_switch_response_code, 'unknown')),
-        ('verify_type', 9, coalesce(p.verify_type, 'unknown'))
-    ) AS d(dimension, dim_order, value)
-    WHERE p.final_status != 'excluded' AND p.request_id IN (SELECT request_id FROM changes WHERE actionable)
-), xseg AS (
-    SELECT request_id, dimension, dim_order, value,
-           count(*) FILTER (WHERE period = 1) AS n1, count(*) FILTER (WHERE period = 1 AND is_successful) AS s1,
-           count(*) FILTER (WHERE period = 0) AS n0, count(*) FILTER (WHERE period = 0 AND is_successful) AS s0
-    FROM xsegs GROUP BY ALL
-)
-SELECT * FROM (
-    SELECT s.request_id, row_number() OVER (PARTITION BY s.request_id ORDER BY abs(s.s1 / s.n1 - s.s0 / s.n0) * s.n1 DESC,
-                                            s.dim_order, s.value)::INTEGER AS rank,
-           s.dimension, s.value, s.n1, s.n0, s.s1 / s.n1 AS p1, s.s0 / s.n0 AS p0, abs(s.s1 / s.n1 - s.s0 / s.n0) * s.n1 AS score
-    FROM xseg s JOIN changes c USING (request_id)
-    WHERE s.n1 > 0 AND s.n0 > 0 AND sign(s.s1 / s.n1 - s.s0 / s.n0) = sign(c.absolute_change)
-) WHERE rank <= 5
-"""
-
 EXTENDED_QUALITY_CHECKS_SQL = """
 WITH cols AS (
     SELECT unnest(['session_key', 'try_seq', 'terminal_key', 'merchant_key', 'category_id', 'category_title',
@@ -127,32 +38,3 @@ SELECT 'null_rate', merchant_key, NULL, NULL, col_name, avg(is_null::INTEGER)::D
 UNION ALL
 SELECT 'null_rate_overall', NULL, NULL, NULL, col_name, avg(is_null::INTEGER)::DOUBLE FROM cells GROUP BY col_name
 """
-
-RECONCILIATION_SQL = SESSIONS_CTE + """
-, m AS (
-    SELECT merchant_key, count(*) AS sessions,
-           count(*) FILTER (WHERE final_status IN ('successful', 'pending_verification', 'unsuccessful', 'reversed', 'excluded')) AS by_status,
-           coalesce(sum(amount) FILTER (WHERE is_successful), 0) AS successful_amount,
-           count(*) FILTER (WHERE final_status != 'excluded') AS valid,
-           count(*) FILTER (WHERE final_status = 'excluded') AS excluded,
-           count(*) FILTER (WHERE final_status = 'excluded' AND len(coalesce(data_quality_flags, [])) > 0)
-             + count(*) FILTER (WHERE final_status = 'excluded' AND data_quality_flags IS NULL AND amount <= 0) AS by_reason
-    FROM session_fact GROUP BY merchant_key
-), p AS (
-    SELECT merchant_key, sum(v) AS valid_by_psp FROM (
-        SELECT merchant_key, final_psp_code, count(*) FILTER (WHERE final_status != 'excluded') AS v
-        FROM session_fact GROUP BY ALL) GROUP BY merchant_key
-), d AS (
-    SELECT merchant_key, coalesce(sum(coalesce(sa, 0)), 0) AS daily_amount FROM (
-        SELECT merchant_key, metric_date, sum(amount) FILTER (WHERE is_successful) AS sa FROM session_fact GROUP BY ALL)
-    GROUP BY merchant_key
-), j AS (
-    SELECT m.*, p.valid_by_psp, d.daily_amount FROM m
-    JOIN p ON p.merchant_key IS NOT DISTINCT FROM m.merchant_key
-    LEFT JOIN d ON d.merchant_key IS NOT DISTINCT FROM m.merchant_key
-)
-SELECT merchant_key, 'status_partition' AS check_name, sessions::DECIMAL(38,0) AS expected, by_status::DECIMAL(38,0) AS actual, sessions = by_status AS passed FROM j
-UNION ALL SELECT merchant_key, 'daily_successful_amount', successful_amount::DECIMAL(38,0), coalesce(daily_amount, 0)::DECIMAL(38,0), successful_amount = coalesce(daily_amount, 0) FROM j
-UNION ALL SELECT merchant_key, 'psp_valid_sessions', valid::DECIMAL(38,0), valid_by_psp::DECIMAL(38,0), valid = valid_by_psp FROM j
-UNION ALL SELECT merchant_key, 'excluded_by_reason', excluded::DECIMAL(38,0), by_reason::DECIMAL(38,0), excluded = by_reason FROM j
-"""

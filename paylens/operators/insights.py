@@ -341,11 +341,15 @@ def generate_insights(changes: DataFrame, drivers: DataFrame) -> DataFrame:
                F.concat(F.lit("; the change is associated with "), F.col("top_driver"))).otherwise(F.lit("")),
         F.lit("."),
     )
-    return actionable(changes).join(top, "request_id", "left").select(
+    listed = drivers.groupBy("request_id").agg(F.array_sort(F.collect_list(
+        F.struct("rank", F.concat_ws("=", "dimension", "value").alias("name"))))["name"].alias("drivers"))
+    filters = F.struct("terminal_key", "psp_code", "issuer_bank_code", "amount_bucket")
+    return actionable(changes).join(top, "request_id", "left").join(listed, "request_id", "left").select(
         "request_id", "merchant_key", "insight_type", F.col("date_from").alias("period_start"),
         F.col("date_to").alias("period_end"), F.col("baseline_from").alias("baseline_start"),
         F.col("baseline_to").alias("baseline_end"), "p1", "p0", "absolute_change", "z", "impact", "severity",
-        "top_driver", summary.alias("summary"),
+        "top_driver", summary.alias("summary"), filters.alias("filters"),
+        F.coalesce("drivers", F.array().cast("array<string>")).alias("drivers"),
     )
 
 
@@ -418,18 +422,21 @@ def insight_feed(stored: DataFrame) -> DataFrame:
 NATURAL_KEY = ("merchant_key", "insight_type", "period_start", "period_end")
 
 
-def upsert_insights(existing: DataFrame, fresh: DataFrame, key=NATURAL_KEY) -> DataFrame:
+def upsert_insights(existing: DataFrame, fresh: DataFrame, key=NATURAL_KEY, dataset_version: str | None = None) -> DataFrame:
     """Stored insights with same-key rows replaced by fresh ones (greatest ``request_id`` wins).
 
-    Fresh rows get a deterministic id: the SHA-256 of their natural key.
+    The result has every column of ``existing``, and ``origin``. Kept rows are unchanged. Fresh rows
+    get the SHA-256 of their natural key as id and fill the columns that ``fresh`` has values for.
     """
     w = Window.partitionBy(*key).orderBy(F.desc("request_id"))
     winners = fresh.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    fresh_rows = winners.select(
-        F.sha2(F.concat_ws("|", *[F.col(k).cast("string") for k in key]), 256).alias("insight_id"),
-        *key, "severity", F.lit("fresh").alias("origin"),
-    )
-    kept = existing.join(winners.select(*key), list(key), "left_anti").select(
-        "insight_id", *key, "severity", F.lit("kept").alias("origin")
-    )
-    return kept.unionByName(fresh_rows)
+    known = {c: F.col(c) for c in fresh.columns} | {
+        "insight_id": F.sha2(F.concat_ws("|", *[F.col(k).cast("string") for k in key]), 256),
+        "dataset_version": F.lit(dataset_version), "metric_version": F.lit(METRIC_VERSION),
+        "generated_at": F.current_timestamp().cast("timestamp_ntz"),
+    }
+    if "impact" in fresh.columns:
+        known["estimated_impact"] = F.col("impact")
+    values = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in existing.schema]
+    kept = existing.join(winners.select(*key), list(key), "left_anti").select(*existing.columns)
+    return kept.withColumn("origin", F.lit("kept")).unionByName(winners.select(*values, F.lit("fresh").alias("origin")))

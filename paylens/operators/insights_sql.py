@@ -1,186 +1,5 @@
 """DuckDB SQL stating what the change-detection, run and dimension operators return."""
 
-from paylens.operators.requests_sql import REQUESTS_CTE
-
-_INSIGHT_VALID = REQUESTS_CTE.replace(
-    "valid AS (\n    SELECT * FROM periods WHERE reject_reason IS NULL\n)",
-    "valid AS (\n    SELECT * FROM periods WHERE reject_reason IS NULL AND request_kind = 'insight'\n)",
-)
-
-# Adds ``changes``: one row per insight request with test, impact and severity.
-CHANGES_CTE = _INSIGHT_VALID + """
-, cur AS (
-    SELECT v.request_id, count(s.request_id) AS input1,
-           count(*) FILTER (WHERE s.final_status = 'excluded') AS excluded1,
-           count(*) FILTER (WHERE s.final_status != 'excluded') AS n1,
-           count(*) FILTER (WHERE s.is_successful) AS s1,
-           coalesce(sum(s.amount) FILTER (WHERE s.is_successful), 0) AS a1
-    FROM valid v LEFT JOIN scoped s ON s.request_id = v.request_id GROUP BY v.request_id
-), base AS (
-    SELECT v.request_id, count(s.request_id) AS input0,
-           count(*) FILTER (WHERE s.final_status = 'excluded') AS excluded0,
-           count(*) FILTER (WHERE s.final_status != 'excluded') AS n0,
-           count(*) FILTER (WHERE s.is_successful) AS s0,
-           coalesce(sum(s.amount) FILTER (WHERE s.is_successful), 0) AS a0
-    FROM valid v LEFT JOIN based s ON s.request_id = v.request_id GROUP BY v.request_id
-), t0 AS (
-    SELECT v.*, cur.* EXCLUDE (request_id), base.* EXCLUDE (request_id),
-           CASE WHEN n1 > 0 THEN s1 / n1 ELSE 0.0 END AS p1,
-           CASE WHEN n0 > 0 THEN s0 / n0 ELSE 0.0 END AS p0,
-           (s1 + s0) / nullif(n1 + n0, 0) AS q
-    FROM valid v JOIN cur USING (request_id) JOIN base USING (request_id)
-), t1 AS (
-    SELECT *, p1 - p0 AS absolute_change,
-           CASE WHEN p0 != 0 THEN (p1 - p0) / p0 END AS relative_change,
-           CASE WHEN n1 = 0 OR n0 = 0 THEN 0.0
-                WHEN sqrt(q * (1 - q) * (1.0 / n1 + 1.0 / n0)) = 0 THEN 0.0
-                ELSE (s1 / n1 - s0 / n0) / sqrt(q * (1 - q) * (1.0 / n1 + 1.0 / n0)) END AS z
-    FROM t0
-), t2 AS (
-    SELECT *, 1.0 / (1.0 + 0.3275911 * abs(z) / sqrt(2.0)) AS t,
-           least(n1, n0) >= 30 AND abs(absolute_change) >= 0.03 AND abs(z) >= 1.96 AS actionable,
-           CASE WHEN p1 < p0 AND s1 > 0
-                THEN round_even(greatest(p0 * n1 - s1, 0.0) * (a1 / s1), 0) ELSE 0 END::BIGINT AS impact
-    FROM t1
-), changes AS (
-    SELECT *,
-           1.0 - (((((1.061405429 * t - 1.453152027) * t + 1.421413741) * t - 0.284496736) * t + 0.254829592) * t)
-                 * exp(-(abs(z) / sqrt(2.0)) * (abs(z) / sqrt(2.0))) AS confidence,
-           CASE WHEN a0 != 0 THEN impact / a0 ELSE 0.0 END AS impact_ratio,
-           CASE WHEN abs(absolute_change) >= 0.20 OR (CASE WHEN a0 != 0 THEN impact / a0 ELSE 0.0 END) >= 0.25 THEN 'critical'
-                WHEN abs(absolute_change) >= 0.10 OR (CASE WHEN a0 != 0 THEN impact / a0 ELSE 0.0 END) >= 0.15 THEN 'high'
-                WHEN abs(absolute_change) >= 0.05 OR (CASE WHEN a0 != 0 THEN impact / a0 ELSE 0.0 END) >= 0.05 THEN 'medium'
-                ELSE 'low' END AS severity
-    FROM t2
-), paired AS (
-    SELECT *, 1 AS period FROM scoped WHERE request_id IN (SELECT request_id FROM valid)
-    UNION ALL SELECT *, 0 AS period FROM based WHERE request_id IN (SELECT request_id FROM valid)
-), segs AS (
-    SELECT p.request_id, d.dimension, d.dim_order, d.value, p.period, p.is_successful
-    FROM paired p, LATERAL (VALUES
-        ('psp', 0, coalesce(p.final_psp_code, 'unknown')),
-        ('issuer_bank', 1, coalesce(p.final_issuer_bank_code, 'unknown')),
-        ('terminal', 2, coalesce(p.terminal_key, 'unknown')),
-        ('amount_bucket', 3, coalesce(p.amount_bucket, 'unknown')),
-        ('attempts_count', 4, coalesce(CAST(p.attempts_count AS VARCHAR), 'unknown')),
-        ('hour', 5, coalesce(CAST(hour(p.first_attempt_at) AS VARCHAR), 'unknown')),
-        ('day_of_week', 6, coalesce(CAST(dayofweek(p.first_attempt_at) AS VARCHAR), 'unknown'))
-    ) AS d(dimension, dim_order, value)
-    WHERE p.final_status != 'excluded'
-      AND p.request_id IN (SELECT request_id FROM changes WHERE actionable)
-), seg AS (
-    SELECT request_id, dimension, dim_order, value,
-           count(*) FILTER (WHERE period = 1) AS n1, count(*) FILTER (WHERE period = 1 AND is_successful) AS s1,
-           count(*) FILTER (WHERE period = 0) AS n0, count(*) FILTER (WHERE period = 0 AND is_successful) AS s0
-    FROM segs GROUP BY ALL
-), drivers AS (
-    SELECT * FROM (
-        SELECT s.request_id, s.dimension, s.dim_order, s.value, s.n1, s.n0, s.s1 / s.n1 AS p1, s.s0 / s.n0 AS p0,
-               abs(s.s1 / s.n1 - s.s0 / s.n0) * s.n1 AS score,
-               row_number() OVER (PARTITION BY s.request_id ORDER BY abs(s.s1 / s.n1 - s.s0 / s.n0) * s.n1 DESC,
-                                  s.dim_order, s.value) AS rank
-        FROM seg s JOIN changes c USING (request_id)
-        WHERE s.n1 > 0 AND s.n0 > 0 AND sign(s.s1 / s.n1 - s.s0 / s.n0) = sign(c.absolute_change)
-    ) WHERE rank <= 5
-)
-"""
-
-RATE_CHANGE_TEST_SQL = CHANGES_CTE + """
-SELECT request_id, n1, s1, n0, s0, p1, p0, absolute_change, relative_change, z, confidence, actionable FROM changes
-"""
-
-FINANCIAL_IMPACT_SQL = CHANGES_CTE + "SELECT request_id, impact FROM changes"
-
-INSIGHT_SEVERITY_SQL = CHANGES_CTE + "SELECT request_id, impact_ratio, severity FROM changes"
-
-CHANGE_DRIVERS_SQL = CHANGES_CTE + """
-SELECT request_id, rank::INTEGER AS rank, dimension, value, n1, n0, p1, p0, score FROM drivers
-"""
-
-ANALYSIS_COVERAGE_SQL = CHANGES_CTE + """
-, cov AS (
-    SELECT v.request_id, count(p.request_id) AS input_records,
-           count(*) FILTER (WHERE p.final_status = 'excluded') AS excluded_records,
-           count(*) FILTER (WHERE p.request_id IS NOT NULL AND p.final_status IS DISTINCT FROM 'excluded' AND (p.final_status IS NULL OR p.is_successful IS NULL)) AS metric_null,
-           count(*) FILTER (WHERE p.request_id IS NOT NULL AND p.final_status IS DISTINCT FROM 'excluded' AND p.final_status IS NOT NULL AND p.is_successful IS NOT NULL) AS metric_analysed,
-           count(*) FILTER (WHERE p.request_id IS NOT NULL AND p.final_status IS DISTINCT FROM 'excluded' AND (p.final_status IS NULL OR p.is_successful IS NULL
-                OR p.amount IS NULL OR p.final_psp_code IS NULL OR p.amount_bucket IS NULL)) AS adjusted_null,
-           count(*) FILTER (WHERE p.request_id IS NOT NULL AND p.final_status IS DISTINCT FROM 'excluded' AND p.final_status IS NOT NULL AND p.is_successful IS NOT NULL
-                AND p.amount IS NOT NULL AND p.final_psp_code IS NOT NULL AND p.amount_bucket IS NOT NULL) AS adjusted_analysed
-    FROM valid v LEFT JOIN paired p ON p.request_id = v.request_id GROUP BY v.request_id
-)
-SELECT *, coalesce(metric_analysed / nullif(input_records, 0), 0.0) AS coverage,
-       coalesce(adjusted_analysed / nullif(input_records, 0), 0.0) AS adjusted_coverage
-FROM cov
-"""
-
-MIX_ADJUSTED_RATES_SQL = CHANGES_CTE + """
-, strata AS (
-    SELECT request_id, final_psp_code, amount_bucket,
-           count(*) FILTER (WHERE period = 1) AS n1, count(*) FILTER (WHERE period = 1 AND is_successful) AS s1,
-           count(*) FILTER (WHERE period = 0) AS n0, count(*) FILTER (WHERE period = 0 AND is_successful) AS s0
-    FROM paired WHERE final_status != 'excluded' GROUP BY request_id, final_psp_code, amount_bucket
-), agg AS (
-    SELECT request_id,
-           sum(s1 / n1 * n0) FILTER (WHERE n1 > 0 AND n0 > 0) AS w1,
-           sum(s0 / n0 * n0) FILTER (WHERE n1 > 0 AND n0 > 0) AS w0,
-           sum(n0) FILTER (WHERE n1 > 0 AND n0 > 0) AS shared_n0,
-           sum(n0) AS all_n0, sum(n1) AS all_n1, sum(s1) AS all_s1, sum(s0) AS all_s0,
-           count(*) FILTER (WHERE n1 > 0 AND n0 > 0) AS strata
-    FROM strata GROUP BY request_id
-)
-SELECT v.request_id,
-       CASE WHEN shared_n0 > 0 THEN all_s1 / all_n1 - all_s0 / all_n0 END AS raw_effect,
-       CASE WHEN shared_n0 > 0 THEN w1 / shared_n0 - w0 / shared_n0 END AS adjusted_effect,
-       CASE WHEN shared_n0 > 0 THEN w1 / shared_n0 END AS adjusted_p1,
-       CASE WHEN shared_n0 > 0 THEN w0 / shared_n0 END AS adjusted_p0,
-       CASE WHEN shared_n0 > 0 THEN shared_n0 / all_n0 ELSE 0.0 END AS shared_share,
-       CASE WHEN shared_n0 > 0 THEN strata ELSE 0 END AS strata
-FROM valid v LEFT JOIN agg USING (request_id)
-"""
-
-RECOMMENDED_ACTIONS_SQL = CHANGES_CTE + """
-, act AS (
-    SELECT c.request_id, c.p1, c.p0, c.absolute_change, c.impact,
-           CAST(c.date_to - c.date_from + 1 AS INTEGER) AS horizon_days, d.p1 AS dp1, d.p0 AS dp0
-    FROM changes c LEFT JOIN drivers d ON d.request_id = c.request_id AND d.rank = 1
-    WHERE c.actionable
-)
-SELECT request_id, 1 AS action_order, 'monitor_change' AS action_code, p1 AS target_rate, 0::BIGINT AS expected_impact, horizon_days
-FROM act WHERE absolute_change >= 0
-UNION ALL
-SELECT request_id, 1, 'inspect_payment_failures', p1 + (p0 - p1) * 0.5, round_even(impact * 0.5, 0)::BIGINT, horizon_days
-FROM act WHERE absolute_change < 0
-UNION ALL
-SELECT request_id, 2, 'review_driver_segment', dp1 + (dp0 - dp1) * 0.5, 0, horizon_days
-FROM act WHERE absolute_change < 0 AND dp1 IS NOT NULL
-"""
-
-INSIGHT_EVIDENCE_SQL = CHANGES_CTE + """
-, ev AS (
-    SELECT s.request_id, s.session_key, s.metric_date, s.amount, s.final_status, s.attempts_count,
-           s.final_psp_code, s.final_issuer_bank_code,
-           CASE WHEN s.payer_card_key IS NOT NULL THEN '***' || right(s.payer_card_key, 4) END AS masked_card,
-           row_number() OVER (PARTITION BY s.request_id ORDER BY s.metric_date, s.session_key) AS position,
-           count(*) OVER (PARTITION BY s.request_id) AS total
-    FROM scoped s WHERE s.request_id IN (SELECT request_id FROM changes WHERE actionable)
-)
-SELECT * FROM ev WHERE position <= 50
-"""
-
-MONTHLY_CHANGE_CANDIDATES_SQL = CHANGES_CTE + """
-, monthly AS (
-    SELECT merchant_key, date_trunc('month', metric_date)::DATE AS month_start,
-           count(*) FILTER (WHERE final_status != 'excluded') AS n, count(*) FILTER (WHERE is_successful) AS s
-    FROM session_fact WHERE merchant_key IS NOT NULL AND metric_date IS NOT NULL GROUP BY ALL
-), pairs AS (
-    SELECT a.merchant_key, a.month_start, a.n AS n1, a.s AS s1, b.n AS n0, b.s AS s0, a.s / a.n - b.s / b.n AS change
-    FROM monthly a JOIN monthly b ON a.merchant_key = b.merchant_key AND b.month_start = a.month_start - INTERVAL 1 MONTH
-    WHERE a.n >= 30 AND b.n >= 30
-)
-SELECT *, row_number() OVER (ORDER BY abs(change) DESC, merchant_key, month_start) AS rank FROM pairs
-"""
-
 INSIGHT_FEED_SQL = """
 SELECT insight_id, merchant_key, severity,
        row_number() OVER (PARTITION BY merchant_key ORDER BY generated_at DESC, insight_id) AS newest_rank,

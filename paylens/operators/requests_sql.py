@@ -1,179 +1,5 @@
 """DuckDB SQL stating what the request, scope, access and KPI operators return."""
 
-from paylens.operators.sessions_sql import SESSIONS_CTE
-
-# Adds CTEs ``periods`` (every request, resolved), ``valid`` (not rejected) and ``scoped``
-# (request_id plus session columns) after the session prefix.
-REQUESTS_CTE = SESSIONS_CTE + """
-, extent AS (
-    SELECT min(metric_date) AS first_date, max(metric_date) AS last_date FROM session_fact
-), resolved AS (
-    SELECT r.* EXCLUDE (date_from, date_to),
-           CASE WHEN preset IN ('7d', '30d', '90d', 'all') THEN e.last_date ELSE r.date_to END AS date_to,
-           CASE WHEN preset = '7d' THEN e.last_date - 7 WHEN preset = '30d' THEN e.last_date - 30
-                WHEN preset = '90d' THEN e.last_date - 90 WHEN preset = 'all' THEN e.first_date
-                ELSE r.date_from END AS date_from
-    FROM analysis_requests r CROSS JOIN extent e
-), periods AS (
-    SELECT *,
-           CASE WHEN date_from IS NULL OR date_to IS NULL THEN 'missing_dates'
-                WHEN date_from > date_to THEN 'reversed_dates'
-                WHEN date_to - date_from > 366 THEN 'range_too_long'
-                WHEN length(question) > 1000 THEN 'question_too_long' END AS reject_reason,
-           date_from - CAST(date_to - date_from + 1 AS INTEGER) AS baseline_from,
-           date_from - 1 AS baseline_to
-    FROM resolved
-), valid AS (
-    SELECT * FROM periods WHERE reject_reason IS NULL
-), scoped AS (
-    SELECT v.request_id, s.*
-    FROM valid v JOIN session_fact s
-      ON s.merchant_key = v.merchant_key AND s.metric_date BETWEEN v.date_from AND v.date_to
-     AND (v.terminal_key IS NULL OR v.terminal_key = s.terminal_key)
-     AND (v.psp_code IS NULL OR v.psp_code = s.final_psp_code)
-     AND (v.issuer_bank_code IS NULL OR v.issuer_bank_code = s.final_issuer_bank_code)
-     AND (v.amount_bucket IS NULL OR v.amount_bucket = s.amount_bucket)
-), based AS (
-    SELECT v.request_id, s.*
-    FROM valid v JOIN session_fact s
-      ON s.merchant_key = v.merchant_key AND s.metric_date BETWEEN v.baseline_from AND v.baseline_to
-     AND (v.terminal_key IS NULL OR v.terminal_key = s.terminal_key)
-     AND (v.psp_code IS NULL OR v.psp_code = s.final_psp_code)
-     AND (v.issuer_bank_code IS NULL OR v.issuer_bank_code = s.final_issuer_bank_code)
-     AND (v.amount_bucket IS NULL OR v.amount_bucket = s.amount_bucket)
-)
-"""
-
-_TOTALS = """
-, totals AS (
-    SELECT v.request_id,
-           count(s.session_key IS NOT NULL OR s.request_id IS NOT NULL) FILTER (WHERE s.request_id IS NOT NULL) AS input_sessions,
-           count(*) FILTER (WHERE s.final_status != 'excluded') AS valid_sessions,
-           count(*) FILTER (WHERE s.final_status = 'excluded') AS excluded_sessions,
-           count(*) FILTER (WHERE s.is_successful) AS successful_sessions,
-           count(*) FILTER (WHERE s.is_paid_unverified) AS paid_unverified_sessions,
-           count(*) FILTER (WHERE NOT s.has_real_attempt) AS no_attempt_sessions,
-           coalesce(sum(s.amount) FILTER (WHERE s.is_successful), 0)::BIGINT AS successful_amount,
-           coalesce(sum(s.amount) FILTER (WHERE s.is_paid_unverified), 0)::BIGINT AS paid_unverified_amount,
-           coalesce(sum(s.amount) FILTER (WHERE s.final_status = 'unsuccessful'), 0)::BIGINT AS lost_amount,
-           count(*) FILTER (WHERE s.has_real_attempt) AS attempted,
-           count(*) FILTER (WHERE s.has_bank_entry) AS bank_entry,
-           count(*) FILTER (WHERE s.has_retry) AS retried,
-           count(*) FILTER (WHERE s.recovered_after_retry) AS recovered,
-           coalesce(sum(s.amount) FILTER (WHERE s.recovered_after_retry), 0)::BIGINT AS recovered_amount
-    FROM valid v LEFT JOIN {source} s ON s.request_id = v.request_id
-    GROUP BY v.request_id
-)
-"""
-
-REQUEST_PERIODS_SQL = REQUESTS_CTE + """
-SELECT request_id, date_from, date_to, baseline_from, baseline_to, reject_reason FROM periods
-"""
-
-SCOPE_SESSIONS_SQL = REQUESTS_CTE + "SELECT request_id, session_key FROM scoped"
-
-OVERVIEW_SQL = REQUESTS_CTE + _TOTALS.format(source="scoped") + """
-SELECT request_id, input_sessions, valid_sessions, excluded_sessions, successful_sessions,
-       paid_unverified_sessions, no_attempt_sessions, successful_amount, paid_unverified_amount, lost_amount,
-       successful_sessions / nullif(valid_sessions, 0) AS success_rate,
-       paid_unverified_sessions / nullif(valid_sessions, 0) AS paid_unverified_rate,
-       no_attempt_sessions / nullif(valid_sessions, 0) AS no_attempt_rate,
-       'IRR' AS currency, '2.0.0' AS metric_version
-FROM totals
-"""
-
-FUNNEL_SQL = REQUESTS_CTE + _TOTALS.format(source="scoped") + """
-SELECT request_id, input_sessions AS created, attempted, bank_entry, successful_sessions AS successful FROM totals
-"""
-
-FUNNEL_DROPOFF_SQL = REQUESTS_CTE + _TOTALS.format(source="scoped") + """
-, f AS (SELECT request_id, input_sessions AS c1, attempted AS c2, bank_entry AS c3, successful_sessions AS c4,
-               greatest(input_sessions, attempted, bank_entry, successful_sessions, 1) AS largest FROM totals)
-SELECT request_id, 'created' AS stage, 1 AS stage_order, c1 AS count, 0.0 AS dropoff, c1 / largest AS share FROM f
-UNION ALL SELECT request_id, 'attempted', 2, c2, 1 - c2 / nullif(c1, 0), c2 / largest FROM f
-UNION ALL SELECT request_id, 'bank_entry', 3, c3, 1 - c3 / nullif(c2, 0), c3 / largest FROM f
-UNION ALL SELECT request_id, 'successful', 4, c4, 1 - c4 / nullif(c3, 0), c4 / largest FROM f
-"""
-
-RETRY_SUMMARY_SQL = REQUESTS_CTE + _TOTALS.format(source="scoped") + """
-SELECT request_id, attempted, retried, recovered, recovered_amount,
-       retried / nullif(attempted, 0) AS retry_rate, recovered / nullif(retried, 0) AS recovery_rate
-FROM totals
-"""
-
-DAILY_TREND_SQL = REQUESTS_CTE + """
-SELECT request_id, metric_date,
-       count(*) FILTER (WHERE final_status != 'excluded') AS valid_sessions,
-       count(*) FILTER (WHERE is_successful) AS successful_sessions,
-       coalesce(sum(amount) FILTER (WHERE is_successful), 0)::BIGINT AS successful_amount,
-       count(*) FILTER (WHERE is_successful) / nullif(count(*) FILTER (WHERE final_status != 'excluded'), 0) AS success_rate
-FROM scoped GROUP BY request_id, metric_date
-"""
-
-_PSP = """
-, psp AS (
-    SELECT request_id, coalesce(final_psp_code, 'unknown') AS psp_code,
-           count(*) FILTER (WHERE final_status != 'excluded') AS valid_sessions,
-           count(*) FILTER (WHERE is_successful) AS successful_sessions,
-           coalesce(sum(amount) FILTER (WHERE final_status = 'unsuccessful'), 0)::BIGINT AS lost_amount,
-           count(*) FILTER (WHERE is_successful) / nullif(count(*) FILTER (WHERE final_status != 'excluded'), 0) AS success_rate
-    FROM scoped GROUP BY request_id, final_psp_code
-)
-"""
-
-PSP_BREAKDOWN_SQL = REQUESTS_CTE + _PSP + "SELECT * FROM psp"
-
-PSP_HEALTH_SQL = REQUESTS_CTE + _PSP + """
-SELECT request_id,
-       count(*) FILTER (WHERE success_rate IS NULL OR success_rate >= 0.7) AS ok_psps,
-       count(*) FILTER (WHERE success_rate < 0.7 AND success_rate >= 0.5) AS attention_psps,
-       count(*) FILTER (WHERE success_rate < 0.5) AS critical_psps,
-       count(*) AS psp_count, sum(valid_sessions)::BIGINT AS total_sessions
-FROM psp GROUP BY request_id
-"""
-
-RETRY_BREAKDOWN_SQL = REQUESTS_CTE + """
-, g AS (
-    SELECT request_id, coalesce(final_psp_code, 'unknown') AS psp_code,
-           coalesce(final_issuer_bank_code, 'unknown') AS issuer_bank_code,
-           count(*) FILTER (WHERE has_real_attempt) AS attempted,
-           count(*) FILTER (WHERE has_retry) AS retried,
-           count(*) FILTER (WHERE recovered_after_retry) AS recovered,
-           coalesce(sum(amount) FILTER (WHERE recovered_after_retry), 0)::BIGINT AS recovered_amount
-    FROM scoped GROUP BY request_id, final_psp_code, final_issuer_bank_code
-    HAVING count(*) FILTER (WHERE has_retry) >= 1
-), r AS (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY retried DESC, psp_code, issuer_bank_code) AS rank
-    FROM g
-)
-SELECT request_id, psp_code, issuer_bank_code, rank::INTEGER AS rank, attempted, retried, recovered,
-       recovered_amount, recovered / nullif(retried, 0) AS recovery_rate
-FROM r WHERE rank <= 25
-"""
-
-METRIC_LEDGER_SQL = REQUESTS_CTE + _TOTALS.format(source="scoped") + _TOTALS.replace("totals AS", "btotals AS").format(source="based") + """
-, cur AS (
-    SELECT request_id, 'successful_amount' AS metric, successful_amount::DOUBLE AS value, successful_amount AS numerator, NULL::BIGINT AS denominator FROM totals
-    UNION ALL SELECT request_id, 'success_rate', successful_sessions / nullif(valid_sessions, 0), successful_sessions, valid_sessions FROM totals
-    UNION ALL SELECT request_id, 'paid_unverified_rate', paid_unverified_sessions / nullif(valid_sessions, 0), paid_unverified_sessions, valid_sessions FROM totals
-    UNION ALL SELECT request_id, 'no_attempt_rate', no_attempt_sessions / nullif(valid_sessions, 0), no_attempt_sessions, valid_sessions FROM totals
-    UNION ALL SELECT request_id, 'retry_rate', retried / nullif(attempted, 0), retried, attempted FROM totals
-    UNION ALL SELECT request_id, 'retry_recovery_rate', recovered / nullif(retried, 0), recovered, retried FROM totals
-), base AS (
-    SELECT request_id, 'successful_amount' AS metric, successful_amount::DOUBLE AS value FROM btotals
-    UNION ALL SELECT request_id, 'success_rate', successful_sessions / nullif(valid_sessions, 0) FROM btotals
-    UNION ALL SELECT request_id, 'paid_unverified_rate', paid_unverified_sessions / nullif(valid_sessions, 0) FROM btotals
-    UNION ALL SELECT request_id, 'no_attempt_rate', no_attempt_sessions / nullif(valid_sessions, 0) FROM btotals
-    UNION ALL SELECT request_id, 'retry_rate', retried / nullif(attempted, 0) FROM btotals
-    UNION ALL SELECT request_id, 'retry_recovery_rate', recovered / nullif(retried, 0) FROM btotals
-)
-SELECT c.request_id, c.metric, c.value, c.numerator, c.denominator, b.value AS baseline_value,
-       CASE WHEN c.value IS NULL OR b.value IS NULL THEN NULL
-            WHEN c.value - b.value > 0.0005 THEN 'up' WHEN c.value - b.value < -0.0005 THEN 'down' ELSE 'flat' END AS direction,
-       '2.0.0' AS metric_version
-FROM cur c JOIN base b USING (request_id, metric)
-"""
-
 ENTITLED_ROWS_SQL = """
 SELECT u.user_id, m.merchant_key FROM portal_users u JOIN merchants m ON m.is_active WHERE u.is_superuser
 UNION
@@ -205,71 +31,3 @@ WITH allowed AS (""" + ENTITLED_ROWS_SQL + """), c AS (
 )
 SELECT * FROM c WHERE position BETWEEN 1 AND 20
 """
-
-DASHBOARD_BATCH_SQL = REQUESTS_CTE.replace(
-    "valid AS (\n    SELECT * FROM periods WHERE reject_reason IS NULL\n)",
-    "valid AS (\n    SELECT * FROM periods p WHERE reject_reason IS NULL AND request_kind = 'dashboard'\n"
-    "      AND (user_id IS NULL OR EXISTS (SELECT 1 FROM (" + ENTITLED_ROWS_SQL + ") a\n"
-    "           WHERE a.user_id = p.user_id AND a.merchant_key = p.merchant_key))\n)",
-) + _TOTALS.format(source="scoped") + """
-SELECT request_id, input_sessions, valid_sessions, successful_sessions, successful_amount, lost_amount,
-       successful_sessions / nullif(valid_sessions, 0) AS success_rate,
-       no_attempt_sessions / nullif(valid_sessions, 0) AS no_attempt_rate,
-       attempted, bank_entry, retried, recovered, recovered_amount,
-       retried / nullif(attempted, 0) AS retry_rate, recovered / nullif(retried, 0) AS recovery_rate
-FROM totals
-"""
-
-# Months are found as substrings in calendar order; separators are doubled before extracting
-# years so that adjacent numbers each keep a separator of their own.
-QUESTION_PERIODS_SQL = REQUESTS_CTE + """
-, q AS (
-    SELECT request_id, date_from, date_to,
-           translate(question, '۰۱۲۳۴۵۶۷۸۹٠١٢٣٤٥٦٧٨٩', '01234567890123456789') AS text
-    FROM periods WHERE question IS NOT NULL
-), m AS (
-    SELECT *,
-           CASE WHEN contains(text, 'فروردین') THEN 1 WHEN contains(text, 'اردیبهشت') THEN 2
-                WHEN contains(text, 'خرداد') THEN 3 WHEN contains(text, 'تیر') THEN 4
-                WHEN contains(text, 'مرداد') THEN 5 WHEN contains(text, 'شهریور') THEN 6
-                WHEN contains(text, 'مهر') THEN 7 WHEN contains(text, 'آبان') THEN 8
-                WHEN contains(text, 'آذر') THEN 9 WHEN contains(text, 'دی') THEN 10
-                WHEN contains(text, 'بهمن') THEN 11 WHEN contains(text, 'اسفند') THEN 12 END AS month,
-           regexp_extract_all(regexp_replace(text, '([^0-9])', '\\1\\1', 'g'),
-                              '(^|[^0-9])(1[34][0-9]{2})([^0-9]|$)', 2) AS years
-    FROM q
-), y AS (
-    SELECT *, CASE WHEN len(years) > 0 THEN CAST(years[len(years)] AS INTEGER) END AS explicit_year,
-           CAST(date_from - DATE '1970-01-01' AS BIGINT) + floor((date_to - date_from) / 2) AS mid
-    FROM m
-), starts AS (
-    SELECT y.*, c.k, year(date_to) - c.k AS cand,
-           365 * (year(date_to) - c.k + 1595) + 8 * floor((year(date_to) - c.k + 1595) / 33)
-             + floor((((year(date_to) - c.k + 1595) % 33) + 3) / 4) + 31 * (month - 1)
-             - greatest(month - 7, 0) - 1075195 AS cand_start
-    FROM y, (VALUES (623), (622), (621), (620)) AS c(k)
-), chosen AS (
-    SELECT request_id, any_value(date_from) AS date_from, any_value(date_to) AS date_to,
-           any_value(month) AS month,
-           coalesce(any_value(explicit_year), arg_min(cand, (abs(cand_start - mid), cand))) AS year
-    FROM starts GROUP BY request_id
-), bounds AS (
-    SELECT *,
-           365 * (year + 1595) + 8 * floor((year + 1595) / 33) + floor((((year + 1595) % 33) + 3) / 4)
-             + 31 * (month - 1) - greatest(month - 7, 0) - 1075195 AS start_day,
-           365 * (CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595)
-             + 8 * floor((CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595) / 33)
-             + floor((((CASE WHEN month = 12 THEN year + 1 ELSE year END + 1595) % 33) + 3) / 4)
-             + 31 * (CASE WHEN month = 12 THEN 1 ELSE month + 1 END - 1)
-             - greatest(CASE WHEN month = 12 THEN 1 ELSE month + 1 END - 7, 0) - 1075195 - 1 AS end_day
-    FROM chosen
-)
-SELECT request_id,
-       CASE WHEN month IS NOT NULL AND year IS NOT NULL THEN year END::INTEGER AS hijri_year,
-       CASE WHEN month IS NOT NULL AND year IS NOT NULL THEN month END::INTEGER AS hijri_month,
-       CASE WHEN month IS NOT NULL AND year IS NOT NULL
-            THEN DATE '1970-01-01' + CAST(start_day AS INTEGER) ELSE date_from END AS date_from,
-       CASE WHEN month IS NOT NULL AND year IS NOT NULL
-            THEN DATE '1970-01-01' + CAST(end_day AS INTEGER) ELSE date_to END AS date_to
-FROM bounds
-"""

@@ -308,7 +308,7 @@ def strict_session_summary(attempts: DataFrame) -> DataFrame:
             F.bool_or(ss == "verified").alias("_ver"),
             F.bool_or(ss == "paid").alias("_paid"),
             F.bool_and(F.col("amount") <= 0).alias("_all_non_positive"),
-            F.min(F.when(real & (ts == "verified"), F.col("try_seq"))).alias("_first_ok"),
+            F.max(F.when(real & (ts == "verified"), F.col("try_seq"))).alias("_last_ok"),
             F.min(F.when(real & (ts != "verified"), F.col("try_seq"))).alias("_first_bad"),
         )
     )
@@ -320,7 +320,7 @@ def strict_session_summary(attempts: DataFrame) -> DataFrame:
         .when(F.col("_all_non_positive"), F.lit("excluded"))
         .otherwise(F.lit("unsuccessful"))
     )
-    recovered = (F.col("_attempts") > 1) & F.coalesce(F.col("_first_bad") < F.col("_first_ok"), F.lit(False))
+    recovered = (F.col("_attempts") > 1) & F.coalesce(F.col("_first_bad") < F.col("_last_ok"), F.lit(False))
 
     def keep(c: Column, t: str) -> Column:
         return F.when(~rejected, c).otherwise(F.lit(None).cast(t))

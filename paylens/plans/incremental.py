@@ -42,11 +42,10 @@ def landing_order(attempts: DataFrame) -> list[str]:
 
 def latest_state(spark: SparkSession, state_dir: str):
     """(sessions path, daily path, applied versions) of the last commit, or None."""
-    try:
-        log = spark.read.schema(STATE_COMMIT_SCHEMA).json(os.path.join(state_dir, "_commits"))
-        row = log.agg(F.max(F.struct("committed_at", "commit_id", "sessions", "daily", "versions")).alias("c")).collect()[0]["c"]
-    except Exception:
+    log = storage.read_log(spark, os.path.join(state_dir, "_commits"), STATE_COMMIT_SCHEMA)
+    if log is None:
         return None
+    row = log.agg(F.max(F.struct("committed_at", "commit_id", "sessions", "daily", "versions")).alias("c")).collect()[0]["c"]
     return None if row is None else (row["sessions"], row["daily"], list(row["versions"]))
 
 

@@ -84,22 +84,22 @@ def run_ingestion(attempts: DataFrame, merchants: DataFrame, warehouse: str, sou
         sessions.merchant_daily_metrics(written_sessions).withColumn("dataset_version", F.lit(version)).write.option(
             "compression", "zstd").parquet(daily_path)
         summary = describe_load(facts, written_sessions, spark.read.parquet(issue_path)).collect()[0].asDict()
-        # Commit the four tables together: one record naming the load directory.
-        storage.write_snapshot(
-            spark.createDataFrame([(snapshot, version)], "load string, dataset_version string"),
-            os.path.join(warehouse, "published"), note=run_id,
-        )
         dim_root = os.path.join(warehouse, "merchants")
         existing = storage.read_current(spark, dim_root)
         dim = runs.merchant_dimension_sync(facts, existing if existing is not None else merchants)
         storage.write_snapshot(dim.drop("origin"), dim_root, note=run_id)
+        # The last step makes the four tables current together: one record naming the load directory.
+        storage.write_snapshot(
+            spark.createDataFrame([(snapshot, version)], "load string, dataset_version string"),
+            os.path.join(warehouse, "published"), note=run_id,
+        )
         storage.append_records(
             _run_record(spark, run_id, source_name, version, "succeeded", "", started, _now(), summary), run_log
         )
         return {"run_id": run_id, **summary}
     except Exception as exc:
         storage.append_records(
-            _run_record(spark, run_id, source_name, version, "failed", str(exc)[:2000], started, _now()), run_log
+            _run_record(spark, run_id, source_name, version, "failed", str(exc), started, _now()), run_log
         )
         raise
 

@@ -383,9 +383,10 @@ def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
 
     i = _insight_inputs(spark, root)
     fresh = insights.generate_insights(i.changes, insights.change_drivers(i.paired, i.changes))
-    merged = insights.upsert_insights(tables.stored_insights(spark, root), fresh)
+    version = runs.latest_version(tables.payment_attempts(spark, root))
+    merged = insights.upsert_insights(tables.stored_insights(spark, root), fresh, dataset_version=version)
     path = storage.write_snapshot(merged, _scratch_warehouse(spark, "insights"))
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("insight_id", *insights.NATURAL_KEY, "severity", "origin")
 
 
 def insight_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -398,16 +399,20 @@ def monthly_change_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
     """Insights for the top merchant-months by rate change (ranked before any significance test)."""
+    return insights.actionable(swept_changes(spark, root, limit, merchant_key)).select(
+        "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
+        "candidate_rank", "insight_type", "impact", "severity",
+    )
+
+
+def swept_changes(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
+    """The tested rate change of each of the top merchant-months."""
     s = materialized_sessions(spark, root)
     reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key)
     cube = metrics.session_cube(s)
     cur = requests.scope_sessions(reqs, cube, requests_source=reqs)
     base = requests.scope_sessions(reqs, cube, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
-    changes = insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
-    return insights.actionable(changes).select(
-        "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
-        "candidate_rank", "insight_type", "impact", "severity",
-    )
+    return insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
 
 
 def insight_sweep_stored(spark: SparkSession, root: str) -> DataFrame:

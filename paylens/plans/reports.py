@@ -127,9 +127,9 @@ def store_insights(spark: SparkSession, root: str, warehouse: str, fresh: DataFr
     insight_root = os.path.join(warehouse, "insights")
     existing = storage.read_current(spark, insight_root)
     if existing is None:
-        existing = tables.stored_insights(spark, root).select(
-            "insight_id", "merchant_key", "insight_type", "period_start", "period_end", "severity")
-    merged = insights.upsert_insights(existing, fresh).drop("origin")
+        existing = tables.stored_insights(spark, root)
+    version = runs.latest_version(tables.payment_attempts(spark, root))
+    merged = insights.upsert_insights(existing, fresh, dataset_version=version).drop("origin")
     storage.write_snapshot(merged, insight_root)
     return fresh
 
@@ -139,5 +139,7 @@ def sweep_and_store(spark: SparkSession, root: str, warehouse: str, limit: int =
     """Run the insight sweep and merge its insights into the stored ones."""
     from paylens.plans import jobs
 
-    swept = jobs.insight_sweep(spark, root, limit, merchant_key)
-    return store_insights(spark, root, warehouse, swept.withColumn("request_id", F.col("candidate_rank")))
+    changes = jobs.swept_changes(spark, root, limit, merchant_key)
+    no_drivers = spark.createDataFrame([], "request_id long, rank long, dimension string, value string")
+    stored = store_insights(spark, root, warehouse, insights.generate_insights(changes, no_drivers))
+    return stored.withColumn("candidate_rank", F.col("request_id"))

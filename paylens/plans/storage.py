@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,20 @@ def _commits_path(table_root: str) -> str:
     return os.path.join(table_root, "_commits")
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A JSON log, or None if it was never written; any other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     """Path of the table's current snapshot, or None before its first commit."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table_root))
-    except Exception:
+    commits = read_log(spark, _commits_path(table_root), COMMIT_SCHEMA)
+    if commits is None:
         return None
     latest = commits.agg(F.max(F.struct("committed_at", "commit_id", "snapshot")).alias("c")).collect()[0]["c"]
     return None if latest is None else latest["snapshot"]

@@ -1,10 +1,10 @@
 """Attempt CSV uploads: records from raw lines, header check and lenient typing.
 
 Uploads arrive as one row per physical line (``upload_name``, ``line_no``, ``line``). A CSV
-record can span lines when a quoted field holds a line break, so records are rebuilt from the
-quote parity of the preceding lines: a line starts a record when the number of double quotes
-before it in its upload is even. The running counts are windows partitioned by upload, the
-same unit a CSV reader uses for a file that cannot be split.
+record can span lines when a quoted field holds a line break. Whether a line starts inside a
+quoted field depends on all lines before it, so each line is reduced to what it does to that
+state: keep it, flip it or set it. These steps are combined within slices of an upload, then over the
+slices, so a large upload is spread over many tasks.
 
 Every value is read as text, bound to a column by the header name and cast leniently: a
 value that does not fit its type becomes NULL and no record is dropped for it.
@@ -12,51 +12,95 @@ value that does not fit its type becomes NULL and no record is dropped for it.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from paylens.config import ATTEMPT_COLUMNS, BIGINT_COLUMNS, INTEGER_COLUMNS, TIMESTAMP_COLUMNS
 
-# A comma that is followed by an even number of quotes lies outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Lines of an upload that one task takes at a time.
+SLICE_LINES = 50_000
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def _quote_count(c: Column) -> Column:
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+def ends_inside(line: str, inside: bool) -> bool:
+    """Whether a quoted field is open after ``line``; a quote opens a field only as its first character."""
+    at = 0
+    while at <= len(line):
+        if inside:
+            quote = line.find('"', at)
+            if quote < 0:
+                return True
+            at, inside = quote + 1, line.startswith('""', quote)
+            if inside:
+                at += 1
+                continue
+        elif line.startswith('"', at):
+            at, inside = at + 1, True
+            continue
+        comma = line.find(",", at)
+        if comma < 0:
+            return False
+        at = comma + 1
+    return inside
+
+
+@F.arrow_udf(IntegerType())
+def _line_step(lines: pa.Array) -> pa.Array:
+    """0: keeps the state, 1: flips it, 2: leaves no field open, 3: leaves one open."""
+    steps = {(False, True): 0, (True, False): 1, (False, False): 2, (True, True): 3}
+    return pa.array([steps[ends_inside(x, False), ends_inside(x, True)] for x in lines.to_pylist()], pa.int32())
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def split_fields(records: pa.Array) -> pa.Array:
+    """Fields of each record, read by Python's CSV parser."""
+    csv.field_size_limit(sys.maxsize)
+    return pa.array([next(csv.reader(io.StringIO(r, newline="")), [""]) for r in records.to_pylist()], pa.list_(pa.string()))
+
+
+def _with_state(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds what the rows before each one do to the state: ``fixed``, the state they set or null, and ``flips`` since the start."""
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.sum((F.col("step") == 1).cast("int"))
+    sets = F.when(F.col("step") >= 2, (F.col("step") - 2 + F.col("_upto")) % 2)
+    return (steps.withColumn("_upto", flips.over(upto)).withColumn("_sets", sets)
+            .withColumn("fixed", F.last("_sets", ignorenulls=True).over(before))
+            .withColumn("flips", F.coalesce(flips.over(before), F.lit(0))))
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
     """Rebuild records: ``upload_name``, ``line_no`` (first line of the record), ``record``."""
     clean = F.regexp_replace(F.col("line"), "\r$", "")
     clean = F.when(F.col("line_no") == 1, F.regexp_replace(clean, f"^{BYTE_ORDER_MARK}", "")).otherwise(clean)
-    order = Window.partitionBy("upload_name").orderBy("line_no")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (
-        lines.select("upload_name", "line_no", clean.alias("text"))
-        .withColumn("_quotes_before", F.coalesce(F.sum(_quote_count(F.col("text"))).over(before), F.lit(0)))
-        .withColumn("_start", F.when(F.col("_quotes_before") % 2 == 0, F.col("line_no")))
-        .withColumn("_record", F.last("_start", ignorenulls=True).over(upto))
-    )
-    return marked.groupBy("upload_name", "_record").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]), "\n"
-        ).alias("record")
-    ).select("upload_name", F.col("_record").alias("line_no"), "record")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    quoted = field.rlike(r'(?s)^".*"$')
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
-def split_fields(record: Column) -> Column:
-    return F.transform(F.split(record, FIELD_SEPARATOR), _unquote)
+    rows = lines.select("upload_name", "line_no", clean.alias("text"), F.floor(F.col("line_no") / SLICE_LINES).alias("slice"))
+    rows = _with_state(rows.withColumn("step", _line_step("text")), ["upload_name", "slice"], "line_no")
+    total = F.sum((F.col("step") == 1).cast("int")) % 2
+    last_set = F.max_by("_sets", F.when(F.col("_sets").isNotNull(), F.col("line_no")))
+    slices = rows.groupBy("upload_name", "slice").agg(F.coalesce(2 + (last_set + total) % 2, total).alias("step"))
+    entry = (F.coalesce("fixed", F.lit(0)) + F.col("flips")) % 2
+    slices = _with_state(slices, ["upload_name"], "slice").select("upload_name", "slice", entry.alias("entry"))
+    inside = (F.coalesce("fixed", "entry") + F.col("flips")) % 2
+    marked = rows.join(slices, ["upload_name", "slice"]).select(
+        "upload_name", "slice", "line_no", "text", F.when(inside == 0, F.col("line_no")).alias("begins"))
+    known = marked.groupBy("upload_name", "slice").agg(F.max("begins").alias("begins"))
+    earlier = Window.partitionBy("upload_name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = known.select("upload_name", "slice", F.max("begins").over(earlier).alias("carried"))
+    upto = Window.partitionBy("upload_name", "slice").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = marked.join(carried, ["upload_name", "slice"]).withColumn("record", F.coalesce(F.max("begins").over(upto), "carried"))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+    return placed.groupBy("upload_name", F.col("record").alias("first")).agg(
+        F.array_join(F.transform(parts, lambda s: s["text"]), "\n").alias("record")).select(
+        "upload_name", F.col("first").alias("line_no"), "record")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -67,7 +111,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     required = F.array(*[F.lit(c) for c in ATTEMPT_COLUMNS])
     headers = headers.withColumn("missing", F.array_sort(F.array_except(required, F.col("header"))))
     body = records.filter((F.col("line_no") > 1) & (F.length(F.trim(F.col("record"))) > 0))
-    return body.join(headers, "upload_name", "left")
+    return headers.join(body, "upload_name", "left")
 
 
 def _text(fields: Column, header: Column, name: str) -> Column:
@@ -109,6 +153,7 @@ def csv_upload_report(lines: DataFrame) -> DataFrame:
     records quarantined and values nulled by casting."""
     p = _parsed(lines)
     ok = (F.size("missing") == 0) & (F.size("fields") == F.size("header"))
+    misfit = (F.size("missing") == 0) & (F.size("fields") != F.size("header"))
     nulled = F.lit(0)
     for c in ATTEMPT_COLUMNS:
         if c in INTEGER_COLUMNS or c in BIGINT_COLUMNS or c in TIMESTAMP_COLUMNS:
@@ -117,7 +162,7 @@ def csv_upload_report(lines: DataFrame) -> DataFrame:
     per = p.groupBy("upload_name").agg(
         F.first("missing").alias("missing_columns"),
         F.count_if(ok).alias("rows_read"),
-        F.count_if((F.size("missing") == 0) & ~ok).alias("quarantined"),
+        F.count_if(misfit).alias("quarantined"),
         F.sum(F.when(ok, nulled).otherwise(0)).cast("long").alias("values_nulled"),
     )
     return per.select(

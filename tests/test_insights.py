@@ -97,7 +97,9 @@ def test_feed_and_upsert(spark):
         "request_id bigint, merchant_key string, insight_type string, period_start date, period_end date, "
         "severity string",
     )
-    merged = insights.upsert_insights(stored.drop("estimated_impact", "generated_at"), fresh).collect()
+    merged = insights.upsert_insights(stored, fresh).collect()
+    unchanged = {tuple(r) for r in stored.where("insight_id <> 'b'").collect()}
+    assert {tuple(r)[:-1] for r in merged if r["origin"] == "kept"} == unchanged
     assert sorted(r["origin"] for r in merged) == ["fresh", "kept", "kept"]
     assert [r["severity"] for r in merged if r["origin"] == "fresh"] == ["high"]
 

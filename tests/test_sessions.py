@@ -112,6 +112,8 @@ def test_strict_summary_unit_cases(spark):
         attempt("U2", 1, "Paid", "Paid", 100),
         attempt("U3", 0, "Failed", "NoAttempt", 100),
         attempt("U4", 1, "Verified", "Verified", 100), attempt("U4", 2, "Reversed", "Reversed", 100),
+        attempt("U6", 1, "Verified", "Verified", 9), attempt("U6", 2, "Failed", "Failed", 9), attempt("U6", 3, "Verified", "Verified", 9),
+        attempt("U7", 1, "Verified", "Verified", 9), attempt("U7", 2, "Failed", "Failed", 9),
         attempt("U5", 1, "Failed", "Failed", 1), attempt("U5", 2, "Failed", "Failed", 2),
     ]
     s = _by_key(sessions.strict_session_summary(attempts_frame(spark, rows)))
@@ -120,6 +122,7 @@ def test_strict_summary_unit_cases(spark):
     assert s["U2"]["final_status"] == "pending_verification"
     assert s["U3"]["attempts"] == 0 and s["U3"]["final_status"] == "unsuccessful"
     assert s["U4"]["final_status"] == "reversed"
+    assert s["U6"]["recovered"] and not s["U7"]["recovered"]
     assert s["U5"]["reject_reason"] == "amount_mismatch" and s["U5"]["final_status"] is None
 
 
@@ -132,3 +135,17 @@ def test_shuffled_and_duplicated_input_changes_no_amount(spark):
     doubled = sessions.session_fact(a.unionByName(a))
     assert doubled.agg(F.sum(F.when(F.col("is_successful"), F.col("amount")))).collect()[0][0] == 7_000_000
     assert doubled.count() == 5
+
+
+def test_row_rules_by_hand(spark):
+    day = dt.datetime(2026, 1, 5, 12)
+    rows = [
+        attempt("ok", 1, "Verified", "Verified", 10), attempt("zero", 1, "Failed", "Failed", 0), attempt("none", 1, "Failed", "Failed", None),
+        attempt("odd", 1, "Expired", "Failed", 10), attempt("early", 1, "Failed", "Failed", 10, created_at=day, try_created_at=day - dt.timedelta(hours=1)),
+        attempt("twice", 1, "Failed", "Failed", 10), attempt("twice", 1, "Failed", "Failed", 10),
+    ]
+    a = attempts_frame(spark, rows)
+    keys = {f.__name__: sorted(r["session_key"] for r in f(a).collect()) for f in (
+        quality.malformed_values, quality.non_positive_amounts, quality.event_order_violations, quality.unknown_statuses, quality.duplicate_attempt_keys)}
+    assert keys == {"malformed_values": ["none"], "non_positive_amounts": ["zero"], "event_order_violations": ["early"],
+                    "unknown_statuses": ["odd"], "duplicate_attempt_keys": ["twice", "twice"]}

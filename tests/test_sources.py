@@ -1,7 +1,10 @@
 import csv
 import datetime as dt
+import io
 import re
 
+import pytest
+
 from paylens.config import ATTEMPT_COLUMNS
 from paylens.sources import csv_upload
 
@@ -143,3 +146,29 @@ def test_csv_files_are_read_by_header_name_and_cast_leniently(spark, tmp_path):
         csv_upload.read_attempts_csv(spark, str(bad))
     with pytest.raises(FileNotFoundError):
         csv_upload.read_attempts_csv(spark, str(tmp_path / "missing.csv"))
+
+
+def _made_up_upload(name, first_fields):
+    """Records of a made-up upload whose first field is given as written in the file; it may span lines."""
+    text = "\n".join([HEADER, *(f + "," * (len(ATTEMPT_COLUMNS) - 1) for f in first_fields)])
+    return [(name, i + 1, line) for i, line in enumerate(text.split("\n"))]
+
+
+@pytest.mark.parametrize("slice_lines", [1, 2, 50_000])
+def test_quotes_and_line_breaks(spark, monkeypatch, slice_lines):
+    monkeypatch.setattr(csv_upload, "SLICE_LINES", slice_lines)
+    fields = ['5" pipe', '"a\nb ""c""\n\nd"', "plain", '"x" y" z', '"', 'never closed', "e"]
+    rows = _made_up_upload("a.csv", fields) + _made_up_upload("b.csv", ['"' + '""' * 50_000 + '"', 'b"'])
+    lines = spark.createDataFrame(rows, "upload_name string, line_no bigint, line string")
+    found = sorted((r.upload_name, r.line_no, r.record) for r in csv_upload.csv_records(lines).collect())
+    for name in ("a.csv", "b.csv"):
+        text = "\n".join(line for n, _, line in rows if n == name)
+        csv.field_size_limit(10**9)
+        want = list(csv.reader(io.StringIO(text, newline="")))
+        assert [next(csv.reader(io.StringIO(r, newline=""))) for n, _, r in found if n == name] == want
+
+
+def test_uploads_with_only_a_header_are_reported(spark):
+    lines = spark.createDataFrame([("ok.csv", 1, HEADER), ("bad.csv", 1, "session_key,try_seq")], "upload_name string, line_no bigint, line string")
+    report = {r.upload_name: (r.status, r.rows_read, r.quarantined) for r in csv_upload.csv_upload_report(lines).collect()}
+    assert report == {"ok.csv": ("accepted", 0, 0), "bad.csv": ("rejected", 0, 0)}

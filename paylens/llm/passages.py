@@ -56,8 +56,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("rank"), utf8(text_col).alias("text"))
     units = write_once(rows.mapInArrow(
         _units, "row long, rank long, unit long, digest long, again boolean, words long, start long, end long"), "units")
-    seen = (units.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("times"))
-            .where("times > 1").drop("times"))
+    # Written by itself, so that the join below can split the units of a very common digest over tasks.
+    seen = write_once(units.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("times"))
+                      .where("times > 1").drop("times"), "repeated-units")
     later = units.join(seen, "digest").where("again or first < rank")
     order = Window.partitionBy("row").orderBy("unit")
     runs = later.withColumn("size", F.struct("words", -F.col("unit"))).withColumn("run", F.col("unit") - F.row_number().over(order))

@@ -87,7 +87,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0

@@ -4,10 +4,9 @@ Findings are reported, never used to drop rows. Each finding is ``(session_key,
 reason)`` and the result is a bag: a row breaking two rules appears twice, and every copy of a
 repeated attempt key is reported.
 
-Row-level rules are plain filters (no shuffle). The key-level rules reuse
-``attempt_key_summary``: repeated keys and per-row rule counts come from the
-``(session_key, try_seq)`` aggregation and are expanded back into one finding per raw row, so
-a full audit needs two partially-aggregated shuffles and no join back to the raw rows.
+Row-level rules are plain projections of the raw rows (no shuffle), so a load full of rows without
+a session key stays spread over its tasks. Only repeated keys and disagreeing sessions are grouped,
+both with partial aggregation.
 """
 
 from __future__ import annotations
@@ -50,20 +49,22 @@ def unknown_statuses(attempts: DataFrame) -> DataFrame:
     return _row_findings(attempts, unknown_status_rule(), "unknown_status")
 
 
-def _repeat(df: DataFrame, count: str | Column) -> DataFrame:
-    """One output row per unit of ``count`` (the bag expansion of a counted finding)."""
-    return df.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col(count) if isinstance(count, str) else count))).drop("_n")
+def _repeat(df: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
+    """One output row per unit of ``count``, made ``chunk`` at a time so that a large count needs no large array."""
+    starts = df.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col(count), F.lit(chunk).cast("long"))))
+    upto = F.least(F.col("_from") + (chunk - 1), F.col(count))
+    return starts.withColumn("_n", F.explode(F.sequence("_from", upto))).drop("_from", "_n")
 
 
-def duplicate_attempt_keys(attempts: DataFrame) -> DataFrame:
+def duplicate_attempt_keys(attempts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every copy of a ``(session_key, try_seq)`` with both parts set that occurs twice or more."""
     counts = (
         attempts.filter(F.col("session_key").isNotNull() & F.col("try_seq").isNotNull())
-        .groupBy(*KEY)
+        .groupBy(*by, *KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    return _repeat(counts, "copies").select(*KEY, F.lit("duplicate_attempt_key").alias("reason"))
+    return _repeat(counts, "copies").select(*by, *KEY, F.lit("duplicate_attempt_key").alias("reason"))
 
 
 def _session_inconsistencies(key_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,23 +97,16 @@ def quality_issues(attempts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``by`` prefixes the grouping key and is kept as leading output columns.
     """
-    keys = attempt_key_summary(attempts, kept_columns=(), by=by)
-    dup = F.when(
-        F.col("session_key").isNotNull() & F.col("try_seq").isNotNull() & (F.col("copies") > 1), F.col("copies")
-    ).otherwise(F.lit(0))
-    counted = F.array(
-        F.struct(F.lit("duplicate_attempt_key").alias("reason"), dup.alias("n")),
-        F.struct(F.lit("malformed_required_value").alias("reason"), F.col("n_malformed").alias("n")),
-        F.struct(F.lit("non_positive_amount").alias("reason"), F.col("n_non_positive").alias("n")),
-        F.struct(F.lit("impossible_event_order").alias("reason"), F.col("n_event_order").alias("n")),
-        F.struct(F.lit("unknown_status").alias("reason"), F.col("n_unknown_status").alias("n")),
-    )
-    row_level = (
-        keys.select(*by, *KEY, F.inline(F.filter(counted, lambda s: s["n"] > 0)))
-        .transform(lambda d: _repeat(d, "n"))
-        .select(*by, *KEY, "reason")
-    )
-    return row_level.unionByName(_session_inconsistencies(keys, by))
+    rules = {
+        "malformed_required_value": malformed_rule(),
+        "non_positive_amount": non_positive_rule(),
+        "impossible_event_order": event_order_rule(),
+        "unknown_status": unknown_status_rule(),
+    }
+    broken = F.array_compact(F.array(*[F.when(rule, F.lit(reason)) for reason, rule in rules.items()]))
+    row_level = attempts.select(*by, *KEY, F.explode(broken).alias("reason"))
+    sessions = _session_inconsistencies(attempt_key_summary(attempts, kept_columns=(), by=by), by)
+    return row_level.unionByName(duplicate_attempt_keys(attempts, by)).unionByName(sessions)
 
 
 def quality_report(attempts: DataFrame, issues: DataFrame) -> DataFrame:

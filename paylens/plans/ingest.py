@@ -116,3 +116,29 @@ def published_table(spark, warehouse: str, name: str) -> DataFrame:
 def run_log(spark, warehouse: str) -> DataFrame:
     """The append-only log of load runs under ``warehouse``."""
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(os.path.join(warehouse, "ingestion_runs"))
+
+
+def log_file_runs(attempts: DataFrame, log_path: str) -> DataFrame:
+    """Append a run for each delivered file to the log at ``log_path``; returns the rows of this call.
+
+    Every file is marked ``running`` first, then ``succeeded`` with its figures or ``failed`` with the error.
+    """
+    call = storage.new_id()
+    files = attempts.select("dataset_version").distinct()
+
+    def append(rows: DataFrame, status: str, error: str = "") -> None:
+        found = {c: F.col(c) if c in rows.columns else F.lit(None) for c in ("rows_read", "sessions_created", "issues")}
+        storage.append_records(rows.select(
+            F.concat_ws("-", F.lit(call), "dataset_version").alias("run_id"), "dataset_version",
+            found["rows_read"].cast("long").alias("rows_read"), found["sessions_created"].cast("long").alias("sessions_created"),
+            found["issues"].cast("map<string,bigint>").alias("issues"), F.lit(status).alias("status"),
+            F.lit(error).alias("error_message"), F.lit(_now()).cast("timestamp_ntz").alias("logged_at")), log_path)
+
+    append(files, "running")
+    try:
+        append(runs.ingestion_run_log(attempts), "succeeded")
+    except Exception as exc:
+        append(files, "failed", str(exc))
+        raise
+    logged = attempts.sparkSession.read.parquet(log_path)
+    return logged.where(F.col("run_id").startswith(call) & (F.col("status") == "succeeded"))

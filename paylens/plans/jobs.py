@@ -282,7 +282,11 @@ def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingestion_run_log(spark: SparkSession, root: str) -> DataFrame:
-    return runs.ingestion_run_log(_attempts(spark, root))
+    """One run per delivered file, written to a run log."""
+    from paylens.plans import ingest
+
+    logged = ingest.log_file_runs(_attempts(spark, root), _scratch_warehouse(spark, "file-runs"))
+    return logged.select("dataset_version", "rows_read", "sessions_created", "issues", "status", "error_message")
 
 
 def merchant_dimension_sync(spark: SparkSession, root: str) -> DataFrame:

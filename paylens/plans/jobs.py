@@ -403,20 +403,26 @@ def monthly_change_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
     """Insights for the top merchant-months by rate change (ranked before any significance test)."""
-    return insights.actionable(swept_changes(spark, root, limit, merchant_key)).select(
+    changes, _ = swept_changes(spark, root, limit, merchant_key)
+    return insights.actionable(changes).select(
         "merchant_key", F.col("date_from").alias("period_start"), F.col("date_to").alias("period_end"),
         "candidate_rank", "insight_type", "impact", "severity",
     )
 
 
-def swept_changes(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
-    """The tested rate change of each of the top merchant-months."""
+def swept_changes(spark: SparkSession, root: str, limit: int = 20,
+                  merchant_key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The tested rate change of each of the top merchant-months, and the sessions of both periods."""
     s = materialized_sessions(spark, root)
-    reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key)
+    reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key).checkpoint(eager=True)
     cube = metrics.session_cube(s)
     cur = requests.scope_sessions(reqs, cube, requests_source=reqs)
     base = requests.scope_sessions(reqs, cube, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
-    return insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
+    changes = insights.change_frame(reqs, metrics.scope_totals(cur, reqs), metrics.scope_totals(base, reqs))
+    paired = insights.paired_sessions(
+        requests.scope_sessions(reqs, s, requests_source=reqs),
+        requests.scope_sessions(reqs, s, requests_source=reqs, date_from="baseline_from", date_to="baseline_to"))
+    return changes, paired
 
 
 def insight_sweep_stored(spark: SparkSession, root: str) -> DataFrame:

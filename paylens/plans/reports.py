@@ -136,10 +136,10 @@ def store_insights(spark: SparkSession, root: str, warehouse: str, fresh: DataFr
 
 def sweep_and_store(spark: SparkSession, root: str, warehouse: str, limit: int = 20,
                     merchant_key: str | None = None) -> DataFrame:
-    """Run the insight sweep and merge its insights into the stored ones."""
+    """Run the insight sweep and merge its insights, with their drivers, into the stored ones."""
     from paylens.plans import jobs
 
-    changes = jobs.swept_changes(spark, root, limit, merchant_key)
-    no_drivers = spark.createDataFrame([], "request_id long, rank long, dimension string, value string")
-    stored = store_insights(spark, root, warehouse, insights.generate_insights(changes, no_drivers))
+    changes, paired = jobs.swept_changes(spark, root, limit, merchant_key)
+    drivers = insights.change_drivers(paired, changes)
+    stored = store_insights(spark, root, warehouse, insights.generate_insights(changes, drivers))
     return stored.withColumn("candidate_rank", F.col("request_id"))

@@ -31,11 +31,20 @@ _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# The look-ahead takes in words after the number, too; the country's length tells where it ends.
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b)")
 _KEY = re.compile(r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|\b(?:gh[pousr]_|sk-)[A-Za-z0-9_-]{20,}")
 _NAMED = re.compile(r"(?i)\b(?:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?([A-Za-z0-9_+/-]{8,})")
 _ID_NUMBER = re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")
 
+#: Characters of an international bank account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 #: Words that make a nearby candidate more likely, by kind.
 CONTEXT = {
     "iban": ("iban", "account", "konto", "compte", "cuenta", "bank"),
@@ -69,6 +78,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         free = m.end() if local else m.start() + 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each as long as its country's are."""
+    free = 0
+    for m in _IBAN.finditer(text):
+        groups = (m[0] + m[1]).split(" ") if m.start() >= free else []
+        for n in range(1, len(groups) + 1):
+            iban = "".join(groups[:n])
+            if len(iban) == IBAN_LENGTHS.get(iban[:2]) and mod97(iban):
+                free = m.start() + len(iban) + n - 1
+                yield m.start(), free
+                break
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed spans of every kind."""
     if "@" in text:
@@ -83,9 +105,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if 15 <= len(x := m[0].replace(" ", "")) <= 34 and mod97(x):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     yield from (("secret", *m.span()) for m in _KEY.finditer(text))
     yield from (("secret", *m.span(1)) for m in _NAMED.finditer(text))
     yield from (("id_number", *m.span()) for m in _ID_NUMBER.finditer(text))

@@ -35,6 +35,16 @@ def test_checksums():
     assert privacy.mod97("GB82WEST12345698765432") and not privacy.mod97("GB82WEST12345698765431")
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ("BE68 5390 0754 7034 EUR", ["BE68 5390 0754 7034"]), ("ES91 2100 0418 4502 0005 1332 BIC CAIX", ["ES91 2100 0418 4502 0005 1332"]),
+    ("AT61 1904 3002 3457 3201 EUR 500", ["AT61 1904 3002 3457 3201"]), ("to BE68539007547034 TRANSFERRED", ["BE68539007547034"]),
+    ("REF AB12 BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32.", ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"]),
+    ("BE68 5390 0754 7035 EUR", []), ("BE68 5390 0754 7034X", []),
+])
+def test_account_numbers_end_where_their_country_says(text, found):
+    assert [text[s.start : s.end] for s in privacy.find_spans(text) if s.kind == "iban"] == found
+
+
 def test_context_words():
     assert [s.kind for s in privacy.find_spans("My ssn is 123-45-6789.")] == ["id_number"]
     assert privacy.find_spans("part 123-45-6789 fits") == []
@@ -50,6 +60,6 @@ def test_redaction(spark):
 
 def test_long_runs_take_linear_time():
     began = time.perf_counter()
-    for run in ("1" * 300_000, "a" * 300_000, "a@" * 100_000, "1." * 100_000, "+1" * 100_000):
+    for run in ("1" * 300_000, "a" * 300_000, "a@" * 100_000, "1." * 100_000, "+1" * 100_000, "AB12 " * 60_000):
         privacy.find_spans(run)
     assert time.perf_counter() - began < 30

@@ -1,9 +1,9 @@
 """A hidden Markov language model: trained by Baum-Welch over partitions, scored by forward recursion.
 
-Latent states emit word classes, of which there is a fixed number, and a class emits its words in
-proportion to their counts in the corpus. So states and transitions fit into every task, while the
-vocabulary stays a table that grows with the corpus. A text's probability is exact: the forward
-recursion over its classes, times each word's share of its class.
+Latent states emit each frequent word by itself and the rare ones as classes; a class emits its words
+in proportion to their counts in the corpus. So the model fits into every task, while the vocabulary
+stays a table that grows with the corpus. A text's probability is exact: the forward recursion over
+its words and classes, times each rare word's share of its class.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from paylens.llm.sequences import Lockstep
 from paylens.llm.texts import WordTable, bounded, utf8, write_once
 
-#: Words fall into classes by the low bits of their hash; the end of a text is a class of its own.
+#: Rare words fall into classes by the low bits of their hash. The end of a text is a class of its own,
+#: and so is each frequent word; these follow the end.
 CLASS_BITS = 12
 END = 1 << CLASS_BITS
 STATES, ROUNDS, SEED = 8, 5, 3
 #: Long texts are learned from in pieces of this many tokens. Scores always take the whole text.
 PIECE = 512
 #: Words that make up more than this share of all are at most its inverse in number, so they fit
-#: into every task; the rest are joined.
+#: into every task; the rest are joined. A word seen once is always rare, as new words will be.
 FREQUENT = 1 / 200_000
 
 
@@ -43,7 +44,7 @@ class Model:
     def start(class_counts: np.ndarray) -> Model:
         """States that mostly stay, with emissions scattered about the classes' frequencies."""
         rng = np.random.default_rng(SEED)
-        emit = (class_counts[:, None] + 1.0) * rng.lognormal(0, 0.3, (END + 1, STATES))
+        emit = (class_counts[:, None] + 1.0) * rng.lognormal(0, 0.3, (len(class_counts), STATES))
         follow = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
         return Model(np.full(STATES, 1 / STATES), follow, emit / emit.sum(axis=0))
 
@@ -75,22 +76,28 @@ class Model:
                 before = ends[t - 1][0]
                 follow += states[before : before + b - a].T @ weighted[a:b]
                 after = weighted[a:b] @ self.follow.T
-        emit = np.stack([np.bincount(classes, states[:, k], END + 1) for k in range(STATES)], axis=1)
+        emit = np.stack([np.bincount(classes, states[:, k], len(self.emit)) for k in range(STATES)], axis=1)
         return Model(states[: ends[0][1]].sum(axis=0), follow * self.follow, emit)
 
     def single(self) -> Model:
         """The same in single precision, which is enough to learn from."""
         return Model(*(x.astype(np.float32) for x in (self.first, self.follow, self.emit)))
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([self.first, self.follow.ravel(), self.emit.ravel()])
+    def table(self) -> np.ndarray:
+        """All in one, with a column for each state."""
+        return np.vstack([self.first, self.follow, self.emit])
 
     @staticmethod
     def estimated(counts: np.ndarray, class_counts: np.ndarray) -> Model:
-        """The most likely model for expected counts, with a little weight on the classes' frequencies."""
-        first, follow, emit = np.split(counts + 0.0, [STATES, STATES + STATES * STATES])
+        """The most likely model for a table of expected counts, with a little weight on the classes' frequencies.
+
+        Each class counts as seen once more in all states alike, so that a few occurrences don't rule out a state.
+        """
+        first, follow, emit = counts[0], counts[1 : STATES + 1], counts[STATES + 1 :]
+        seen = emit.sum(axis=1, keepdims=True)
+        emit = (emit + emit.sum(axis=0) / max(seen.sum(), 1)) * (seen / (seen + 1))
         prior = (class_counts + 1.0) / (class_counts + 1.0).sum()
-        follow, emit = follow.reshape(STATES, STATES) + 0.1, emit.reshape(-1, STATES) + 10 * prior[:, None]
+        follow, emit = follow + 0.1, emit + 10 * prior[:, None]
         return Model((first + 1) / (first + 1).sum(), follow / follow.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
@@ -99,6 +106,21 @@ def with_ends(classes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.insert(classes, np.cumsum(n_words), END)
 
 
+def find(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are among the sorted ``known`` ones, and the places of those."""
+    at = np.searchsorted(known, words)
+    hit = np.append(known, 0)[at] == words
+    hit &= at < len(known)
+    return hit, at[hit]
+
+
+def classes_of(hashes: np.ndarray, hit: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The class of each word, given what ``find`` says of the frequent ones."""
+    classes = (hashes & np.uint64(END - 1)).astype(np.int32)
+    classes[hit] = END + 1 + at
+    return classes
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``(word, n)`` for ``texts (text)``: how often each word, by its hash, occurs."""
 
@@ -110,34 +132,36 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _train(texts: DataFrame, class_counts: np.ndarray) -> Model:
+def _train(texts: DataFrame, class_counts: np.ndarray, frequent: np.ndarray) -> Model:
     """Baum-Welch: each task adds up the expected counts of its texts, Spark adds up the tasks'."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             table = WordTable(batch.column("text").to_pylist())
             hashes, n_words = table.hashes(), table.per_text
-            classes = with_ends((hashes & np.uint64(END - 1)).astype(np.uint16), n_words)
+            classes = with_ends(classes_of(hashes, *find(hashes.view(np.int64), frequent)), n_words)
             ends = np.cumsum(n_words + 1)
             yield pa.record_batch([pa.array([classes[a:b].tobytes() for a, b in zip(ends - n_words - 1, ends, strict=True)])], names=["classes"])
 
     def expected(model: Model):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(model.flat()))
-            for batch in bounded(batches, "classes", 1 << 20):
+            total = np.zeros(model.table().shape)
+            for batch in bounded(batches, "classes", 2 << 20):
                 rows = batch.column("classes").to_pylist()
-                pieces = np.concatenate([np.minimum(PIECE, n - np.arange(0, n, PIECE)) for n in (len(r) // 2 for r in rows)])
+                pieces = np.concatenate([np.minimum(PIECE, n - np.arange(0, n, PIECE)) for n in (len(r) // 4 for r in rows)])
                 steps = Lockstep(pieces)
-                total += model.expected(steps.by_step(np.frombuffer(b"".join(rows), np.uint16)), steps).flat()
-            used = np.flatnonzero(total)
-            yield pa.record_batch([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+                total += model.expected(steps.by_step(np.frombuffer(b"".join(rows), np.int32)), steps).table()
+            used = np.flatnonzero(total.any(axis=1))
+            yield pa.record_batch([pa.array(used), *map(pa.array, total[used].T.copy())], names=["slot", *states])
         return run
 
+    states = [f"state{k}" for k in range(STATES)]
+    schema = ", ".join(["slot long", *(f"{c} double" for c in states)])
     rows, model = write_once(texts.mapInArrow(coded, "classes binary"), "classes"), Model.start(class_counts)
     for _ in range(ROUNDS):
-        sums = rows.mapInArrow(expected(model.single()), "slot long, n double").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros_like(model.flat())
-        counts[sums["slot"]] = sums["n"]
+        sums = rows.mapInArrow(expected(model.single()), schema).groupBy("slot").agg(*(F.sum(c).alias(c) for c in states)).toPandas()
+        counts = np.zeros_like(model.table())
+        counts[sums["slot"]] = sums[states]
         model = Model.estimated(counts, class_counts)
     return model
 
@@ -159,34 +183,34 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
     learned = rows.where("train").select("text")
     counts = write_once(count_words(learned), "words")
     ends = rows.where("train").count()
-    by_class = counts.groupBy(F.col("word").bitwiseAND(F.lit(END - 1)).alias("k")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
+    total, vocabulary = size["n"] + ends, size["kinds"] + (ends > 0)
+    frequent = F.col("n") > max(1, FREQUENT * total)
+    known = counts.where(frequent).toPandas().sort_values("word")
+    known_word, known_n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    by_class = counts.where(~frequent).groupBy(F.col("word").bitwiseAND(F.lit(END - 1)).alias("k")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
     class_counts, kinds = np.zeros(END + 1), np.zeros(END + 1)
     class_counts[by_class["k"]], kinds[by_class["k"]] = by_class["n"], by_class["kinds"]
+    class_size = np.log10(np.maximum(class_counts + kinds, 1))
     class_counts[END] = ends
-    model = _train(learned, class_counts)
-    total, vocabulary = int(class_counts.sum()), int(kinds.sum()) + (ends > 0)
-    frequent = F.col("n") > FREQUENT * total
-    known = counts.where(frequent).toPandas().sort_values("word")
-    known_word, known_n = known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64)
+    model = _train(learned, np.concatenate([class_counts, known_n]), known_word)
     new_share = np.log10(np.maximum(kinds, 1))
-    class_size = np.log10(np.maximum(class_counts + kinds, 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = (TaskContext.get().partitionId() << 33) - 1
         for batch in bounded(batches, "text"):
             table = WordTable(batch.column("text").to_pylist())
             hashes, n_words = table.hashes(), table.per_text
-            classes = (hashes & np.uint64(END - 1)).astype(np.int64)
+            words = hashes.view(np.int64)
+            hit, at = find(words, known_word)
+            classes = classes_of(hashes, hit, at)
             steps = Lockstep(n_words + 1)
             scale = model.forward(steps.by_step(with_ends(classes, n_words)), steps)[1]
             owner = np.repeat(np.arange(len(n_words)), n_words)
             per_text = np.bincount(np.repeat(np.arange(len(n_words)), n_words + 1), np.log10(steps.by_sequence(scale)), len(n_words))
-            per_text -= np.bincount(owner, class_size[classes], len(n_words))
-            words = hashes.view(np.int64)
-            at = np.searchsorted(known_word, words)
-            hit = np.zeros(len(words), bool) if not len(known_word) else known_word[np.minimum(at, len(known_word) - 1)] == words
-            n = known_n[at[hit]]
-            per_text += np.bincount(owner[hit], np.log10(n), len(n_words))
+            per_text -= np.bincount(owner[~hit], class_size[classes[~hit]], len(n_words))
+            n = known_n[at]
             rare = words[~hit]
             offsets = np.concatenate([[0], np.cumsum(np.bincount(owner[~hit], minlength=len(n_words)))])
             rows_out = np.arange(row + 1, row + 1 + len(n_words))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paylens.llm import fingerprints, language, markov, passages
 from paylens.llm.sequences import Lockstep
+from paylens.llm.texts import WordTable
 from tests.llm.rows import odd_documents, prose
 
 
@@ -68,6 +69,18 @@ def test_forward_recursion_sums_over_all_paths():
     assert expected.emit.sum() == pytest.approx(6) and expected.follow.sum() == pytest.approx(3) and expected.first.sum() == pytest.approx(3)
 
 
+def test_frequent_words_of_one_class_are_told_apart(spark):
+    """Made-up words of two vocabularies, in pairs that share a hash class; a text keeps to one vocabulary."""
+    first, second = ({int(h) & (markov.END - 1): f"{c}{i}" for i, h in enumerate(WordTable([f"{c}{i}".encode() for i in range(2000)]).hashes())} for c in "ab")
+    pairs = [(first[k], second[k]) for k in sorted(first.keys() & second.keys())[:40]]
+    rng = np.random.default_rng(5)
+    texts = [" ".join(pairs[k][i % 2] for k in rng.integers(0, 40, 60)) for i in range(400)]
+    pure, mixed = (" ".join(pair[side(k)] for k, pair in enumerate(pairs)) for side in (lambda k: 0, lambda k: k % 2))
+    docs = spark.createDataFrame([*enumerate(texts), (1000, pure), (1001, mixed)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in markov.score(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert found[1000] > found[1001] + 5
+
+
 def test_likelihood_of_texts(spark):
     docs = odd_documents(spark).where("doc_id is not null").distinct()
     rows = {r.doc_id: r for r in markov.score(docs, F.col("doc_id") % 2 == 0).collect()}

@@ -71,9 +71,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
-def passage_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """Passages that occur in an earlier document, with their place and the first document that has them."""
-    return passages.repeated_passages(_documents(spark, root), min_words=20)
+def without_passage_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and where these stood in its original text."""
+    return passages.without_repeats(_documents(spark, root), min_words=20).select("doc_id", "text", "removed")
 
 
 def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:

@@ -69,16 +69,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
-    """The same documents without their repeated passages; ``removed`` has the places in the original text.
+    """The same documents without their repeated passages.
 
+    ``removed`` has what ``repeated_passages`` says of each, with its place in the original text.
     Rows without an id keep their text. Ids should be unique: repeated rows lose the same passages.
     """
-    gone = (repeated_passages(docs, id_col, text_col, min_words).where(F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
+    found = repeated_passages(docs, id_col, text_col, min_words).where(F.col(id_col).isNotNull())
+    gone = found.groupBy(F.col(id_col).alias("_id")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end", "words", "first_id"))).alias("removed"))
     text = F.col(text_col)
-    kept = F.aggregate(
-        "removed", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done")),
-        lambda a, s: F.struct(F.concat(a["text"], F.substr(text, a["done"].cast("int") + 1, (s["start"] - a["done"]).cast("int"))).alias("text"), s["end"].alias("done")),
-        lambda a: F.concat(a["text"], F.substr(text, a["done"].cast("int") + 1)))
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.end"))
+    ends = F.concat(F.col("removed.start"), F.array(F.length(text).cast("long")))
+    kept = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substr(text, a.cast("int") + 1, (b - a).cast("int"))), "")
     joined = docs.join(gone, F.col(id_col) == F.col("_id"), "left").drop("_id")
-    return joined.withColumn(text_col, F.coalesce(kept, text)).withColumn("removed", F.coalesce("removed", F.array().cast("array<struct<start:long,end:long>>")))
+    none = F.array().cast(gone.schema["removed"].dataType)
+    return joined.withColumn(text_col, F.coalesce(kept, text)).withColumn("removed", F.coalesce("removed", none))

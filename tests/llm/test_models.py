@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.llm import fingerprints, language, markov, passages
+from paylens.llm import fingerprints, jobs, language, markov, passages
 from paylens.llm.sequences import Lockstep
 from paylens.llm.texts import WordTable
 from tests.llm.rows import odd_documents, prose
@@ -37,6 +37,16 @@ def test_repeated_passages(spark):
     assert passages.repeated_passages(odd.where("doc_id > 99")).count() == 0
 
 
+def test_job_removes_repeated_passages(spark, tmp_path):
+    """Made-up documents: the last has two passages of earlier ones, between text of its own."""
+    one, two, own = prose(11, 60), prose(12, 60), ["Öwn start.\n", "\nOwn middle 👍.\n", "\nOwn end."]
+    texts = [one, two, own[0] + one + own[1] + two + own[2], None]
+    spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in jobs.without_passage_repeats(spark, str(tmp_path)).collect()}
+    assert [rows[i].text for i in range(4)] == [one, two, "".join(own), None]
+    assert [texts[2][r.start : r.end] for r in rows[2].removed] == [one, two] and [r.first_id for r in rows[2].removed] == [0, 1]
+
+
 def test_languages(spark):
     en, fr, ru = "the old man went to the sea and the boat", "le vieil homme est allé vers la mer et le bateau", "старый человек пошел к морю и лодке"
     docs = spark.createDataFrame([(1, en, "en"), (2, fr, "fr"), (3, ru, "ru"), (4, None, "en"), (5, en, None)] * 5, "doc_id long, text string, lang string")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import language, markov, mixing, passages, pieces, privacy, quality, simhash
+from paylens.llm import language, markov, mixing, passages, pieces, privacy, quality, search, simhash, urls
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +82,19 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     encoded = pieces.encode(_documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text")), vocabulary)
     back = encoded.withColumn("decoded", pieces.decode(vocabulary))
     return back.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", (F.col("decoded") == F.col("text")).alias("exact"))
+
+
+#: Sites that are always blocked or allowed; the longest rule that fits a URL decides.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page, by site rules and by what its URL looks like."""
+    return urls.judge(spark.read.parquet(os.path.join(root, "pages.parquet")), SITE_RULES)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a corpus holds test material."""
+    items = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
+    found = search.search(search.build(_documents(spark, root)), items, k=10)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")

@@ -28,6 +28,8 @@ _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum
 LENGTH_SHARE = 75
 #: Postings in a row of the index; a larger stratum has several rows.
 BLOCK = 1 << 18
+#: Postings that a task works on at once.
+SLICE = 1 << 21
 
 
 class Index(NamedTuple):
@@ -65,6 +67,14 @@ def _sizes(column: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``SLICE`` items in ``column`` at most, or a single row."""
+    for batch in batches:
+        if batch.num_rows:
+            cuts = _runs(np.cumsum(_sizes(batch.column(column))) // SLICE)
+            yield from (batch.slice(a, b - a) for a, b in zip(cuts, np.append(cuts[1:], batch.num_rows), strict=True))
+
+
 def counted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, n, terms, tfs)`` of each text; null and empty texts have no term."""
 
@@ -109,9 +119,11 @@ def build(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block
     known = write_once(counted(docs.where(F.col(id_col).isNotNull()), id_col, text_col).where("n > 0"), "terms")
     documents, terms = known.agg(F.count("*"), F.sum("n")).first()
     m = F.expr(f"{100 - LENGTH_SHARE}L + ({LENGTH_SHARE}L * n * {documents}L) div {terms or 1}L")
-    placed = known.select("id", m.alias("m"), "terms", "tfs").repartitionByRange("m", "id").sortWithinPartitions("m", "id")
+    # Ranges hold equal numbers of documents, so those of long documents are the largest: more ranges keep them small.
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = known.select("id", m.alias("m"), "terms", "tfs").repartitionByRange(ranges, "m", "id").sortWithinPartitions("m", "id")
     kind = docs.schema[id_col].dataType.simpleString()
-    strata = placed.mapInArrow(lambda batches: (_blocks(b, block) for b in batches if b.num_rows),
+    strata = placed.mapInArrow(lambda batches: (_blocks(b, block) for b in _slices(batches, "terms")),
                                f"m long, docs array<{kind}>, terms array<long>, tfs array<int>, sizes array<int>, slots array<int>")
     return Index(write_once(strata, "strata"), documents)
 
@@ -198,7 +210,7 @@ def _pass(index: Index, queries: list, k: int, item_type: str, doc_type: str) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search, schema = _Search(terms, start, at, weights, k), None
-        for batch in batches:
+        for batch in _slices(batches, "slots"):
             schema = batch.schema.field("docs").type.value_type
             search.visit(batch)
         hits = [(numbers[q], items[q], doc, -score) for q, best in enumerate(search.best) for score, doc in best]

@@ -12,15 +12,9 @@ value that does not fit its type becomes NULL and no record is dropped for it.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from paylens.config import ATTEMPT_COLUMNS, BIGINT_COLUMNS, INTEGER_COLUMNS, TIMESTAMP_COLUMNS
 
@@ -28,43 +22,39 @@ from paylens.config import ATTEMPT_COLUMNS, BIGINT_COLUMNS, INTEGER_COLUMNS, TIM
 SLICE_LINES = 50_000
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+#: A quoted field up to its closing quote.
+QUOTED = '"[^"]*+(?:""[^"]*+)*+'
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def ends_inside(line: str, inside: bool) -> bool:
-    """Whether a quoted field is open after ``line``; a quote opens a field only as its first character."""
-    at = 0
-    while at <= len(line):
-        if inside:
-            quote = line.find('"', at)
-            if quote < 0:
-                return True
-            at, inside = quote + 1, line.startswith('""', quote)
-            if inside:
-                at += 1
-                continue
-        elif line.startswith('"', at):
-            at, inside = at + 1, True
-            continue
-        comma = line.find(",", at)
-        if comma < 0:
-            return False
-        at = comma + 1
-    return inside
-
-
-@F.arrow_udf(IntegerType())
-def _line_step(lines: pa.Array) -> pa.Array:
-    """0: keeps the state, 1: flips it, 2: leaves no field open, 3: leaves one open."""
-    steps = {(False, True): 0, (True, False): 1, (False, False): 2, (True, True): 3}
-    return pa.array([steps[ends_inside(x, False), ends_inside(x, True)] for x in lines.to_pylist()], pa.int32())
-
-
-@F.arrow_udf(ArrayType(StringType()))
-def split_fields(records: pa.Array) -> pa.Array:
-    """Fields of each record, read by Python's CSV parser."""
-    csv.field_size_limit(sys.maxsize)
-    return pa.array([next(csv.reader(io.StringIO(r, newline="")), [""]) for r in records.to_pylist()], pa.list_(pa.string()))
+def _fields_as_written(text: Column) -> Column:
+    """The fields of a record, each with its quotes.
+
+    A quote opens a field only as its first character. Text behind the closing quote belongs to the
+    field, too; without a closing quote the field goes on to the end. Possessive quantifiers keep
+    the search linear, however many quotes there are.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f',({QUOTED}(?:"[^,]*+|\\z)|[^,]*+)'), 1)
+
+
+def _leaves_open(text: Column) -> Column:
+    """Whether the last field of ``text`` lacks its closing quote."""
+    return F.element_at(_fields_as_written(text), -1).rlike(rf"^{QUOTED}\z")
+
+
+def _line_step(line: str) -> Column:
+    """What a line does to the state: 0 keeps it, 1 flips it, 2 leaves no field open, 3 leaves one open."""
+    from_outside, from_inside = _leaves_open(F.col(line)), _leaves_open(F.concat(F.lit('"'), F.col(line)))
+    return F.when(from_outside == from_inside, F.when(from_outside, 3).otherwise(2)).otherwise(F.when(from_outside, 1).otherwise(0))
+
+
+def split_fields(record: str) -> Column:
+    """The values of a record's fields: without the quotes around them, doubled quotes as one."""
+    def value(field: Column) -> Column:
+        inner, behind = (F.regexp_extract(field, rf'(?s)^({QUOTED})(?:"(.*+))?\z', i) for i in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.replace(F.substr(inner, F.lit(2)), F.lit('""'), F.lit('"')), behind)).otherwise(field)
+
+    return F.transform(_fields_as_written(F.col(record)), value)
 
 
 def _with_state(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -104,7 +94,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    records = csv_records(lines).withColumn("fields", split_fields(F.col("record")))
+    records = csv_records(lines).withColumn("fields", split_fields("record"))
     headers = records.filter(F.col("line_no") == 1).select(
         "upload_name", F.col("fields").alias("header")
     )

@@ -168,6 +168,20 @@ def test_quotes_and_line_breaks(spark, monkeypatch, slice_lines):
         assert [next(csv.reader(io.StringIO(r, newline=""))) for n, _, r in found if n == name] == want
 
 
+def test_carriage_returns_inside_a_record_stay(spark):
+    # Made-up fields with carriage returns where Python's parser would end the record.
+    rows = _made_up_upload("a.csv", ["one\rtwo", '"three\r"" four"', '"five"\r six'])
+    lines = spark.createDataFrame([(n, i, line + "\r") for n, i, line in rows], "upload_name string, line_no bigint, line string")
+    found = csv_upload.load_attempt_csv(lines).orderBy("line_no").select("session_key").collect()
+    assert [r.session_key for r in found] == ["one\rtwo", 'three\r" four', "five\r six"]
+
+
+def test_records_of_very_many_fields(spark):
+    rows = [("a.csv", 1, HEADER), ("a.csv", 2, "," * 200_000 + '"x'), ("a.csv", 3, 'y"')]
+    found = csv_upload.quarantined_records(spark.createDataFrame(rows, "upload_name string, line_no bigint, line string")).first()
+    assert (found.line_no, found.found_fields) == (2, 200_001)
+
+
 def test_uploads_with_only_a_header_are_reported(spark):
     lines = spark.createDataFrame([("ok.csv", 1, HEADER), ("bad.csv", 1, "session_key,try_seq")], "upload_name string, line_no bigint, line string")
     report = {r.upload_name: (r.status, r.rows_read, r.quarantined) for r in csv_upload.csv_upload_report(lines).collect()}

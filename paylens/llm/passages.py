@@ -71,16 +71,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
     """The same documents without their repeated passages.
 
-    ``removed`` has what ``repeated_passages`` says of each, with its place in the original text.
-    Rows without an id keep their text. Ids should be unique: repeated rows lose the same passages.
+    ``removed`` has what ``repeated_passages`` says of each, with its place in the original text; it
+    replaces a column of that name. Rows without an id keep their text. Ids should be unique: repeated
+    rows lose the same passages.
     """
     found = repeated_passages(docs, id_col, text_col, min_words).where(F.col(id_col).isNotNull())
-    gone = found.groupBy(F.col(id_col).alias("_id")).agg(
+    gone = found.groupBy(F.col(id_col).alias("id")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end", "words", "first_id"))).alias("removed"))
-    text = F.col(text_col)
+    columns = [c for c in docs.columns if c != "removed"]
+    joined = docs.select(F.struct(*columns).alias("doc")).join(gone, F.col("doc")[id_col] == F.col("id"), "left")
+    text = F.col("doc")[text_col]
     starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.end"))
     ends = F.concat(F.col("removed.start"), F.array(F.length(text).cast("long")))
     kept = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substr(text, a.cast("int") + 1, (b - a).cast("int"))), "")
-    joined = docs.join(gone, F.col(id_col) == F.col("_id"), "left").drop("_id")
     none = F.array().cast(gone.schema["removed"].dataType)
-    return joined.withColumn(text_col, F.coalesce(kept, text)).withColumn("removed", F.coalesce("removed", none))
+    return joined.select(*((F.coalesce(kept, text) if c == text_col else F.col("doc")[c]).alias(c) for c in columns),
+                         F.coalesce("removed", none).alias("removed"))

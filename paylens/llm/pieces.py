@@ -176,6 +176,20 @@ def _lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
+def _chunk_starts(text: str, size: int) -> list[int]:
+    """Where chunks of ``size`` characters at most begin: at a word's end if there is one, else within a giant word.
+
+    So a word is segmented alike in all texts, and a giant one from its own beginning.
+    """
+    starts = [0]
+    while starts[-1] + size < len(text):
+        begin, cut = starts[-1], text.rfind(" ", starts[-1] + 1, starts[-1] + size + 1)
+        while cut > begin and text[cut - 1] == " ":
+            cut -= 1
+        starts.append(cut if cut > begin else begin + size)
+    return starts
+
+
 def _crossings(chunks: pd.DataFrame) -> pd.DataFrame:
     """Where the best path of one text enters and leaves each chunk, from the chunks' matrices."""
     chunks = chunks.sort_values("chunk")
@@ -200,9 +214,10 @@ def _giant_pieces(texts: DataFrame, vocabulary: Vocabulary, chunk: int) -> DataF
         for batch in bounded(batches, "text"):
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 full = " " + text.decode()
-                starts = range(0, len(full), chunk)
+                starts = _chunk_starts(full, chunk)
                 yield pa.record_batch({"row": pa.array([row] * len(starts)), "chunk": pa.array(starts),
-                                       "size": pa.array([min(chunk, len(full) - a) for a in starts]), "part": pa.array([full[a : a + chunk + ahead] for a in starts])})
+                                       "size": pa.array(np.diff([*starts, len(full)])),
+                                       "part": pa.array([full[a : b + ahead] for a, b in zip(starts, [*starts[1:], len(full)], strict=True)])})
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +243,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", chun
 
     As in SentencePiece, a text is led by a space that decoding takes away. Null and empty texts
     have no pieces. Characters without a piece, and the mark that model files write for a space, become bytes.
+    An existing column ``pieces`` is replaced.
     """
+    docs = docs.drop("pieces")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = _memory(vocabulary)
         for batch in bounded(batches, "text"):

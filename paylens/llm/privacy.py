@@ -96,7 +96,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

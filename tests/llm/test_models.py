@@ -61,6 +61,13 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(odd_documents(spark), nothing).collect()} == {"und"}
 
 
+def test_passages_leave_clashing_columns_alone(spark):
+    text = prose(3, 60)
+    docs = spark.createDataFrame([(1, text, "a", "b"), (2, f"New. {text}", "c", None)], "doc_id long, text string, removed string, _id string")
+    rows = passages.without_repeats(docs).orderBy("doc_id").select("_id", "text", F.size("removed").alias("n")).collect()
+    assert [tuple(r) for r in rows] == [("b", text, 0), (None, "New. ", 1)]
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(1)
     model = markov.Model.start(rng.integers(0, 50, markov.END + 1))

@@ -4,8 +4,10 @@ import random
 from functools import lru_cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.llm import pieces
+from tests.llm.rows import prose
 
 TEXTS = ["", " ", "the cat", "  two  spaces ", "naïve ▁ mark 😀\n\ttab", "x" * 40, "aab " * 30, None]
 
@@ -69,6 +71,14 @@ def test_round_trip_with_a_public_vocabulary(spark):
         assert [rows[i].back for i in range(len(TEXTS))] == [t or "" for t in TEXTS]
 
 
+def test_ids_do_not_depend_on_the_chunks(spark):
+    """Scores of this vocabulary are whole numbers, so many segmentations are equally good."""
+    vocabulary = pieces.Vocabulary.load(pieces.default_model())
+    texts = [prose(i, 120).replace("river", "rivière  ") for i in range(30)]
+    whole, parts = (encoded(spark, vocabulary, texts, chunk=chunk) for chunk in (pieces.CHUNK, 97))
+    assert all(whole[i].pieces == parts[i].pieces for i in range(len(texts)))
+
+
 def test_never_scores_below_the_library():
     """The same pieces and scores as a unigram model: the library then looks for the best path too."""
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -84,7 +94,7 @@ def test_never_scores_below_the_library():
 
 
 def test_odd_tables(spark, toy):
-    docs = spark.createDataFrame([(1, "ab " * 20, 5), (1, "ab " * 20, 5), (None, "b", None)], "doc_id long, text string, row long")
+    docs = spark.createDataFrame([(1, "ab " * 20, 5), (1, "ab " * 20, 5), (None, "b", None)], "doc_id long, text string, row long").withColumn("pieces", F.lit("mine"))
     assert pieces.encode(docs.where("row = 0"), toy).count() == 0
     rows = pieces.encode(docs, toy, chunk=16).withColumn("back", pieces.decode(toy)).collect()
     assert sorted((r.doc_id or 0, r.row or 0, r.back) for r in rows) == [(0, 0, "b"), (1, 5, "ab " * 20), (1, 5, "ab " * 20)]

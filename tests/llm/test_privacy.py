@@ -45,6 +45,11 @@ def test_account_numbers_end_where_their_country_says(text, found):
     assert [text[s.start : s.end] for s in privacy.find_spans(text) if s.kind == "iban"] == found
 
 
+def test_addresses_with_thousands_of_zeros():
+    text = "0" * 5000 + "10.0.0.1 " + "0" * 5000 + "300.0.0.1"
+    assert [(s.kind, s.start, s.end) for s in privacy.find_spans(text)] == [("ip", 0, 5008)]
+
+
 def test_context_words():
     assert [s.kind for s in privacy.find_spans("My ssn is 123-45-6789.")] == ["id_number"]
     assert privacy.find_spans("part 123-45-6789 fits") == []

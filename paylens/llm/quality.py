@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from paylens.llm.texts import WORD
 
-#: Running text has one of these; a line may still break off inside a sentence.
-SENTENCE_ENDS = "[.!?…:;。！？]"
+#: Running text has one of these, in whatever script; a line may still break off inside a sentence.
+SENTENCE_ENDS = "[.!?…:;。！？।॥۔؟።։]"
 #: Marks that stand between the entries of a menu.
 SEPARATORS = r"[ \t](\||>|»|•|·|/)([ \t]|$)"
 #: Phrases of notices that pages and files repeat.

@@ -30,7 +30,8 @@ def test_counts(spark):
 
 def test_lines(spark):
     lines = {"It was late, and she left.": True, "Home | News | About | Contact | Help.": False, "All rights reserved.": False,
-             "BUY!! NOW!! AND!! SAVE.": False, "no sentence here": False, "": True, "One sentence. And one that breaks": True}
+             "BUY!! NOW!! AND!! SAVE.": False, "no sentence here": False, "": True, "One sentence. And one that breaks": True,
+             "यह एक छोटा वाक्य है।": True, "یہ ایک چھوٹا جملہ ہے۔": True}
     rows = spark.createDataFrame([(x, ok) for x, ok in lines.items()], "line string, ok boolean")
     assert rows.where(quality.good_line(F.col("line")) != F.col("ok")).count() == 0
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens.config import DEFAULT_CURRENCY, METRIC_VERSION
 from paylens.functions.exprs import ratio
+from paylens.operators.requests import MONTH
 
 
 def _valid() -> Column:
@@ -92,7 +93,8 @@ def session_cube(sessions: DataFrame) -> DataFrame:
     the request fan-out by the number of sessions per cell, and every KPI here only adds
     counts and amounts. NULL dimension values are cells of their own.
     """
-    return sessions.groupBy(*CUBE_DIMENSIONS).agg(*measures(*MEASURES, *COVERAGE_MEASURES))
+    months = [MONTH] if MONTH in sessions.columns else []
+    return sessions.groupBy(*CUBE_DIMENSIONS, *months).agg(*measures(*MEASURES, *COVERAGE_MEASURES))
 
 
 def scope_totals(scoped: DataFrame, requests: DataFrame, names: list[str] | None = None) -> DataFrame:

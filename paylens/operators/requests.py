@@ -21,8 +21,12 @@ FILTER_COLUMNS = (
     ("amount_bucket", "amount_bucket"),
 )
 
+#: Month of a session's date, by which published sessions lie in folders.
+MONTH = "metric_month"
 PRESET_DAYS = {"7d": 7, "30d": 30, "90d": 90}
 MAX_RANGE_DAYS = 366
+#: Calendar months that a range of so many days can touch.
+MAX_RANGE_MONTHS = 14
 MAX_QUESTION_CHARS = 1000
 
 # Solar Hijri month names in calendar order (month 1 to 12).
@@ -159,7 +163,8 @@ def scope_sessions(requests: DataFrame, sessions: DataFrame, requests_source: Da
     ``requests`` must carry ``request_id``, ``merchant_key``, the two period columns and the
     four filter columns. The request side is broadcast when its size is proven small
     (``requests_source`` bounds its row count); otherwise Spark shuffles both sides on the
-    merchant key. Output: the request's ``request_id`` plus every session column.
+    merchant key. Sessions with a ``metric_month`` are joined on it, too, so that Spark reads only the
+    months of the requests. Output: the request's ``request_id`` plus every other session column.
     """
     r = requests.select(
         "request_id",
@@ -168,12 +173,17 @@ def scope_sessions(requests: DataFrame, sessions: DataFrame, requests_source: Da
         F.col(date_to).alias("_r_to"),
         *[F.col(rc).alias(f"_r_{rc}") for rc, _ in FILTER_COLUMNS],
     )
-    r = broadcast_bounded(r, requests_source, broadcast_rows)
     cond = (
         (F.col("_r_merchant") == F.col("merchant_key"))
         & F.col("metric_date").between(F.col("_r_from"), F.col("_r_to"))
     )
+    if MONTH in sessions.columns:
+        months = F.sequence(F.trunc("_r_from", "month"), F.col("_r_to"), F.expr("interval 1 month"))
+        r = r.withColumn("_r_month", F.explode(F.when(F.col("_r_from") <= F.col("_r_to"), months)))
+        cond = (F.col("_r_month") == F.col(MONTH)) & cond
+        broadcast_rows //= MAX_RANGE_MONTHS
+    r = broadcast_bounded(r, requests_source, broadcast_rows)
     for rc, sc in FILTER_COLUMNS:
         cond = cond & null_safe_filter(F.col(f"_r_{rc}"), F.col(sc))
     joined = sessions.join(r, cond, "inner")
-    return joined.select("request_id", *sessions.columns)
+    return joined.select("request_id", *(c for c in sessions.columns if c != MONTH))

@@ -1,7 +1,7 @@
 """Full load of an attempt delivery: audit, resolve, roll up, publish and log the run.
 
-``run_ingestion`` writes four fact tables (attempts, quality issues, sessions partitioned by
-date, merchant daily metrics) as new snapshots and commits them together only after all four
+``run_ingestion`` writes four fact tables (attempts, quality issues, sessions in a folder for each
+month, merchant daily metrics) as new snapshots and commits them together only after all four
 are written, upserts the merchant dimension and appends ``running`` then ``succeeded`` or
 ``failed`` records to the run log. Sessions are read back from their written snapshot before
 the rollup is computed, which cuts the lineage at the most expensive step.
@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.operators import quality, runs, sessions
-from paylens.plans import storage
+from paylens.operators import quality, runs
+from paylens.plans import facts, storage
 
 RUN_LOG_SCHEMA = (
     "run_id string, source_name string, dataset_version string, status string, error_message string, "
@@ -57,8 +57,7 @@ def _run_record(spark, run_id, source, version, status, error, started, finished
     return spark.createDataFrame([row], RUN_LOG_SCHEMA)
 
 
-def run_ingestion(attempts: DataFrame, merchants: DataFrame, warehouse: str, source_name: str,
-                  partition_sessions_by: str = "metric_date") -> dict:
+def run_ingestion(attempts: DataFrame, merchants: DataFrame, warehouse: str, source_name: str) -> dict:
     """Load ``attempts`` into ``warehouse`` and return the run's summary as a dict."""
     spark = attempts.sparkSession
     run_id = storage.new_id()
@@ -70,29 +69,19 @@ def run_ingestion(attempts: DataFrame, merchants: DataFrame, warehouse: str, sou
         snapshot = os.path.join(warehouse, "loads", run_id)
         attempt_path = os.path.join(snapshot, "attempt_fact")
         attempts.write.option("compression", "zstd").parquet(attempt_path)
-        facts = spark.read.parquet(attempt_path)
-        issues = quality.quality_issues(facts).withColumn("dataset_version", F.lit(version))
+        loaded = spark.read.parquet(attempt_path)
+        issues = quality.quality_issues(loaded).withColumn("dataset_version", F.lit(version))
         issue_path = os.path.join(snapshot, "data_quality_issue")
         issues.write.option("compression", "zstd").parquet(issue_path)
-        session_path = os.path.join(snapshot, "session_fact")
-        (
-            sessions.session_fact(facts).withColumn("dataset_version", F.lit(version))
-            .write.option("compression", "zstd").partitionBy(partition_sessions_by).parquet(session_path)
-        )
-        written_sessions = spark.read.parquet(session_path)
-        daily_path = os.path.join(snapshot, "merchant_daily_metrics")
-        sessions.merchant_daily_metrics(written_sessions).withColumn("dataset_version", F.lit(version)).write.option(
-            "compression", "zstd").parquet(daily_path)
-        summary = describe_load(facts, written_sessions, spark.read.parquet(issue_path)).collect()[0].asDict()
+        facts.write_tables(loaded, snapshot, version)
+        written_sessions = facts.read_table(spark, snapshot, "session_fact")
+        summary = describe_load(loaded, written_sessions, spark.read.parquet(issue_path)).collect()[0].asDict()
         dim_root = os.path.join(warehouse, "merchants")
         existing = storage.read_current(spark, dim_root)
-        dim = runs.merchant_dimension_sync(facts, existing if existing is not None else merchants)
+        dim = runs.merchant_dimension_sync(loaded, existing if existing is not None else merchants)
         storage.write_snapshot(dim.drop("origin"), dim_root, note=run_id)
         # The last step makes the four tables current together: one record naming the load directory.
-        storage.write_snapshot(
-            spark.createDataFrame([(snapshot, version)], "load string, dataset_version string"),
-            os.path.join(warehouse, "published"), note=run_id,
-        )
+        facts.commit(spark, warehouse, snapshot, version, note=run_id)
         storage.append_records(
             _run_record(spark, run_id, source_name, version, "succeeded", "", started, _now(), summary), run_log
         )
@@ -106,11 +95,7 @@ def run_ingestion(attempts: DataFrame, merchants: DataFrame, warehouse: str, sou
 
 def published_table(spark, warehouse: str, name: str) -> DataFrame:
     """Read one of the four fact tables of the current published load."""
-    current = storage.read_current(spark, os.path.join(warehouse, "published"))
-    if current is None:
-        raise FileNotFoundError(f"nothing has been published under {warehouse}")
-    load = current.collect()[0]["load"]
-    return spark.read.parquet(os.path.join(load, name))
+    return facts.read_table(spark, facts.current_load(spark, warehouse)[0], name)
 
 
 def run_log(spark, warehouse: str) -> DataFrame:

@@ -7,6 +7,7 @@ operators, so each one is also a worked example of composing the operators.
 
 from __future__ import annotations
 
+import os
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from paylens.operators import (
     access, advisor, customers, history, insights, metrics, quality, requests, runs, sales, sessions,
 )
+from paylens.plans import facts, storage
 from paylens.sources import csv_upload, tables
 
 
@@ -26,8 +28,6 @@ def _scratch_warehouse(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written tables under the shared checkpoint folder."""
     import os
 
-    from paylens.plans import storage
-
     return os.path.join(storage.shared_scratch(spark), f"paylens-{name}", storage.new_id())
 
 
@@ -35,16 +35,9 @@ def _sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_fact(_attempts(spark, root))
 
 
-def materialized_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Session facts written once to the shared checkpoint folder.
-
-    Jobs that read sessions from several branches (scopes, baselines, peers, extents) start
-    from this table, so the resolution runs once and every branch plans over a short lineage.
-    """
-    from paylens.plans import storage
-
-    storage.shared_scratch(spark)
-    return _sessions(spark, root).checkpoint(eager=True)
+def _facts(spark: SparkSession, root: str) -> facts.Facts:
+    """Session facts of all attempts, published once for everything a job reads from them."""
+    return facts.publish(_attempts(spark, root), _scratch_warehouse(spark, "facts"))
 
 
 # --- data-quality audit ----------------------------------------------------------------
@@ -136,19 +129,11 @@ def dataset_extent(spark: SparkSession, root: str) -> DataFrame:
 
 # --- requests and scopes -----------------------------------------------------------------
 
-def _periods(spark: SparkSession, root: str, materialize: bool = False):
-    """(resolved request periods, sessions, raw requests) for one root.
-
-    Jobs that read sessions and requests from many branches pass ``materialize``: both are then
-    written once to the checkpoint folder so every branch plans over a short lineage. Jobs with
-    one or two branches leave the shared session exchanges to Spark's exchange reuse.
-    """
-    attempts = _attempts(spark, root)
-    s = materialized_sessions(spark, root) if materialize else _sessions(spark, root)
-    extent = sessions.dataset_extent(attempts, s)
+def _periods(spark: SparkSession, root: str):
+    """(resolved request periods, published sessions, raw requests) for one root."""
+    known = _facts(spark, root)
     raw = tables.analysis_requests(spark, root)
-    periods = requests.request_periods(raw, extent)
-    return (periods.checkpoint(eager=True) if materialize else periods), s, raw
+    return requests.request_periods(raw, known.extent), known.sessions, raw
 
 
 def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: bool = False, cells: bool = False):
@@ -170,14 +155,25 @@ def _scoped(spark: SparkSession, root: str, kind: str | None = None, baseline: b
     return valid, scoped, base
 
 
+def _dated_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests with their periods; of the attempts only the dates of sessions are read."""
+    return requests.request_periods(tables.analysis_requests(spark, root), dataset_extent(spark, root))
+
+
 def request_periods(spark: SparkSession, root: str) -> DataFrame:
-    periods, _, _ = _periods(spark, root)
-    return periods.select("request_id", "date_from", "date_to", "baseline_from", "baseline_to", "reject_reason")
+    return _dated_requests(spark, root).select(
+        "request_id", "date_from", "date_to", "baseline_from", "baseline_to", "reject_reason")
 
 
 def question_periods(spark: SparkSession, root: str) -> DataFrame:
-    periods, _, _ = _periods(spark, root)
-    return requests.question_periods(periods)
+    return requests.question_periods(_dated_requests(spark, root))
+
+
+def analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish session facts, answer every request from them and store the outcomes; returns these."""
+    return facts.refresh(
+        _attempts(spark, root), tables.analysis_requests(spark, root), tables.portal_users(spark, root),
+        tables.memberships(spark, root), tables.merchants(spark, root), _scratch_warehouse(spark, "refresh"))
 
 
 def scope_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -291,8 +287,6 @@ def ingestion_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_dimension_sync(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the merchant dimension and write it as a new snapshot; returns the snapshot."""
-    from paylens.plans import storage
-
     merged = runs.merchant_dimension_sync(_attempts(spark, root), tables.merchants(spark, root))
     path = storage.write_snapshot(merged, _scratch_warehouse(spark, "merchants"))
     return spark.read.parquet(path)
@@ -306,13 +300,14 @@ class InsightInputs(NamedTuple):
     paired: DataFrame         # scoped sessions of both periods, tagged by ``period``
     paired_cells: DataFrame   # scoped cube cells of both periods, tagged by ``period``
     changes: DataFrame        # one row per request: test, impact, severity
-    sessions: DataFrame
+    facts: facts.Facts
 
 
 def _insight_inputs(spark: SparkSession, root: str) -> InsightInputs:
     """Scopes of both periods for every insight request; totals come from cube cells."""
-    periods, s, raw = _periods(spark, root, materialize=True)
-    valid = requests.valid_requests(periods).filter(F.col("request_kind") == "insight")
+    known, raw = _facts(spark, root), tables.analysis_requests(spark, root)
+    s = known.sessions
+    valid = requests.valid_requests(requests.request_periods(raw, known.extent)).filter(F.col("request_kind") == "insight")
     cube = metrics.session_cube(s)
     cur_cells = requests.scope_sessions(valid, cube, requests_source=raw)
     base_cells = requests.scope_sessions(valid, cube, requests_source=raw, date_from="baseline_from",
@@ -323,7 +318,7 @@ def _insight_inputs(spark: SparkSession, root: str) -> InsightInputs:
     cur = requests.scope_sessions(valid, s, requests_source=raw)
     base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
     return InsightInputs(valid, cur, insights.paired_sessions(cur, base),
-                         insights.paired_sessions(cur_cells, base_cells), changes, s)
+                         insights.paired_sessions(cur_cells, base_cells), changes, known)
 
 
 def rate_change_test(spark: SparkSession, root: str) -> DataFrame:
@@ -365,10 +360,9 @@ def insight_evidence(spark: SparkSession, root: str) -> DataFrame:
 
 def insight_trace(spark: SparkSession, root: str) -> DataFrame:
     i = _insight_inputs(spark, root)
-    extent = sessions.dataset_extent(_attempts(spark, root), i.sessions)
     return insights.insight_trace(
         i.changes, insights.analysis_coverage(i.paired_cells, i.valid),
-        insights.mix_adjusted_rates(i.paired_cells, i.valid), insights.change_drivers(i.paired, i.changes), extent,
+        insights.mix_adjusted_rates(i.paired_cells, i.valid), insights.change_drivers(i.paired, i.changes), i.facts.extent,
         runs.latest_successful_run(tables.ingestion_runs(spark, root)),
     )
 
@@ -383,8 +377,6 @@ def insight_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
     """Stored insights merged with freshly generated ones, written as a new snapshot."""
-    from paylens.plans import storage
-
     i = _insight_inputs(spark, root)
     fresh = insights.generate_insights(i.changes, insights.change_drivers(i.paired, i.changes))
     version = runs.latest_version(tables.payment_attempts(spark, root))
@@ -413,8 +405,8 @@ def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key:
 def swept_changes(spark: SparkSession, root: str, limit: int = 20,
                   merchant_key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The tested rate change of each of the top merchant-months, and the sessions of both periods."""
-    s = materialized_sessions(spark, root)
-    reqs = insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key).checkpoint(eager=True)
+    s = _facts(spark, root).sessions
+    reqs = storage.write_once(insights.sweep_requests(insights.monthly_change_candidates(s), limit, merchant_key), "swept")
     cube = metrics.session_cube(s)
     cur = requests.scope_sessions(reqs, cube, requests_source=reqs)
     base = requests.scope_sessions(reqs, cube, requests_source=reqs, date_from="baseline_from", date_to="baseline_to")
@@ -438,10 +430,8 @@ def insight_sweep_stored(spark: SparkSession, root: str) -> DataFrame:
 
 def _advisor_inputs(spark: SparkSession, root: str):
     """(advisor requests with question months applied, their scoped sessions, sessions, raw requests)."""
-    periods, s, raw = _periods(spark, root, materialize=True)
-    valid = requests.with_question_period(
-        requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
-    ).checkpoint(eager=True)
+    periods, s, raw = _periods(spark, root)
+    valid = requests.with_question_period(requests.valid_requests(periods).filter(F.col("request_kind") == "advisor"))
     return valid, requests.scope_sessions(valid, s, requests_source=raw), s, raw
 
 
@@ -540,18 +530,14 @@ def sales_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_factor_report(spark: SparkSession, root: str) -> DataFrame:
-    from paylens.plans import storage
-
-    storage.shared_scratch(spark)
-    return sales.sales_factor_report(_sales(spark, root).checkpoint(eager=True))
+    return sales.sales_factor_report(storage.write_once(_sales(spark, root), "sales"))
 
 
 # --- customers, seasonality, audits and sketches ------------------------------------------------
 
 def customer_merchant_fact(spark: SparkSession, root: str) -> DataFrame:
-    attempts = _attempts(spark, root)
-    s = materialized_sessions(spark, root)
-    return customers.customer_merchant_fact(s, sessions.dataset_extent(attempts, s))
+    known = _facts(spark, root)
+    return customers.customer_merchant_fact(known.sessions, known.extent)
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -570,7 +556,7 @@ def volume_matched_peers(spark: SparkSession, root: str) -> DataFrame:
 
 def extended_drivers(spark: SparkSession, root: str) -> DataFrame:
     i = _insight_inputs(spark, root)
-    return customers.extended_drivers(i.paired, i.changes, i.sessions)
+    return customers.extended_drivers(i.paired, i.changes, i.facts.sessions)
 
 
 def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -578,8 +564,8 @@ def extended_quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    s = materialized_sessions(spark, root)
-    return customers.reconciliation(s, sessions.merchant_daily_metrics(s))
+    known = _facts(spark, root)
+    return customers.reconciliation(known.sessions, known.daily)
 
 
 def approx_distinct_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -632,13 +618,11 @@ def ingest_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_session_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every file not yet loaded (per the run log) to the session facts, one file at a time.
+    """Apply every file not yet loaded (per the run log) to the session facts.
 
     State lives in a fresh folder under the shared ``spark.checkpoint.dir``.
     """
-    import os
-
-    from paylens.plans import incremental, storage
+    from paylens.plans import incremental
 
     attempts = _attempts(spark, root)
     loaded = [

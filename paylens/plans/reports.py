@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators import access, advisor, insights, metrics, requests, runs, sessions
-from paylens.plans import storage
+from paylens.operators import access, advisor, insights, metrics, requests, runs
+from paylens.plans import facts, storage
 from paylens.sources import tables
 
+#: First and last day of a request's own period and of its baseline.
+PERIODS = (("date_from", "date_to"), ("baseline_from", "baseline_to"))
+
 METHODOLOGY = (
     "Sessions are counted once; rates use valid (non-excluded) sessions; peers are aggregated "
     "anonymously and shown only with at least two; needs and recommendations are rule-based "
@@ -33,30 +36,28 @@ def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
     needs, recommendations, summary sentences, an evidence page without card data and the
     narrative source, all joined on ``request_id`` in one plan.
     """
-    attempts = tables.payment_attempts(spark, root)
-    storage.shared_scratch(spark)
-    s = sessions.session_fact(attempts).checkpoint(eager=True)
-    raw = tables.analysis_requests(spark, root)
-    periods = requests.request_periods(raw, sessions.dataset_extent(attempts, s))
+    known = facts.publish(tables.payment_attempts(spark, root), os.path.join(storage.shared_scratch(spark), "paylens-facts", storage.new_id()))
+    s, raw = known.sessions, tables.analysis_requests(spark, root)
+    periods = requests.request_periods(raw, known.extent)
     merchants_dim = tables.merchants(spark, root)
     valid = requests.valid_requests(periods).filter(F.col("request_kind") == "advisor")
     valid = access.permitted_requests(valid, tables.portal_users(spark, root), tables.memberships(spark, root),
                                       merchants_dim)
-    valid = requests.with_question_period(valid).checkpoint(eager=True)
+    valid = storage.write_once(requests.with_question_period(valid), "advised")
     # Every section reads the scoped sessions; they are written once rather than re-joined per section.
-    scoped = requests.scope_sessions(valid, s, requests_source=raw).checkpoint(eager=True)
+    scoped = storage.write_once(requests.scope_sessions(valid, s, requests_source=raw), "scoped")
     totals = metrics.scope_totals(scoped, valid)
     overview = metrics.overview(totals)
     retry = metrics.retry_summary(totals)
     trends = advisor.half_period_trends(scoped, valid)
-    facts = overview.join(retry.drop("attempted"), "request_id").join(
+    figures = overview.join(retry.drop("attempted"), "request_id").join(
         trends.select("request_id", "demand_change", "ticket_change"), "request_id")
     breakdowns = advisor.dimension_breakdowns(scoped)
     extremes = advisor.segment_extremes(breakdowns)
     peers = advisor.peer_benchmark(valid, totals, s, merchants_dim)
-    needs = advisor.predicted_needs(facts)
-    recs = advisor.recommendations(facts, extremes)
-    summary = advisor.executive_summary(facts, extremes)
+    needs = advisor.predicted_needs(figures)
+    recs = advisor.recommendations(figures, extremes)
+    summary = advisor.executive_summary(figures, extremes)
     evidence = advisor.transaction_evidence(scoped, valid).filter(F.col("position").isNotNull())
     narrative = advisor.validate_narratives(valid.select("request_id"), tables.narrative_responses(spark, root))
     return (
@@ -93,22 +94,22 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
     The merged insight table is written as a new snapshot under ``warehouse/insights`` (never
     over the table being read); traces are appended to ``warehouse/insight_traces``.
     """
-    attempts = tables.payment_attempts(spark, root)
-    storage.shared_scratch(spark)
-    s = sessions.session_fact(attempts).checkpoint(eager=True)
-    raw = tables.analysis_requests(spark, root)
-    extent = sessions.dataset_extent(attempts, s)
-    valid = requests.valid_requests(requests.request_periods(raw, extent)).filter(
-        F.col("request_kind") == "insight").checkpoint(eager=True)
-    cur = requests.scope_sessions(valid, s, requests_source=raw)
-    base = requests.scope_sessions(valid, s, requests_source=raw, date_from="baseline_from", date_to="baseline_to")
-    changes = insights.change_frame(valid, metrics.scope_totals(cur, valid), metrics.scope_totals(base, valid))
-    paired = insights.paired_sessions(cur, base)
-    drivers = insights.change_drivers(paired, changes)
+    known = facts.publish(tables.payment_attempts(spark, root), warehouse)
+    s, raw = known.sessions, tables.analysis_requests(spark, root)
+    valid = requests.valid_requests(requests.request_periods(raw, known.extent)).filter(F.col("request_kind") == "insight")
+    cells = metrics.session_cube(s)
+    current, before = (requests.scope_sessions(valid, cells, requests_source=raw, date_from=a, date_to=b) for a, b in PERIODS)
+    paired_cells = insights.paired_sessions(current, before)
+    changes = storage.write_once(
+        insights.change_frame(valid, metrics.scope_totals(current, valid), metrics.scope_totals(before, valid)), "changes")
+    paired = insights.paired_sessions(*(
+        requests.scope_sessions(valid, s, requests_source=raw, date_from=a, date_to=b) for a, b in PERIODS))
+    # Both the merge and the trace need the drivers, whose search is the most expensive step.
+    drivers = storage.write_once(insights.change_drivers(paired, changes), "drivers")
     fresh = store_insights(spark, root, warehouse, insights.generate_insights(changes, drivers))
     trace = insights.insight_trace(
-        changes, insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid), drivers,
-        extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
+        changes, insights.analysis_coverage(paired_cells, valid), insights.mix_adjusted_rates(paired_cells, valid), drivers,
+        known.extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
     )
     storage.append_records(trace, os.path.join(warehouse, "insight_traces"))
     return fresh

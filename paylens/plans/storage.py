@@ -45,6 +45,16 @@ def new_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet into the shared scratch folder and read back.
+
+    Cuts the lineage and survives lost executors like a checkpoint, but readers can still prune columns and rows.
+    """
+    path = os.path.join(shared_scratch(df.sparkSession), f"paylens-{name}", new_id())
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _commits_path(table_root: str) -> str:
     return os.path.join(table_root, "_commits")
 

@@ -264,10 +264,13 @@ def session_quality_flags(sessions: DataFrame) -> DataFrame:
     )
 
 
-def merchant_daily_metrics(sessions: DataFrame) -> DataFrame:
-    """Per merchant and day: status counts and exact (decimal) amounts, NULL when empty."""
+def merchant_daily_metrics(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per merchant and day: status counts and exact (decimal) amounts, NULL when empty.
+
+    ``by`` prefixes the grouping key.
+    """
     amount = F.col("amount").cast("decimal(38,0)")
-    return sessions.groupBy("merchant_key", "metric_date").agg(
+    return sessions.groupBy(*by, "merchant_key", "metric_date").agg(
         F.count_if(F.col("final_status") != "excluded").alias("valid_sessions"),
         F.count_if(F.col("is_successful")).alias("successful_sessions"),
         F.sum(F.when(F.col("is_successful"), amount)).cast("decimal(38,0)").alias("successful_amount"),

@@ -19,15 +19,15 @@ from paylens.operators import access, metrics, requests, sessions
 from paylens.plans import storage
 
 
-#: Columns of the published sessions.
-SESSION_TABLE = (
+#: Columns of ``session_fact``.
+SESSION_COLUMNS = (
     "session_key string, merchant_key string, terminal_key string, category_id string, amount bigint, final_status string, "
     "attempts_count bigint, max_try_seq int, has_real_attempt boolean, has_retry boolean, has_bank_entry boolean, "
     "recovered_after_retry boolean, is_successful boolean, is_paid_unverified boolean, is_reversed boolean, "
     "session_created_at timestamp_ntz, first_attempt_at timestamp_ntz, last_attempt_at timestamp_ntz, verified_at timestamp_ntz, "
     "settled_at timestamp_ntz, final_psp_code string, final_issuer_bank_code string, payer_card_key string, "
     "final_switch_response_code string, verify_type string, init_time_ms bigint, verify_time_ms bigint, completion_time_ms bigint, "
-    f"metric_date date, amount_bucket string, data_quality_flags array<string>, dataset_version string, {requests.MONTH} date"
+    "metric_date date, amount_bucket string, data_quality_flags array<string>"
 )
 
 
@@ -53,7 +53,7 @@ def write_tables(attempts: DataFrame, folder: str, dataset_version: str | None)
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that was written into ``folder``."""
-    reader = spark.read.schema(SESSION_TABLE) if name == "session_fact" else spark.read
+    reader = spark.read.schema(f"{SESSION_COLUMNS}, dataset_version string, {requests.MONTH} date") if name == "session_fact" else spark.read
     return reader.parquet(os.path.join(folder, name))
 
 

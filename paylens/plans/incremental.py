@@ -1,37 +1,51 @@
-"""Incremental session refresh: apply newly landed attempt files to existing session facts.
-
-Files (dataset versions) are applied in landing order, a group at a time. For each group, every
-session it touches is re-resolved from all rows landed so far for that session key, and the
-session table and the merchant-day rollup are upserted (anti-join plus union) into new
-snapshot directories. One commit record then names both snapshots and every version they
-contain, so a restarted job resumes after the last commit, never applies a file twice and
-never sees one table ahead of the other; a run with no new file changes nothing.
+"""Session facts kept up to date as attempt files land.
+
+Sessions are spread over buckets by a hash of their key. The state folder holds three tables, each with a
+folder ``commit=<id>/bucket=<n>`` for what a commit wrote of a bucket:
+
+* ``attempts``: the rows of every batch, as they came;
+* ``sessions``: all sessions of a bucket;
+* ``daily``: the part of the merchant-day metrics that comes from a bucket's sessions.
+
+A batch adds its rows, resolves the sessions it touches from all their rows and rewrites only the
+buckets that these lie in. One record in ``_commits`` then names, for each bucket, the commit that
+wrote it last, together with the files that are applied and a run row for each new one. What a
+stopped job left behind is in no record, so readers skip it and the next job starts over from the last
+commit: no file is lost or applied twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import sessions
-from paylens.plans import storage
+from paylens.plans import facts, storage
 
-STATE_COMMIT_SCHEMA = (
-    "committed_at timestamp_ntz, commit_id string, sessions string, daily string, versions array<string>"
-)
+RUN = "struct<dataset_version:string,status:string,finished_at:timestamp_ntz>"
+STATE_COMMIT_SCHEMA = f"committed_at timestamp_ntz, commit_id string, heads array<string>, batches array<string>, files array<string>, runs array<{RUN}>"
+PLACE = "commit string, bucket int"
+
+
+class State(NamedTuple):
+    heads: list[str | None]
+    """For each bucket the commit that wrote it last."""
+    batches: list[str]
+    """Commits whose attempt rows are applied."""
+    files: list[str]
+    """Names of the applied files."""
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL as a value (the NULL session key is a session too)."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how)
+    r = right.select(*(F.col(k).alias(f"_k_{k}") for k in keys))
+    return left.join(r, reduce(Column.__and__, (left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys)), how)
 
 
 def landing_order(attempts: DataFrame) -> list[str]:
@@ -40,88 +54,120 @@ def landing_order(attempts: DataFrame) -> list[str]:
     return [r["dataset_version"] for r in rows.collect()]
 
 
-def latest_state(spark: SparkSession, state_dir: str):
-    """(sessions path, daily path, applied versions) of the last commit, or None."""
-    log = storage.read_log(spark, os.path.join(state_dir, "_commits"), STATE_COMMIT_SCHEMA)
-    if log is None:
-        return None
-    row = log.agg(F.max(F.struct("committed_at", "commit_id", "sessions", "daily", "versions")).alias("c")).collect()[0]["c"]
-    return None if row is None else (row["sessions"], row["daily"], list(row["versions"]))
-
-
-def commit_state(spark: SparkSession, state_dir: str, session_df: DataFrame, daily_df: DataFrame, versions: list[str]):
-    commit_id = storage.new_id()
-    s_path = os.path.join(state_dir, "sessions", commit_id)
-    d_path = os.path.join(state_dir, "merchant_daily_metrics", commit_id)
-    session_df.write.option("compression", "zstd").parquet(s_path)
-    daily_df.write.option("compression", "zstd").parquet(d_path)
-    record = spark.createDataFrame(
-        [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), commit_id, s_path, d_path, versions)],
-        STATE_COMMIT_SCHEMA,
-    )
+def _commits(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    return storage.read_log(spark, os.path.join(state_dir, "_commits"), STATE_COMMIT_SCHEMA)
+
+
+def latest_state(spark: SparkSession, state_dir: str) -> State | None:
+    """What the last commit says, or ``None`` before the first."""
+    log = _commits(spark, state_dir)
+    last = log and log.agg(F.max_by(F.struct("heads", "batches", "files"), F.struct("committed_at", "commit_id"))).first()[0]
+    return State(*map(list, last)) if last else None
+
+
+def _write(rows: DataFrame, state_dir: str, table: str, commit: str) -> None:
+    """Writes a commit's rows of a table, those of a bucket together."""
+    path = os.path.join(state_dir, table, f"commit={commit}")
+    rows.repartition("bucket").write.option("compression", "zstd").partitionBy("bucket").parquet(path)
+
+
+def _read(spark: SparkSession, state_dir: str, table: str, schema: str, which: Column) -> DataFrame:
+    """The rows of the commits and buckets that ``which`` selects; Spark opens no other folder."""
+    return spark.read.schema(f"{schema}, {PLACE}").parquet(os.path.join(state_dir, table)).where(which)
+
+
+def _current(state: State) -> Column:
+    """Whether a folder was written by the last commit of its bucket."""
+    return F.col("commit") == F.element_at(F.array(*map(F.lit, state.heads)), F.col("bucket") + 1)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def apply_batch(rows: DataFrame, files: Sequence[str], state_dir: str, buckets: int, log_runs: bool = True) -> None:
+    """Adds the attempt ``rows`` of these files to the state. ``buckets`` counts only for the first batch.
+
+    Choose so many that the sessions of a bucket suit a task.
+    """
+    spark, commit = rows.sparkSession, storage.new_id()
+    state = latest_state(spark, state_dir) or State([None] * buckets, [], [])
+    bucket = F.pmod(F.xxhash64("session_key"), F.lit(len(state.heads))).cast("int")
+    _write(rows.withColumn("bucket", bucket), state_dir, "attempts", commit)
+    batch = spark.read.schema(f"{_ddl(rows)}, bucket int").parquet(os.path.join(state_dir, "attempts", f"commit={commit}"))
+    touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+    if touched:
+        here = F.col("bucket").isin(touched)
+        keys = batch.select("session_key").distinct()
+        landed = _read(spark, state_dir, "attempts", _ddl(rows), here & F.col("commit").isin([*state.batches, commit]))
+        updated = sessions.session_fact(null_safe_join(landed, keys, ["session_key"], "left_semi")).withColumn("bucket", bucket)
+        if any(state.heads[b] for b in touched):
+            kept = _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, here & _current(state)).drop("commit")
+            updated = updated.unionByName(null_safe_join(kept, keys, ["session_key"], "left_anti"))
+        _write(updated, state_dir, "sessions", commit)
+        written = _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, F.col("commit") == commit)
+        _write(sessions.merchant_daily_metrics(written, by=["bucket"]), state_dir, "daily", commit)
+    heads = [commit if b in touched else head for b, head in enumerate(state.heads)]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    runs = [(name, "succeeded", now) for name in files] if log_runs else []
+    record = (now, commit, heads, [*state.batches, commit] if touched else state.batches, [*state.files, *files], runs)
+    _commit(spark.createDataFrame([record], STATE_COMMIT_SCHEMA), state_dir)
+
+
+def _commit(record: DataFrame, state_dir: str) -> None:
     record.coalesce(1).write.mode("append").json(os.path.join(state_dir, "_commits"))
-    return s_path, d_path
-
-
-def apply_version(landed: DataFrame, new_rows: DataFrame, current: DataFrame, daily: DataFrame):
-    """(sessions, daily) after applying ``new_rows``; ``landed`` holds every row landed so far."""
-    touched = new_rows.select("session_key").distinct()
-    fresh = sessions.session_fact(null_safe_join(landed, touched, ["session_key"], "left_semi"))
-    kept = null_safe_join(current, touched, ["session_key"], "left_anti")
-    updated = kept.unionByName(fresh)
-    days = (
-        null_safe_join(current, touched, ["session_key"], "left_semi").select("merchant_key", "metric_date")
-        .unionByName(fresh.select("merchant_key", "metric_date")).distinct()
-    )
-    recomputed = sessions.merchant_daily_metrics(
-        null_safe_join(updated, days, ["merchant_key", "metric_date"], "left_semi")
-    )
-    rest = null_safe_join(daily, days, ["merchant_key", "metric_date"], "left_anti")
-    return updated, rest.unionByName(recomputed)
+
+
+def _state(spark: SparkSession, state_dir: str) -> State:
+    state = latest_state(spark, state_dir)
+    if state is None:
+        raise FileNotFoundError(f"no committed state under {state_dir}")
+    return state
+
+
+def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``session_fact`` of all applied files."""
+    state = _state(spark, state_dir)
+    if not any(state.heads):
+        return spark.createDataFrame([], facts.SESSION_COLUMNS)
+    return _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, _current(state)).drop("commit", "bucket")
+
+
+def current_daily(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``merchant_daily_metrics`` of all applied files, summed over the buckets."""
+    state, empty = _state(spark, state_dir), sessions.merchant_daily_metrics(spark.createDataFrame([], facts.SESSION_COLUMNS))
+    if not any(state.heads):
+        return empty
+    parts = _read(spark, state_dir, "daily", _ddl(empty), _current(state))
+    return parts.groupBy("merchant_key", "metric_date").agg(
+        *(F.sum(f.name).cast(f.dataType).alias(f.name) for f in empty.schema if f.name not in ("merchant_key", "metric_date")))
+
+
+def run_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row for each file applied after the first load: ``dataset_version``, ``status``, ``finished_at``."""
+    return _commits(spark, state_dir).select(F.inline("runs"))
 
 
 def refresh_sessions(attempts: DataFrame, already_loaded: list[str], state_dir: str,
-                     files_per_commit: int | None = None) -> DataFrame:
+                     files_per_commit: int | None = None, buckets: int | None = None) -> DataFrame:
     """Bring the session table under ``state_dir`` up to date with ``attempts`` and return it.
 
-    ``already_loaded`` names versions whose rows the existing facts hold (a first run builds
-    those facts in one pass). Pending versions are applied in landing order, ``files_per_commit``
-    at a time (all at once by default): the touched sessions of a group are re-resolved in one
-    pass, and a run row is recorded for every file of the group after its commit.
+    ``already_loaded`` names versions that earlier loads applied; a first run takes them in together,
+    without a run row. Pending versions follow in landing order, ``files_per_commit`` at a time
+    (all at once by default). There are as many ``buckets`` as shuffle partitions, unless given.
     """
     spark = attempts.sparkSession
-    run_log = os.path.join(state_dir, "runs")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = landing_order(attempts)
-    state = latest_state(spark, state_dir)
-    if state is None:
-        base = [v for v in order if v in set(already_loaded)]
-        initial = sessions.session_fact(attempts.filter(F.col("dataset_version").isin(base)))
-        staged = os.path.join(state_dir, "initial", storage.new_id())
-        initial.write.option("compression", "zstd").parquet(staged)
-        first = spark.read.parquet(staged)
-        commit_state(spark, state_dir, first, sessions.merchant_daily_metrics(first), base)
-        state = latest_state(spark, state_dir)
-    s_path, d_path, applied = state
+
+    def apply(files: list[str], log_runs: bool) -> None:
+        apply_batch(attempts.where(F.col("dataset_version").isin(files)), files, state_dir, buckets, log_runs)
+
+    if latest_state(spark, state_dir) is None:
+        apply([v for v in order if v in set(already_loaded)], log_runs=False)
+    applied = set(latest_state(spark, state_dir).files)
     pending = [v for v in order if v not in applied]
     step = files_per_commit or max(len(pending), 1)
     for start in range(0, len(pending), step):
-        group = pending[start:start + step]
-        landed = attempts.filter(F.col("dataset_version").isin(applied + group))
-        new_rows = attempts.filter(F.col("dataset_version").isin(group))
-        updated, daily = apply_version(landed, new_rows, spark.read.parquet(s_path), spark.read.parquet(d_path))
-        applied = applied + group
-        s_path, d_path = commit_state(spark, state_dir, updated, daily, applied)
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        storage.append_records(
-            spark.createDataFrame([(v, "succeeded", finished) for v in group],
-                                  "dataset_version string, status string, finished_at timestamp_ntz"),
-            run_log,
-        )
-    return spark.read.parquet(s_path)
-
-
-def current_daily(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = latest_state(spark, state_dir)
-    if state is None:
-        raise FileNotFoundError(f"no committed state under {state_dir}")
-    return spark.read.parquet(state[1])
+        apply(pending[start : start + step], log_runs=True)
+    return current_sessions(spark, state_dir)

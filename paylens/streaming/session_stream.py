@@ -1,12 +1,9 @@
 """Session facts and the merchant-day rollup maintained from a stream of attempt rows.
 
 A late row can change any past session (a reversal days later, an earlier creation time that
-moves the session to another day), so sessions are not finalised on a watermark. Each
-micro-batch instead:
-
-1. stores its rows under ``<state>/attempts/epoch=<id>`` (overwritten if the batch is replayed),
-2. re-resolves every session the batch touches from all rows stored so far,
-3. upserts sessions and the touched merchant days into new snapshots named by one commit.
+moves the session to another day), so sessions are not finalised on a watermark. Each micro-batch
+goes into the bucketed state of ``paylens.plans.incremental``, which resolves the sessions it touches
+from all their rows and rewrites only their buckets.
 
 Structured Streaming's checkpoint records which input files each epoch consumed; the state
 commit records which epochs were applied, so a restart neither loses nor double-counts a batch.
@@ -14,34 +11,21 @@ commit records which epochs were applied, so a restart neither loses nor double-
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paylens.operators import sessions
 from paylens.plans import incremental
+from paylens.plans.incremental import current_daily as current_daily_metrics
+from paylens.plans.incremental import current_sessions
+
+__all__ = ["attempt_stream", "current_daily_metrics", "current_sessions", "run_to_completion", "start_session_stream"]
 
 
 def _apply_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
-    spark = batch.sparkSession
-    tag = f"epoch-{epoch_id}"
+    spark, epoch = batch.sparkSession, f"epoch-{epoch_id}"
     state = incremental.latest_state(spark, state_dir)
-    if state is not None and tag in state[2]:
-        return
-    rows_root = os.path.join(state_dir, "attempts")
-    batch.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(rows_root, f"epoch={epoch_id}"))
-    landed = spark.read.parquet(rows_root).filter(F.col("epoch") <= epoch_id).drop("epoch")
-    new_rows = spark.read.parquet(os.path.join(rows_root, f"epoch={epoch_id}"))
-    if state is None:
-        current = sessions.session_fact(new_rows.limit(0))
-        daily = sessions.merchant_daily_metrics(current)
-        applied: list[str] = []
-    else:
-        current, daily, applied = spark.read.parquet(state[0]), spark.read.parquet(state[1]), state[2]
-    updated, new_daily = incremental.apply_version(landed, new_rows, current, daily)
-    incremental.commit_state(spark, state_dir, updated, new_daily, applied + [tag])
+    if state is None or epoch not in state.files:
+        incremental.apply_batch(batch, [epoch], state_dir, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def start_session_stream(attempts_stream: DataFrame, state_dir: str, checkpoint_location: str,
@@ -63,17 +47,6 @@ def attempt_stream(spark: SparkSession, source_dir: str, schema, files_per_batch
     )
 
 
-def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = incremental.latest_state(spark, state_dir)
-    if state is None:
-        raise FileNotFoundError(f"no committed state under {state_dir}")
-    return spark.read.parquet(state[0])
-
-
-def current_daily_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    return incremental.current_daily(spark, state_dir)
-
-
 def run_to_completion(spark: SparkSession, source_dir: str, schema, state_dir: str, checkpoint_location: str) -> None:
     """Consume everything available in ``source_dir`` and stop (for batch-style scheduling)."""
     query = start_session_stream(attempt_stream(spark, source_dir, schema), state_dir, checkpoint_location)

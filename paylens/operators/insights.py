@@ -45,6 +45,18 @@ def paired_sessions(current: DataFrame, baseline: DataFrame) -> DataFrame:
     return current.withColumn("period", F.lit(1)).unionByName(baseline.withColumn("period", F.lit(0)))
 
 
+def proportion_z(s1: Column, n1: Column, s0: Column, n0: Column) -> Column:
+    """Two-proportion test of ``s1`` successes in ``n1`` against ``s0`` in ``n0``; 0 where it can't be formed."""
+    pooled = F.try_divide(s1 + s0, n1 + n0)
+    error = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n0)))
+    return F.coalesce(F.try_divide(F.try_divide(s1, n1) - F.try_divide(s0, n0), error), F.lit(0.0))
+
+
+def is_actionable(sample: Column, change: Column, z: Column, policy: InsightPolicy = DEFAULT_POLICY) -> Column:
+    """Whether a rate change is large and certain enough; ``sample`` is the smaller of both samples."""
+    return (sample >= policy.minimum_sample) & (F.abs(change) >= policy.minimum_change) & (F.abs(z) >= policy.z_threshold)
+
+
 def change_frame(requests: DataFrame, current_totals: DataFrame, baseline_totals: DataFrame,
                  policy: InsightPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per request with the two-proportion test, impact and severity.
@@ -66,24 +78,12 @@ def change_frame(requests: DataFrame, current_totals: DataFrame, baseline_totals
     p0 = F.when(F.col("n0") > 0, s0 / n0).otherwise(F.lit(0.0))
     df = requests.join(cur, "request_id").join(base, "request_id").withColumn("p1", p1).withColumn("p0", p0)
     change = F.col("p1") - F.col("p0")
-    pooled = (s1 + s0) / (n1 + n0)
-    se = F.sqrt(pooled * (F.lit(1.0) - pooled) * (F.lit(1.0) / n1 + F.lit(1.0) / n0))
-    z = F.when((F.col("n1") == 0) | (F.col("n0") == 0), F.lit(0.0)).otherwise(
-        F.when(F.col("_se") == 0, F.lit(0.0)).otherwise((s1 / n1 - s0 / n0) / F.col("_se"))
-    )
     df = (
         df.withColumn("absolute_change", change)
         .withColumn("relative_change", F.when(F.col("p0") != 0, F.col("absolute_change") / F.col("p0")))
-        .withColumn("_se", F.when((F.col("n1") > 0) & (F.col("n0") > 0), se))
-        .withColumn("z", z)
-        .drop("_se")
+        .withColumn("z", proportion_z(s1, n1, s0, n0))
         .withColumn("confidence", erf(F.abs(F.col("z")) / F.lit(math.sqrt(2.0))))
-        .withColumn(
-            "actionable",
-            (F.least(F.col("n1"), F.col("n0")) >= policy.minimum_sample)
-            & (F.abs(F.col("absolute_change")) >= policy.minimum_change)
-            & (F.abs(F.col("z")) >= policy.z_threshold),
-        )
+        .withColumn("actionable", is_actionable(F.least("n1", "n0"), F.col("absolute_change"), F.col("z"), policy))
     )
     drop = (F.col("p1") < F.col("p0")) & (F.col("s1") > 0)
     expected_missing = F.greatest(F.col("p0") * n1 - s1, F.lit(0.0))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import (
-    access, advisor, customers, history, insights, metrics, quality, requests, runs, sales, sessions,
+    access, advisor, customers, history, insights, metrics, payments, quality, requests, runs, sales, sessions,
 )
 from paylens.plans import facts, storage
 from paylens.sources import csv_upload, tables
@@ -576,6 +576,27 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return customers.approx_amount_quantiles(_sessions(spark, root))
 
 
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohorts(_sessions(spark, root))
+
+
+def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return payments.amount_outliers(_facts(spark, root).sessions)
+
+
+def unverified_payment_followup(spark: SparkSession, root: str) -> DataFrame:
+    known = _facts(spark, root)
+    return payments.unverified_payment_followup(known.sessions, known.extent)
+
+
+def retry_routing(spark: SparkSession, root: str) -> DataFrame:
+    return payments.retry_routing(_attempts(spark, root))
+
+
+def psp_daily_watch(spark: SparkSession, root: str) -> DataFrame:
+    return payments.psp_daily_watch(_attempts(spark, root))
+
+
 def late_reversal_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.late_reversal_changes(_attempts(spark, root))
 

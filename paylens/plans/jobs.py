@@ -593,6 +593,15 @@ def retry_routing(spark: SparkSession, root: str) -> DataFrame:
     return payments.retry_routing(_attempts(spark, root))
 
 
+def issuer_decline_codes(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root)
+    return payments.issuer_decline_codes(scoped, _attempts(spark, root))
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return history.month_close_restatement(_attempts(spark, root))
+
+
 def psp_daily_watch(spark: SparkSession, root: str) -> DataFrame:
     return payments.psp_daily_watch(_attempts(spark, root))
 

@@ -8,9 +8,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paylens.functions.stats import exact_quantiles, interpolated
-from paylens.operators import customers, payments, sessions
+from paylens.operators import customers, history, payments, sessions
 from tests.fixtures import NOON, attempt, attempts_frame
 
 
@@ -157,3 +158,43 @@ def test_cohorts(facts):
                 want[m, start, (month.month - start.month)] = (len(cards), who, who / len(cards), len(bought), sum(x[3] for x in bought), sum(covered) / len(covered))
     assert any(k[2] > 0 for k in want)
     same([((r[0], r[1], r[2]), tuple(r)[3:]) for r in customers.customer_cohorts(facts).collect()], want)
+
+
+def test_decline_codes(spark):
+    def tries(key, *outcomes, **columns):
+        return [attempt(key, o, 5, i, psp_code=p, switch_response_code=c, session_status=outcomes[-1][0], **columns) for i, (o, p, c) in enumerate(outcomes, 1)]
+
+    rows = [*tries("a", ("Failed", "blue", "51"), ("FAILED", "blue", "51"), ("Verified", "red", None)), *tries("b", ("Failed", "blue", "51"), ("Verified", "blue", None)),
+            *tries("c", ("Failed", None, None)), *tries(None, ("Failed", "blue", "51")), *tries("elsewhere", ("Failed", "blue", "51"), merchant_key="kiosk"),
+            attempt("a", "Failed", 5, psp_code="blue", switch_response_code="51", session_status="Verified")]
+    attempts = attempts_frame(spark, rows)
+    scoped = sessions.session_fact(attempts).where("merchant_key = 'shop'").withColumn("request_id", F.lit(1))
+    scoped = scoped.union(scoped.where("session_key = 'c'").withColumn("request_id", F.lit(2)))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in payments.issuer_decline_codes(scoped, attempts).collect()}
+    assert found == {(1, "blue", "51"): (4, 3, 2, 2 / 3, 1, 1), (1, None, None): (1, 1, 0, 0.0, 0, 0), (2, None, None): (1, 1, 0, 0.0, 0, 0)}
+
+
+def test_month_close(spark):
+    """Against resolving all rows known at each month's close by themselves."""
+    def landed(month, day, *args, **columns):
+        return attempt(*args, loaded_at=dt.datetime(2026, month, day), **columns)
+
+    def at(month, day):
+        return {"created_at": dt.datetime(2026, month, day), "try_created_at": dt.datetime(2026, month, day)}
+
+    rows = [landed(1, 20, "plain", "Verified", 10, **at(1, 10)), landed(1, 20, "back", "Verified", 20, **at(1, 11)), landed(2, 3, "late", "Verified", 30, **at(1, 12)),
+            landed(2, 9, "back", "Reversed", 20, 2, **at(1, 11)), landed(2, 9, "moved", "Verified", 40, **at(2, 2)), landed(3, 7, "moved", "Verified", 40, 2, **at(1, 30)),
+            landed(3, 8, "moved", "Verified", 40, 3, **at(1, 29)), landed(2, 9, "shop", "Verified", 50, merchant_key="zoo", **at(2, 3)),
+            landed(3, 9, "shop", "Verified", 50, 2, merchant_key="arcade", **at(2, 3)), landed(3, 6, "open", "Verified", 60, **at(3, 1)), landed(2, 9, None, "Failed", 70, **at(1, 5))]
+    attempts, want = attempts_frame(spark, rows), {}
+    for month in (1, 2):
+        closed = min(r["loaded_at"] for r in rows if r["loaded_at"] >= dt.datetime(2026, month + 1, 1))
+        for version, known in enumerate((attempts.where(F.col("loaded_at") <= closed), attempts)):
+            for r in sessions.session_fact(known).where(F.month("metric_date") == month).collect():
+                figures = want.setdefault((r.merchant_key, dt.date(2026, month, 1), closed), [[0, 0, 0], [0, 0, 0]])[version]
+                for i, x in enumerate((r.is_successful, r.amount * r.is_successful, r.final_status != "excluded")):
+                    figures[i] += x
+    found = history.month_close_restatement(attempts).collect()
+    same([(tuple(r)[:3], tuple(r)[3:]) for r in found], {
+        k: (a[0], b[0], a[1], b[1], b[1] - a[1], a[0] / a[2] if a[2] else None, b[0] / b[2] if b[2] else None) for k, (a, b) in want.items()})
+    assert {r.amount_change for r in found} == {20, -40, -50, 50}

@@ -549,6 +549,10 @@ def seasonal_baselines(spark: SparkSession, root: str) -> DataFrame:
     return customers.seasonal_baselines(_sessions(spark, root))
 
 
+def same_hour_baselines(spark: SparkSession, root: str) -> DataFrame:
+    return customers.same_hour_baselines(_sessions(spark, root))
+
+
 def volume_matched_peers(spark: SparkSession, root: str) -> DataFrame:
     valid, scoped, s, _ = _advisor_inputs(spark, root)
     return customers.volume_matched_peers(valid, metrics.scope_totals(scoped, valid), s, tables.merchants(spark, root))

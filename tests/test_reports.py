@@ -115,6 +115,16 @@ def test_weekday_baselines(spark):
     assert found[-28] == (2, 2, 1.0, 1, 1, 0, 0.0, 1.0) and -7 not in found
 
 
+def test_hours_are_compared_with_themselves(spark):
+    made = [(0, 12, 3, 1), (0, 13, 1, 1), (-7, 12, 2, 2), (-7, 13, 4, 1), (-21, 12, 2, 1), (-35, 12, 9, 0)]
+    s = sessions.session_fact(attempts_frame(spark, [
+        attempt(f"{d}/{h}/{i}", "Verified" if i < good else "Failed", 5, created_at=(at := dt.datetime.combine(days(d), dt.time(h, 30))), try_created_at=at)
+        for d, h, n, good in made for i in range(n)] + [attempt("x", "Failed", 5, created_at=None)]))
+    found = {((r.metric_date - DAY).days, r.hour): tuple(r)[3:] for r in customers.same_hour_baselines(s).collect()}
+    assert len(found) == 6 and found[0, 13] == (1, 1, 1.0, 1, 4, 1, 0.25, 0.75)
+    assert found[0, 12] == (3, 1, 1 / 3, 2, 4, 3, 0.75, 1 / 3 - 0.75) and found[-7, 13][3:] == (0, 0, 0, None, None)
+
+
 @pytest.fixture(scope="module")
 def drop(spark, asked):
     """Today only customers who bought before still succeed; yesterday everybody did."""

@@ -25,7 +25,7 @@ from paylens.llm.texts import WordTable, bounded, utf8, write_once
 CLASS_BITS = 12
 END = 1 << CLASS_BITS
 STATES, ROUNDS, SEED = 8, 5, 3
-#: Long texts are learned from in pieces of this many tokens. Scores always take the whole text.
+#: Long texts are learned from in pieces of this many tokens, side by side. It has no influence on the results.
 PIECE = 512
 #: Words that make up more than this share of all are at most its inverse in number, so they fit
 #: into every task; the rest are joined. A word seen once is always rare, as new words will be.
@@ -48,36 +48,92 @@ class Model:
         follow = np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1))
         return Model(np.full(STATES, 1 / STATES), follow, emit / emit.sum(axis=0))
 
-    def forward(self, classes: np.ndarray, steps: Lockstep) -> tuple[np.ndarray, np.ndarray]:
-        """State probabilities after each token, and each token's probability given those before it."""
-        states, scale = self.emit[classes], np.empty(len(classes), self.emit.dtype)
-        before = self.first[None, :]
+    def forward(self, classes: np.ndarray, steps: Lockstep, first: np.ndarray | None = None, states: np.ndarray | None = None) -> np.ndarray:
+        """Each token's probability given those before it.
+
+        ``first`` has each sequence's own first states, in the order of ``steps``. ``states``, if given, is
+        filled with the state probabilities after each token; otherwise only those of one step are kept.
+        """
+        scale = np.empty(len(classes), self.emit.dtype)
+        before = self.first[None, :] if first is None else first
         for t, (a, b) in enumerate(steps.steps()):
-            now = states[a:b]
+            now = self.emit[classes[a:b]]
             now *= before[: b - a] @ self.follow if t else before
             scale[a:b] = now.sum(axis=1)
             now /= scale[a:b, None]
+            if states is not None:
+                states[a:b] = now
             before = now
-        return states, scale
+        return scale
+
+    def expected(self, classes: np.ndarray, lengths: np.ndarray, piece: int = PIECE) -> Model:
+        """Expected counts of first states, transitions and emissions in texts of these ``lengths``, one after another.
 
-    def expected(self, classes: np.ndarray, steps: Lockstep) -> Model:
-        """Expected counts of first states, transitions and emissions."""
-        states, scale = self.forward(classes, steps)
+        Long texts are cut into pieces that are worked on side by side. Each piece is told what the rest
+        of its text says about its borders, so the counts are those of the whole text, whatever ``piece`` is.
+        """
+        n_pieces = -(-lengths // piece)
+        last = np.cumsum(n_pieces) - 1
+        sizes = np.full(n_pieces.sum(), piece)
+        sizes[last] = lengths - (n_pieces - 1) * piece
+        opens = np.zeros(len(sizes), bool)
+        opens[last - n_pieces + 1] = True
+        ends, rest = self._borders(classes, sizes, opens)
+        steps = Lockstep(sizes)
+        classes, rest, opens = steps.by_step(classes), rest[steps.order], opens[steps.order]
+        carried = ends[steps.order[~opens] - 1]
+        first = np.tile(self.first, (len(sizes), 1))
+        first[~opens] = carried @ self.follow
+        states = np.empty((len(classes), STATES), self.emit.dtype)
+        scale = self.forward(classes, steps, first, states)
         follow = np.zeros((STATES, STATES))
         weighted = self.emit[classes]
         weighted /= scale[:, None]
-        after, ends = None, steps.steps()
-        for t in range(len(ends) - 1, -1, -1):
-            a, b = ends[t]
-            if after is not None:
-                weighted[a : a + len(after)] *= after
-                states[a : a + len(after)] *= after
+        after, at = rest[:0], steps.steps()
+        for t in range(len(at) - 1, -1, -1):
+            a, b = at[t]
+            after = np.concatenate([after, rest[len(after) : b - a]])
+            weighted[a:b] *= after
+            states[a:b] *= after
             if t:
-                before = ends[t - 1][0]
+                before = at[t - 1][0]
                 follow += states[before : before + b - a].T @ weighted[a:b]
                 after = weighted[a:b] @ self.follow.T
+        begun = at[0][1]
+        follow += carried.T @ weighted[:begun][~opens]
         emit = np.stack([np.bincount(classes, states[:, k], len(self.emit)) for k in range(STATES)], axis=1)
-        return Model(states[: ends[0][1]].sum(axis=0), follow * self.follow, emit)
+        return Model(states[:begun][opens].sum(axis=0), follow * self.follow, emit)
+
+    def _borders(self, classes: np.ndarray, sizes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each piece, its last state given the text so far, and how well each last state fits the rest of the text.
+
+        A piece acts on the states before it as a matrix. The matrices of all pieces are built side by side;
+        then each text goes once through its own, forwards and backwards.
+        """
+        ends, rest = np.zeros((2, len(sizes), STATES), self.emit.dtype)
+        rest += 1
+        closes = np.append(opens[1:], True)
+        cut = ~(opens & closes)
+        if not cut.any():
+            return ends, rest
+        steps, which = Lockstep(sizes[cut]), np.flatnonzero(cut)
+        emitted = steps.by_step(classes[np.repeat(cut, sizes)])
+        moves = np.where(opens[which[steps.order], None, None], np.eye(STATES, dtype=self.emit.dtype), self.follow)
+        for t, (a, b) in enumerate(steps.steps()):
+            now = moves[: b - a]
+            if t:
+                now[:] = (now.reshape(-1, STATES) @ self.follow).reshape(now.shape)
+            now *= self.emit[emitted[a:b], None, :]
+            now /= now.sum(axis=(1, 2), keepdims=True)
+        through = dict(zip(which[steps.order].tolist(), moves, strict=True))
+        for p in which:
+            ends[p] = (self.first if opens[p] else ends[p - 1]) @ through[p]
+            ends[p] /= ends[p].sum()
+        for p in which[::-1]:
+            if not closes[p]:
+                rest[p] = through[p + 1] @ rest[p + 1]
+            rest[p] /= ends[p] @ rest[p]
+        return ends, rest
 
     def single(self) -> Model:
         """The same in single precision, which is enough to learn from."""
@@ -148,9 +204,7 @@ def _train(texts: DataFrame, class_counts: np.ndarray, frequent: np.ndarray) ->
             total = np.zeros(model.table().shape)
             for batch in bounded(batches, "classes", 2 << 20):
                 rows = batch.column("classes").to_pylist()
-                pieces = np.concatenate([np.minimum(PIECE, n - np.arange(0, n, PIECE)) for n in (len(r) // 4 for r in rows)])
-                steps = Lockstep(pieces)
-                total += model.expected(steps.by_step(np.frombuffer(b"".join(rows), np.int32)), steps).table()
+                total += model.expected(np.frombuffer(b"".join(rows), np.int32), np.array([len(r) // 4 for r in rows])).table()
             used = np.flatnonzero(total.any(axis=1))
             yield pa.record_batch([pa.array(used), *map(pa.array, total[used].T.copy())], names=["slot", *states])
         return run
@@ -206,7 +260,7 @@ def score(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str
             hit, at = find(words, known_word)
             classes = classes_of(hashes, hit, at)
             steps = Lockstep(n_words + 1)
-            scale = model.forward(steps.by_step(with_ends(classes, n_words)), steps)[1]
+            scale = model.forward(steps.by_step(with_ends(classes, n_words)), steps)
             owner = np.repeat(np.arange(len(n_words)), n_words)
             per_text = np.bincount(np.repeat(np.arange(len(n_words)), n_words + 1), np.log10(steps.by_sequence(scale)), len(n_words))
             per_text -= np.bincount(owner[~hit], class_size[classes[~hit]], len(n_words))

@@ -73,7 +73,7 @@ def test_forward_recursion_sums_over_all_paths():
     model = markov.Model.start(rng.integers(0, 50, markov.END + 1))
     lengths, classes = np.array([3, 1, 2]), rng.integers(0, markov.END, 6)
     steps = Lockstep(lengths)
-    scale = steps.by_sequence(model.forward(steps.by_step(classes), steps)[1])
+    scale = steps.by_sequence(model.forward(steps.by_step(classes), steps))
     for a, n in ((0, 3), (3, 1), (4, 2)):
         total = 0
         for path in itertools.product(range(markov.STATES), repeat=n):
@@ -82,10 +82,21 @@ def test_forward_recursion_sums_over_all_paths():
                 p *= model.emit[classes[a + i], s] * (model.follow[path[i - 1], s] if i else 1)
             total += p
         assert np.prod(scale[a : a + n]) == pytest.approx(total)
-    expected = model.expected(steps.by_step(classes), steps)
+    expected = model.expected(classes, lengths)
     assert expected.emit.sum() == pytest.approx(6) and expected.follow.sum() == pytest.approx(3) and expected.first.sum() == pytest.approx(3)
 
 
+def test_cut_texts_are_learned_from_like_whole_ones():
+    rng = np.random.default_rng(2)
+    model = markov.Model.start(rng.integers(0, 50, 30))
+    lengths = np.array([1, 40, 7, 8, 9, 3, 23])
+    classes = rng.integers(0, 30, lengths.sum())
+    whole = model.expected(classes, lengths, 100).table()
+    assert whole[0].sum() == pytest.approx(len(lengths))
+    for piece in (1, 4, 8, 39):
+        np.testing.assert_allclose(model.expected(classes, lengths, piece).table(), whole, rtol=1e-9, atol=1e-12)
+
+
 def test_frequent_words_of_one_class_are_told_apart(spark):
     """Made-up words of two vocabularies, in pairs that share a hash class; a text keeps to one vocabulary."""
     first, second = ({int(h) & (markov.END - 1): f"{c}{i}" for i, h in enumerate(WordTable([f"{c}{i}".encode() for i in range(2000)]).hashes())} for c in "ab")

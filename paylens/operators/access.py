@@ -79,19 +79,32 @@ def merchant_directory(users: DataFrame, memberships: DataFrame, merchants: Data
     """
     page = max(int(page), 1)
     size = min(max(int(size), 1), 100)
-    candidates = entitled_rows(users, memberships, merchants).join(
-        merchants.select("merchant_key", "category_id", "category_title"), "merchant_key"
-    )
+    first, last = (page - 1) * size + 1, page * size
+    listed = merchants.filter(F.col("is_active")).select("merchant_key", "category_id", "category_title")
     if search:
         needle = search.lower()
-        candidates = candidates.filter(
+        listed = listed.filter(
             F.lower(F.col("merchant_key")).contains(needle) | F.lower(F.col("category_id")).contains(needle)
         )
-    w = Window.partitionBy("user_id").orderBy("merchant_key")
-    ranked = candidates.withColumn("position", F.row_number().over(w).cast("long")).withColumn(
-        "total", F.count(F.lit(1)).over(Window.partitionBy("user_id")).cast("long")
+    # All superusers see the same page, so it is found once: sorted, cut and only then numbered.
+    supers = users.filter(F.col("is_superuser")).select("user_id")
+    everything = (
+        listed.orderBy("merchant_key").limit(last)
+        .withColumn("position", F.row_number().over(Window.orderBy("merchant_key")).cast("long"))
+        .filter(F.col("position") >= first)
+        .crossJoin(F.broadcast(listed.agg(F.count(F.lit(1)).alias("total"))))
     )
-    first, last = (page - 1) * size + 1, page * size
-    return ranked.filter(F.col("position").between(first, last)).select(
+    via_super = supers.crossJoin(F.broadcast(everything))
+    own = (
+        memberships.select("user_id", "merchant_key").distinct()
+        .join(users.filter(~F.col("is_superuser")).select("user_id"), "user_id", "left_semi")
+        .join(listed, "merchant_key")
+    )
+    via_membership = (
+        own.withColumn("position", F.row_number().over(Window.partitionBy("user_id").orderBy("merchant_key")).cast("long"))
+        .withColumn("total", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+        .filter(F.col("position").between(first, last))
+    )
+    return via_super.unionByName(via_membership).select(
         "user_id", "merchant_key", "category_id", "category_title", "position", "total"
     )

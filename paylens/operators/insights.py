@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.config import DEFAULT_POLICY, METRIC_VERSION, SEVERITY_ORDER, InsightPolicy
 from paylens.operators import metrics
+from paylens.operators.requests import scope_sessions
 from paylens.functions.exprs import (
     as_text_or_unknown, erf, mask_card, ratio, round_half_even, weekday_sunday_zero,
 )
@@ -353,6 +354,112 @@ def generate_insights(changes: DataFrame, drivers: DataFrame) -> DataFrame:
     )
 
 
+def _listed(rows: DataFrame, order: str, columns: list[str], name: str) -> DataFrame:
+    """Per request, ``rows`` as a list of structs by ``order``."""
+    items = F.array_sort(F.collect_list(F.struct(order, F.struct(*columns).alias("item"))))
+    return rows.groupBy("request_id").agg(items["item"].alias(name))
+
+
+def insight_documents(changes: DataFrame, drivers: DataFrame, coverage: DataFrame, mix: DataFrame, trace: DataFrame) -> DataFrame:
+    """Generated insights, each with a ``document`` that explains it without any other table.
+
+    A document has the change and its impact, the segments behind it, the action plan, how much of the
+    data it rests on, the request's filters and the lineage. Lists are empty rather than NULL.
+    """
+    lists = {
+        "drivers": _listed(drivers, "rank", ["dimension", "value", "n1", "n0", "p1", "p0", "score"], "driver_list"),
+        "actions": _listed(recommended_actions(changes, drivers), "action_order",
+                           ["action_code", "target_rate", "expected_impact", "horizon_days"], "action_list"),
+    }
+    insights = generate_insights(changes, drivers)
+    whole = (
+        insights.join(changes.select("request_id", "relative_change", "confidence"), "request_id")
+        .join(coverage.select("request_id", "coverage"), "request_id", "left")
+        .join(mix.select("request_id", "adjusted_p1", "adjusted_p0"), "request_id", "left")
+        .join(trace.select("request_id", "dataset_version", "run_id", "metric_version", "policy_version",
+                           "numerator1", "denominator1", "numerator0", "denominator0"), "request_id", "left")
+    )
+    parts = {}
+    for name, rows in lists.items():
+        whole, column = whole.join(rows, "request_id", "left"), rows.columns[1]
+        parts[name] = F.coalesce(column, F.array().cast(rows.schema[column].dataType)).alias(name)
+    document = F.struct(
+        "merchant_key", "insight_type", "period_start", "period_end", "baseline_start", "baseline_end", "request_id",
+        "severity", "summary", F.col("p1").alias("current_rate"), F.col("p0").alias("baseline_rate"), "relative_change",
+        "impact", "confidence", "coverage", "adjusted_p1", "adjusted_p0", parts["drivers"], parts["actions"], "filters",
+        "dataset_version", "run_id", "metric_version", "policy_version", "numerator1", "denominator1", "numerator0",
+        "denominator0",
+    )
+    return whole.select(*(F.col(c) for c in insights.columns), document.alias("document"))
+
+
+def stored_requests(stored: DataFrame) -> DataFrame:
+    """Stored insights as requests for the sessions behind them, and for an equally long follow-up period."""
+    days = F.datediff("period_end", "period_start") + 1
+    return stored.select(
+        F.col("insight_id").alias("request_id"), "merchant_key", F.col("period_start").alias("date_from"),
+        F.col("period_end").alias("date_to"), F.col("baseline_start").alias("baseline_from"),
+        F.col("baseline_end").alias("baseline_to"), F.date_add("period_end", 1).alias("followup_from"),
+        F.date_add("period_end", days).alias("followup_to"),
+        *(F.col(f"filters.{c}").alias(c) for c in ("terminal_key", "psp_code", "issuer_bank_code", "amount_bucket")),
+    )
+
+
+def insight_outcomes(stored: DataFrame, sessions: DataFrame, extent: DataFrame, policy: InsightPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What became of each stored drop: whether the success rate recovered in the period after it.
+
+    The outcome is ``pending`` until the data covers the follow-up, ``too_few`` if any period has too small a
+    sample, and ``no_drop`` if today's data no longer shows one. ``target_met`` means that the recovery which the
+    action plan aims at was reached, but not the old rate. ``sessions`` are sessions or ``session_cube`` cells.
+    """
+    asked = stored_requests(stored.filter(F.col("insight_type") == "payment_success_drop"))
+    out = asked.crossJoin(F.broadcast(extent.select("last_date")))
+    for name, start in (("baseline", "baseline"), ("period", "date"), ("followup", "followup")):
+        scoped = scope_sessions(asked, sessions, requests_source=stored, date_from=f"{start}_from", date_to=f"{start}_to")
+        totals = metrics.scope_totals(scoped, asked, ["valid_sessions", "successful_sessions"])
+        out = out.join(totals.select("request_id", F.col("valid_sessions").alias(f"{name}_sessions"),
+                                     ratio("successful_sessions", "valid_sessions").alias(f"{name}_rate")), "request_id")
+    rate, before, after = F.col("period_rate"), F.col("baseline_rate"), F.col("followup_rate")
+    target = rate + F.lit(policy.recovery_fraction) * (before - rate)
+    smallest = F.least("baseline_sessions", "period_sessions", "followup_sessions")
+    outcome = (
+        F.when(F.col("followup_to") > F.col("last_date"), "pending").when(smallest < policy.minimum_sample, "too_few")
+        .when(rate >= before, "no_drop").when(after >= before, "recovered").when(after >= target, "target_met")
+        .otherwise("not_recovered")
+    )
+    return out.select(
+        F.col("request_id").alias("insight_id"), "merchant_key", F.col("followup_from").alias("followup_start"),
+        F.col("followup_to").alias("followup_end"), "followup_sessions", "baseline_rate", "period_rate",
+        target.alias("target_rate"), "followup_rate", outcome.alias("outcome"),
+    )
+
+
+def insight_revalidation(stored: DataFrame, sessions: DataFrame, policy: InsightPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each stored insight tested again on today's sessions, which late rows may have changed.
+
+    An insight is ``superseded`` by a newer one of the same merchant, type and period, ``withdrawn`` if the change is
+    no longer actionable, ``reversed`` if it now goes the other way and ``regraded`` if its severity differs.
+    ``sessions`` are sessions or ``session_cube`` cells.
+    """
+    asked = stored_requests(stored)
+    totals = [
+        metrics.scope_totals(scope_sessions(asked, sessions, requests_source=stored, date_from=f"{p}_from", date_to=f"{p}_to"), asked)
+        for p in ("date", "baseline")
+    ]
+    today = change_frame(asked, *totals, policy).select(
+        F.col("request_id").alias("insight_id"), "p1", "p0", "actionable", F.col("impact").alias("new_impact"),
+        F.col("severity").alias("new_severity"), F.col("insight_type").alias("_type"))
+    newest = Window.partitionBy(*NATURAL_KEY).orderBy(F.desc("generated_at"), F.desc("insight_id"))
+    verdict = (
+        F.when(F.col("_place") > 1, "superseded").when(~F.col("actionable"), "withdrawn")
+        .when(F.col("insight_type") != F.col("_type"), "reversed")
+        .when(F.col("new_severity") != F.col("severity"), "regraded").otherwise("confirmed")
+    )
+    return stored.withColumn("_place", F.row_number().over(newest)).join(today, "insight_id").select(
+        "insight_id", "merchant_key", "p1", "p0", "new_impact",
+        (F.col("new_impact") - F.col("estimated_impact")).alias("impact_change"), "new_severity", verdict.alias("verdict"))
+
+
 def monthly_change_candidates(sessions: DataFrame, policy: InsightPolicy = DEFAULT_POLICY) -> DataFrame:
     """Merchant-months ranked by absolute success-rate change against the previous calendar month.
 
@@ -422,14 +529,19 @@ def insight_feed(stored: DataFrame) -> DataFrame:
 NATURAL_KEY = ("merchant_key", "insight_type", "period_start", "period_end")
 
 
+def winning(fresh: DataFrame, key=NATURAL_KEY) -> DataFrame:
+    """Of the generated insights with one natural key, the one of the greatest ``request_id``."""
+    w = Window.partitionBy(*key).orderBy(F.desc("request_id"))
+    return fresh.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def upsert_insights(existing: DataFrame, fresh: DataFrame, key=NATURAL_KEY, dataset_version: str | None = None) -> DataFrame:
     """Stored insights with same-key rows replaced by fresh ones (greatest ``request_id`` wins).
 
     The result has every column of ``existing``, and ``origin``. Kept rows are unchanged. Fresh rows
     get the SHA-256 of their natural key as id and fill the columns that ``fresh`` has values for.
     """
-    w = Window.partitionBy(*key).orderBy(F.desc("request_id"))
-    winners = fresh.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    winners = winning(fresh, key)
     known = {c: F.col(c) for c in fresh.columns} | {
         "insight_id": F.sha2(F.concat_ws("|", *[F.col(k).cast("string") for k in key]), 256),
         "dataset_version": F.lit(dataset_version), "metric_version": F.lit(METRIC_VERSION),

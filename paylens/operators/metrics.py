@@ -143,6 +143,22 @@ def psp_breakdown(scoped: DataFrame) -> DataFrame:
     )
 
 
+def terminal_breakdown(scoped: DataFrame) -> DataFrame:
+    """Per request and terminal (NULL its own group): outcome, lost amount and the PSPs behind its valid sessions.
+
+    ``psp_mix`` lists PSPs by number of valid sessions, ties by code with NULL last; it is empty without any.
+    """
+    names = ["valid_sessions", "successful_sessions", "lost_amount"]
+    n, psp = F.col("valid_sessions"), F.col("final_psp_code")
+    entry = F.struct((-n).alias("_n"), psp.isNull().alias("_null"), psp.alias("psp_code"), n.alias("valid_sessions"))
+    mix = F.transform(F.array_sort(F.collect_list(F.when(n > 0, entry))),
+                      lambda e: F.struct(e["psp_code"].alias("psp_code"), e["valid_sessions"].alias("valid_sessions")))
+    by_psp = scoped.groupBy("request_id", "terminal_key", "final_psp_code").agg(*measures(*names, cube=is_cube(scoped)))
+    return by_psp.groupBy("request_id", "terminal_key").agg(*measures(*names, cube=True), mix.alias("psp_mix")).select(
+        "request_id", "terminal_key", "valid_sessions", "successful_sessions",
+        ratio("successful_sessions", "valid_sessions").alias("success_rate"), "lost_amount", "psp_mix")
+
+
 def psp_health(breakdown: DataFrame, ok: float = 0.7, attention: float = 0.5) -> DataFrame:
     """PSP classes per request: ``ok`` (NULL rate or >= ok), ``attention`` (>= attention), ``critical``."""
     rate = F.col("success_rate")

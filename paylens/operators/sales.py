@@ -95,8 +95,7 @@ def sales_overall(sales: DataFrame) -> DataFrame:
     )
 
 
-def sales_features(sales: DataFrame) -> DataFrame:
-    """Calendar features of the creation time, retry group and the five-way amount bucket."""
+def _features() -> list[Column]:
     m = F.month("created_at")
     season = (
         F.when(m.isin(12, 1, 2), F.lit("Winter")).when(m.isin(3, 4, 5), F.lit("Spring"))
@@ -115,24 +114,24 @@ def sales_features(sales: DataFrame) -> DataFrame:
             bucket = F.when(F.col("amount") < upper, F.lit(label))
         else:
             bucket = bucket.when(F.col("amount") < upper, F.lit(label))
-    return sales.select(
-        "session_key",
+    return [
         F.date_format("created_at", "yyyy-MM").alias("month"),
         F.date_format("created_at", "EEEE").alias("weekday"),
         F.hour("created_at").cast("int").alias("hour"),
         season.alias("season"),
         retry.alias("retry_group"),
         bucket.alias("amount_bucket"),
-    )
+    ]
 
 
-def _with_features(sales: DataFrame) -> DataFrame:
-    return sales.join(sales_features(sales), "session_key")
+def sales_features(sales: DataFrame) -> DataFrame:
+    """Calendar features of the creation time, retry group and the five-way amount bucket."""
+    return sales.select("session_key", *_features())
 
 
 def _by_groups(sales: DataFrame, pairs: list[tuple[str, Column]], label: str) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(n).alias(label), v.cast("string").alias("value")) for n, v in pairs])
-    exploded = _with_features(sales).select("merchant_key", "is_success", "sales", F.inline(arr)).filter(
+    exploded = sales.select("*", *_features()).select("merchant_key", "is_success", "sales", F.inline(arr)).filter(
         F.col("value").isNotNull()
     )
     return _finish(exploded.groupBy(label, "value").agg(*_sales_measures()), [label, "value"])

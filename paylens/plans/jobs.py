@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import (
-    access, advisor, customers, history, insights, metrics, payments, quality, requests, runs, sales, sessions,
+    access, advisor, customers, factors, history, insights, metrics, payments, quality, requests, runs, sales, sessions,
 )
 from paylens.plans import facts, storage
 from paylens.sources import csv_upload, tables
@@ -221,6 +221,11 @@ def psp_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return metrics.psp_breakdown(scoped)
 
 
+def terminal_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    _, scoped = _scoped(spark, root, cells=True)
+    return metrics.terminal_breakdown(scoped)
+
+
 def psp_health(spark: SparkSession, root: str) -> DataFrame:
     _, scoped = _scoped(spark, root, cells=True)
     return metrics.psp_health(metrics.psp_breakdown(scoped))
@@ -372,7 +377,23 @@ def insight_refresh(spark: SparkSession, root: str) -> DataFrame:
     snapshot and store their traces; returns the generated insights."""
     from paylens.plans import reports
 
-    return reports.refresh_insights(spark, root, _scratch_warehouse(spark, "insights"))
+    return reports.refresh_insights(spark, root, _scratch_warehouse(spark, "insights")).drop("document")
+
+
+def insight_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The insight refresh; returns the whole document of each insight that it stored."""
+    from paylens.plans import reports
+
+    return insights.winning(reports.refresh_insights(spark, root, _scratch_warehouse(spark, "insights"))).select("document.*")
+
+
+def insight_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    known = _facts(spark, root)
+    return insights.insight_outcomes(tables.stored_insights(spark, root), metrics.session_cube(known.sessions), known.extent)
+
+
+def insight_revalidation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.insight_revalidation(tables.stored_insights(spark, root), metrics.session_cube(_facts(spark, root).sessions))
 
 
 def upsert_insights(spark: SparkSession, root: str) -> DataFrame:
@@ -610,6 +631,10 @@ def psp_daily_watch(spark: SparkSession, root: str) -> DataFrame:
     return payments.psp_daily_watch(_attempts(spark, root))
 
 
+def success_factors(spark: SparkSession, root: str) -> DataFrame:
+    return factors.success_factors(storage.write_once(factors.factor_cells(_attempts(spark, root)), "factor-cells"))
+
+
 def late_reversal_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.late_reversal_changes(_attempts(spark, root))
 

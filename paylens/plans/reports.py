@@ -89,7 +89,7 @@ def advisor_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
-    """Generate insights for every actionable insight request and store them with their traces.
+    """Generate insights for every actionable insight request and store them, whole documents, with their traces.
 
     The merged insight table is written as a new snapshot under ``warehouse/insights`` (never
     over the table being read); traces are appended to ``warehouse/insight_traces``.
@@ -104,13 +104,12 @@ def refresh_insights(spark: SparkSession, root: str, warehouse: str) -> DataFram
         insights.change_frame(valid, metrics.scope_totals(current, valid), metrics.scope_totals(before, valid)), "changes")
     paired = insights.paired_sessions(*(
         requests.scope_sessions(valid, s, requests_source=raw, date_from=a, date_to=b) for a, b in PERIODS))
-    # Both the merge and the trace need the drivers, whose search is the most expensive step.
+    # Documents, actions and traces all need the drivers, whose search is the most expensive step.
     drivers = storage.write_once(insights.change_drivers(paired, changes), "drivers")
-    fresh = store_insights(spark, root, warehouse, insights.generate_insights(changes, drivers))
-    trace = insights.insight_trace(
-        changes, insights.analysis_coverage(paired_cells, valid), insights.mix_adjusted_rates(paired_cells, valid), drivers,
-        known.extent, runs.latest_successful_run(tables.ingestion_runs(spark, root)),
-    )
+    coverage, mix = insights.analysis_coverage(paired_cells, valid), insights.mix_adjusted_rates(paired_cells, valid)
+    trace = storage.write_once(insights.insight_trace(
+        changes, coverage, mix, drivers, known.extent, runs.latest_successful_run(tables.ingestion_runs(spark, root))), "traces")
+    fresh = store_insights(spark, root, warehouse, insights.insight_documents(changes, drivers, coverage, mix, trace))
     storage.append_records(trace, os.path.join(warehouse, "insight_traces"))
     return fresh
 
@@ -120,7 +119,8 @@ def store_insights(spark: SparkSession, root: str, warehouse: str, fresh: DataFr
 
     ``fresh`` needs ``request_id`` (the greatest wins among rows of one natural key),
     ``merchant_key``, ``insight_type``, ``period_start``, ``period_end`` and ``severity``. The
-    first merge starts from the stored insight table under ``root``.
+    first merge starts from the stored insight table under ``root``. A ``document`` is stored with its
+    insight; insights that were stored without one have NULL there.
     """
     staged = os.path.join(warehouse, "generated", storage.new_id())
     fresh.write.option("compression", "zstd").parquet(staged)
@@ -129,6 +129,8 @@ def store_insights(spark: SparkSession, root: str, warehouse: str, fresh: DataFr
     existing = storage.read_current(spark, insight_root)
     if existing is None:
         existing = tables.stored_insights(spark, root)
+    if "document" in fresh.columns and "document" not in existing.columns:
+        existing = existing.withColumn("document", F.lit(None).cast(fresh.schema["document"].dataType))
     version = runs.latest_version(tables.payment_attempts(spark, root))
     merged = insights.upsert_insights(existing, fresh, dataset_version=version).drop("origin")
     storage.write_snapshot(merged, insight_root)

@@ -126,3 +126,64 @@ def test_cube_cells_give_the_same_totals_as_sessions(spark, data_root):
         assert len(a) == len(b)
         for x, y in zip(a, b):
             assert x == pytest.approx(y)
+
+
+def test_documents_explain_an_insight_whole(spark):
+    valid, _, paired, changes = _context(spark, _two_period_sessions(spark))
+    coverage, mix = insights.analysis_coverage(paired, valid), insights.mix_adjusted_rates(paired, valid)
+    extent = spark.createDataFrame([("v7", D0, D1)], "dataset_version string, first_date date, last_date date")
+    run = spark.createDataFrame([("run-3", True)], "run_id string, is_latest_overall boolean")
+    drivers = insights.change_drivers(paired, changes)
+
+    def document(found):
+        return insights.insight_documents(changes, found, coverage, mix, insights.insight_trace(changes, coverage, mix, found, extent, run)).first()["document"]
+
+    d = document(drivers)
+    assert (d["merchant_key"], d["insight_type"], d["period_start"], d["baseline_start"]) == ("M1", "payment_success_drop", D1, D0)
+    assert (d["current_rate"], d["baseline_rate"], d["impact"], d["severity"], d["coverage"]) == (0.5, 0.8, 60_000_000, "critical", 1.0)
+    assert [x["dimension"] for x in d["drivers"]] == ["psp", "issuer_bank", "terminal", "amount_bucket", "attempts_count"]
+    assert [x["action_code"] for x in d["actions"]] == ["inspect_payment_failures", "review_driver_segment"]
+    assert (d["run_id"], d["dataset_version"], d["numerator1"], d["denominator0"]) == ("run-3", "v7", 50, 100)
+    assert "30.0 points" in d["summary"] and "dropped" in d["summary"] and tuple(d["filters"]) == (None,) * 4
+    bare = document(drivers.where("false"))
+    assert bare["drivers"] == [] and [x["action_code"] for x in bare["actions"]] == ["inspect_payment_failures"]
+
+
+def _stored(spark, rows):
+    """Made-up stored insights: id, type, severity, filtered terminal, first day of the period and of the baseline, generation day."""
+    return spark.createDataFrame(
+        [(i, "M1", kind, severity, 7, terminal and (terminal, None, None, None), day, day, before, before, dt.datetime(2026, 3, made))
+         for i, kind, severity, terminal, day, before, made in rows],
+        "insight_id string, merchant_key string, insight_type string, severity string, estimated_impact bigint, filters struct<terminal_key: string, "
+        "psp_code: string, issuer_bank_code: string, amount_bucket: string>, period_start date, period_end date, baseline_start date, baseline_end date, "
+        "generated_at timestamp_ntz")
+
+
+DROP, RISE, D2 = "payment_success_drop", "payment_success_improvement", dt.date(2026, 2, 2)
+
+
+@pytest.mark.parametrize("later,outcome", [(85, "recovered"), (80, "recovered"), (65, "target_met"), (64, "not_recovered")])
+def test_outcomes_of_stored_drops(spark, later, outcome):
+    after = sessions_frame(spark, [session_row(f"after-{i}", "M1", D2, i < later) for i in range(100)])
+    sessions = _two_period_sessions(spark).unionByName(after)
+    extent = spark.createDataFrame([(D0, D2)], "first_date date, last_date date")
+    stored = _stored(spark, [("a", DROP, "low", None, D1, D0, 1), ("b", DROP, "low", "T2", D1, D0, 1), ("c", DROP, "low", "T1", D2, D1, 1),
+                             ("d", DROP, "low", "T1", D1, D1, 1), ("e", RISE, "low", None, D1, D0, 1), ("f", DROP, "low", "T1", D1, D0, 1)])
+    found = {r["insight_id"]: r for r in insights.insight_outcomes(stored, sessions, extent).collect()}
+    assert {i: r["outcome"] for i, r in found.items()} == {"a": outcome, "b": "too_few", "c": "pending", "d": "no_drop", "f": outcome}
+    assert found["a"]["followup_rate"] == later / 100 and found["a"]["target_rate"] == pytest.approx(0.65) and found["b"]["period_rate"] is None
+    assert found["a"]["followup_start"] == found["a"]["followup_end"] == D2 and found["a"]["followup_sessions"] == 100
+
+
+def test_stored_insights_are_tested_again(spark):
+    stored = _stored(spark, [
+        ("same", DROP, "critical", None, D1, D0, 5), ("older", DROP, "critical", None, D1, D0, 4), ("milder", DROP, "high", None, D1, D0, 5),
+        ("none", DROP, "high", "T2", D1, D0, 3), ("other way", RISE, "critical", None, D1, D0, 1)])
+    cells = metrics.session_cube(_two_period_sessions(spark))
+    found = {r["insight_id"]: r for r in insights.insight_revalidation(stored, cells).collect()}
+    assert {i: r["verdict"] for i, r in found.items()} == {
+        "same": "confirmed", "older": "superseded", "milder": "superseded", "none": "superseded", "other way": "reversed"}
+    assert (found["same"]["new_impact"], found["same"]["impact_change"], found["none"]["p1"]) == (60_000_000, 59_999_993, 0.0)
+    alone = insights.insight_revalidation(stored.where("insight_id in ('none')"), cells).first()
+    graded = insights.insight_revalidation(stored.where("insight_id = 'milder'"), cells).first()
+    assert (alone["verdict"], graded["verdict"], graded["new_severity"]) == ("withdrawn", "regraded", "critical")

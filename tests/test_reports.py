@@ -186,3 +186,13 @@ def test_sales_report(spark):
     assert by["overall", "overall", "all"] == (4, 3, 60, 2)
     for grouping in {r.grouping for r in found}:
         assert sum(v[0] for k, v in by.items() if k[1] == grouping) == 4 and sum(v[2] for k, v in by.items() if k[1] == grouping) == 60
+
+
+def test_terminals_with_their_psps(spark):
+    def row(key, terminal, psp, successful=True, **more):
+        return session_row(key, "shop", DAY, successful, terminal_key=terminal, final_psp_code=psp, amount=10, **more)
+
+    scoped = sessions_frame(spark, [row("a", "t1", "red"), row("b", "t1", "blue"), row("c", "t1", None), row("d", "t1", "red", False), row("e", None, None, False),
+                                    row("f", "t2", "red", False, final_status="excluded")]).withColumn("request_id", F.lit(1))
+    found = {r.terminal_key: tuple(r)[2:] for r in metrics.terminal_breakdown(scoped).collect()}
+    assert found == {"t1": (4, 3, 0.75, 10, [("red", 2), ("blue", 1), (None, 1)]), None: (1, 0, 0.0, 10, [(None, 1)]), "t2": (0, 0, None, 0, [])}

@@ -62,6 +62,7 @@ class InsightPolicy:
     minimum_sample: int = 30
     minimum_change: float = 0.03
     z_threshold: float = 1.96
+    shift_z_threshold: float = 3.2  # for the clearest of many days
     max_drivers: int = 5
     recovery_fraction: float = 0.5
     driver_recovery_fraction: float = 0.5

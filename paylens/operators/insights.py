@@ -489,6 +489,32 @@ def monthly_change_candidates(sessions: DataFrame, policy: InsightPolicy = DEFAU
     )
 
 
+def rate_shift_dates(daily: DataFrame, policy: InsightPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per merchant, the day that best divides its history into a time with one success rate and a time with another.
+
+    ``daily`` has ``valid_sessions`` and ``successful_sessions`` for each merchant and day. Every day with enough
+    sessions on both sides is tested with running totals; the clearest wins, the earliest of equals. It counts as
+    ``shifted`` under a stricter bound than a single comparison, since the best of many days was picked.
+    """
+    days = daily.filter(F.col("merchant_key").isNotNull() & F.col("metric_date").isNotNull() & (F.col("valid_sessions") > 0))
+    whole = Window.partitionBy("merchant_key")
+    before = whole.orderBy("metric_date").rowsBetween(Window.unboundedPreceding, -1)
+    n0, s0 = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("valid_sessions", "successful_sessions"))
+    split = days.select(
+        "merchant_key", "metric_date", n0.alias("n0"), s0.alias("s0"),
+        (F.sum("valid_sessions").over(whole) - n0).alias("n1"), (F.sum("successful_sessions").over(whole) - s0).alias("s1"),
+    ).filter(F.least("n0", "n1") >= policy.minimum_sample)
+    z = proportion_z(*(F.col(c).cast("double") for c in ("s1", "n1", "s0", "n0")))
+    clearest = F.max_by(F.struct("metric_date", "n0", "s0", "n1", "s1", "z"), F.struct(F.abs("z"), -F.unix_date("metric_date")))
+    change = F.col("p1") - F.col("p0")
+    return (
+        split.withColumn("z", z).groupBy("merchant_key").agg(clearest.alias("best")).select("merchant_key", "best.*")
+        .withColumn("p0", ratio("s0", "n0")).withColumn("p1", ratio("s1", "n1"))
+        .select("merchant_key", F.col("metric_date").alias("shift_date"), "n0", "p0", "n1", "p1", change.alias("absolute_change"), "z",
+                ((F.abs(change) >= policy.minimum_change) & (F.abs("z") >= policy.shift_z_threshold)).alias("shifted"))
+    )
+
+
 def sweep_requests(candidates: DataFrame, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
     """Insight requests for the top ``limit`` candidates: whole months, equal-length baselines."""
     c = candidates

@@ -414,6 +414,10 @@ def monthly_change_candidates(spark: SparkSession, root: str) -> DataFrame:
     return insights.monthly_change_candidates(_sessions(spark, root))
 
 
+def rate_shift_dates(spark: SparkSession, root: str) -> DataFrame:
+    return insights.rate_shift_dates(merchant_daily_metrics(spark, root))
+
+
 def insight_sweep(spark: SparkSession, root: str, limit: int = 20, merchant_key: str | None = None) -> DataFrame:
     """Insights for the top merchant-months by rate change (ranked before any significance test)."""
     changes, _ = swept_changes(spark, root, limit, merchant_key)

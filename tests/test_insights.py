@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 
@@ -187,3 +188,26 @@ def test_stored_insights_are_tested_again(spark):
     alone = insights.insight_revalidation(stored.where("insight_id in ('none')"), cells).first()
     graded = insights.insight_revalidation(stored.where("insight_id = 'milder'"), cells).first()
     assert (alone["verdict"], graded["verdict"], graded["new_severity"]) == ("withdrawn", "regraded", "critical")
+
+
+def test_shift_dates_against_every_split(spark):
+    """Made-up days of four merchants: a late drop, no change, two equal splits, and too little data."""
+    rng = random.Random(8)
+    history = {"drop": [(12, sum(rng.random() < (0.9 if d < 20 else 0.5) for _ in range(12))) for d in range(30) if d % 7],
+               "flat": [(40, 30)] * 5, "hump": [(50, 20), (50, 40), (50, 20)], "small": [(20, 1), (20, 20)]}
+    rows = [(m, D0 + dt.timedelta(days=2 * i), n, s) for m, days in history.items() for i, (n, s) in enumerate(days)]
+    idle = [("drop", D0 + dt.timedelta(days=1), 0, 0), (None, D0, 99, 9), (None, D1, 99, 90), ("flat", None, 99, 0)]
+    daily = spark.createDataFrame(rows + idle, "merchant_key string, metric_date date, valid_sessions bigint, successful_sessions bigint")
+    found = {r["merchant_key"]: r for r in insights.rate_shift_dates(daily).collect()}
+    expected = {}
+    for m, days in history.items():
+        for i in range(1, len(days)):
+            (n0, s0), (n1, s1) = ([sum(x) for x in zip(*part)] for part in (days[:i], days[i:]))
+            pooled = (s0 + s1) / (n0 + n1)
+            z = (s1 / n1 - s0 / n0) / (pooled * (1 - pooled) * (1 / n0 + 1 / n1)) ** 0.5
+            if min(n0, n1) >= 30 and (m not in expected or abs(z) > abs(expected[m][1]) + 1e-12):
+                expected[m] = D0 + dt.timedelta(days=2 * i), z, n0, n1
+    assert set(found) == set(expected) == {"drop", "flat", "hump"}
+    for m, (day, z, n0, n1) in expected.items():
+        assert (found[m]["shift_date"], found[m]["n0"], found[m]["n1"]) == (day, n0, n1) and found[m]["z"] == pytest.approx(z)
+    assert {m: r["shifted"] for m, r in found.items()} == {"drop": True, "flat": False, "hump": False}

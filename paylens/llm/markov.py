@@ -26,7 +26,7 @@ CLASS_BITS = 12
 END = 1 << CLASS_BITS
 STATES, ROUNDS, SEED = 8, 5, 3
 #: Long texts are learned from in pieces of this many tokens, side by side. It has no influence on the results.
-PIECE = 512
+PIECE = 1024
 #: Words that make up more than this share of all are at most its inverse in number, so they fit
 #: into every task; the rest are joined. A word seen once is always rare, as new words will be.
 FREQUENT = 1 / 200_000

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators import advisor, customers, metrics, requests, scopes
-from paylens.plans import jobs
+from paylens.plans import facts, jobs
+from paylens.sources import tables
 from tests.fixtures import session_row, sessions_frame
 
 FIRST = dt.date(2025, 12, 1)
@@ -54,12 +55,19 @@ def test_pages_and_customers_are_those_of_the_scoped_sessions(asked_sessions):
     assert rows(customers.request_retention(asked, s)) == rows(customers.customer_retention(scoped, asked))
 
 
+@pytest.fixture(scope="module")
+def known(spark, data_root, tmp_path_factory):
+    return facts.publish(tables.payment_attempts(spark, data_root), str(tmp_path_factory.mktemp("facts")))
+
+
 @pytest.mark.parametrize("name", [
     "extended_drivers",
+    "transaction_evidence",
 ])
-def test_requests_are_not_paired_with_sessions(spark, data_root, monkeypatch, name):
+def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""
     joined = []
+    monkeypatch.setattr(facts, "publish", lambda *_: known)
     monkeypatch.setattr(requests, "scope_sessions", lambda *args, **kwargs: joined.append(args))
     getattr(jobs, name)(spark, data_root)
     assert not joined

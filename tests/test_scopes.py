@@ -63,6 +63,7 @@ def known(spark, data_root, tmp_path_factory):
 @pytest.mark.parametrize("name", [
     "extended_drivers",
     "transaction_evidence",
+    "advisor_batch",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

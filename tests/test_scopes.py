@@ -66,6 +66,7 @@ def known(spark, data_root, tmp_path_factory):
     "advisor_batch",
     "customer_retention",
     "dimension_breakdowns",
+    "executive_summary",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

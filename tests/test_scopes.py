@@ -67,6 +67,7 @@ def known(spark, data_root, tmp_path_factory):
     "customer_retention",
     "dimension_breakdowns",
     "executive_summary",
+    "half_period_trends",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

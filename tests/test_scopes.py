@@ -69,6 +69,7 @@ def known(spark, data_root, tmp_path_factory):
     "executive_summary",
     "half_period_trends",
     "issuer_decline_codes",
+    "metric_ledger",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

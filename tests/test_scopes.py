@@ -71,6 +71,7 @@ def known(spark, data_root, tmp_path_factory):
     "issuer_decline_codes",
     "metric_ledger",
     "predicted_needs",
+    "psp_breakdown",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

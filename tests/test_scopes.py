@@ -74,6 +74,7 @@ def known(spark, data_root, tmp_path_factory):
     "psp_breakdown",
     "psp_health",
     "recommendations",
+    "retry_breakdown",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

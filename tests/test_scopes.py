@@ -78,6 +78,7 @@ def known(spark, data_root, tmp_path_factory):
     "segment_extremes",
     "terminal_breakdown",
     "daily_trend",
+    "overview",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

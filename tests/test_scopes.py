@@ -79,6 +79,7 @@ def known(spark, data_root, tmp_path_factory):
     "terminal_breakdown",
     "daily_trend",
     "overview",
+    "funnel_dropoff",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

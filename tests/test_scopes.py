@@ -80,6 +80,7 @@ def known(spark, data_root, tmp_path_factory):
     "daily_trend",
     "overview",
     "funnel_dropoff",
+    "insight_refresh",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

@@ -82,6 +82,7 @@ def known(spark, data_root, tmp_path_factory):
     "funnel_dropoff",
     "insight_refresh",
     "funnel",
+    "retry_summary",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

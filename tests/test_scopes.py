@@ -84,6 +84,7 @@ def known(spark, data_root, tmp_path_factory):
     "funnel",
     "retry_summary",
     "insight_documents",
+    "mix_adjusted_rates",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

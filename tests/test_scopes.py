@@ -87,6 +87,7 @@ def known(spark, data_root, tmp_path_factory):
     "mix_adjusted_rates",
     "insight_trace",
     "recommended_actions",
+    "dashboard_batch",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

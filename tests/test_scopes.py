@@ -88,6 +88,7 @@ def known(spark, data_root, tmp_path_factory):
     "insight_trace",
     "recommended_actions",
     "dashboard_batch",
+    "upsert_insights",
 ])
 def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypatch, name):
     """Pairs grow with the product of requests and sessions."""

@@ -47,7 +47,8 @@ def attempt_stream(spark: SparkSession, source_dir: str, schema, files_per_batch
     )
 
 
-def run_to_completion(spark: SparkSession, source_dir: str, schema, state_dir: str, checkpoint_location: str) -> None:
+def run_to_completion(spark: SparkSession, source_dir: str, schema, state_dir: str, checkpoint_location: str,
+                      files_per_batch: int = 1) -> None:
     """Consume everything available in ``source_dir`` and stop (for batch-style scheduling)."""
-    query = start_session_stream(attempt_stream(spark, source_dir, schema), state_dir, checkpoint_location)
+    query = start_session_stream(attempt_stream(spark, source_dir, schema, files_per_batch), state_dir, checkpoint_location)
     query.awaitTermination()

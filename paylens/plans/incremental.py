@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +41,10 @@ class State(NamedTuple):
     """Names of the applied files."""
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL as a value (the NULL session key is a session too)."""
-    r = right.select(*(F.col(k).alias(f"_k_{k}") for k in keys))
-    return left.join(r, reduce(Column.__and__, (left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys)), how)
+def _join_sessions(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Joins by bucket and session; the NULL session key is a session too."""
+    k = keys.select(F.col("bucket").alias("_bucket"), F.col("session_key").alias("_key"))
+    return rows.join(k, (rows["bucket"] == k["_bucket"]) & rows["session_key"].eqNullSafe(k["_key"]), how)
 
 
 def landing_order(attempts: DataFrame) -> list[str]:
@@ -98,14 +97,15 @@ def apply_batch(rows: DataFrame, files: Sequence[str], state_dir: str, buckets:
     touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
     if touched:
         here = F.col("bucket").isin(touched)
-        keys = batch.select("session_key").distinct()
-        landed = _read(spark, state_dir, "attempts", _ddl(rows), here & F.col("commit").isin([*state.batches, commit]))
-        updated = sessions.session_fact(null_safe_join(landed, keys, ["session_key"], "left_semi")).withColumn("bucket", bucket)
+        # Rows are brought together by bucket once; joins, both aggregations and the writer then find them in place.
+        keys = batch.select("bucket", "session_key").repartition("bucket").distinct()
+        landed = _read(spark, state_dir, "attempts", _ddl(rows), here & F.col("commit").isin([*state.batches, commit])).repartition("bucket")
+        updated = sessions.session_fact(_join_sessions(landed, keys, "left_semi") if state.batches else landed, by=["bucket"])
         if any(state.heads[b] for b in touched):
             kept = _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, here & _current(state)).drop("commit")
-            updated = updated.unionByName(null_safe_join(kept, keys, ["session_key"], "left_anti"))
+            updated = updated.unionByName(_join_sessions(kept.repartition("bucket"), keys, "left_anti"))
         _write(updated, state_dir, "sessions", commit)
-        written = _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, F.col("commit") == commit)
+        written = _read(spark, state_dir, "sessions", facts.SESSION_COLUMNS, F.col("commit") == commit).repartition("bucket")
         _write(sessions.merchant_daily_metrics(written, by=["bucket"]), state_dir, "daily", commit)
     heads = [commit if b in touched else head for b, head in enumerate(state.heads)]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

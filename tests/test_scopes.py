@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators import advisor, customers, metrics, requests, scopes
+from paylens.operators import advisor, customers, insights, metrics, requests, scopes
 from paylens.plans import facts, jobs
 from paylens.sources import tables
 from tests.fixtures import session_row, sessions_frame
@@ -55,6 +55,16 @@ def test_pages_and_customers_are_those_of_the_scoped_sessions(asked_sessions):
     assert rows(customers.request_retention(asked, s)) == rows(customers.customer_retention(scoped, asked))
 
 
+def test_only_sessions_that_a_request_asks_for_are_split_by_value(asked_sessions, monkeypatch):
+    asked, s = asked_sessions
+    asked = asked.where("merchant_key = 'zoo'").withColumns({"baseline_from": F.col("date_from"), "baseline_to": F.col("date_to")})
+    for module, name, ask in ((advisor, "with_breakdown_values", advisor.request_breakdowns), (insights, "with_segments", insights.paired_segments)):
+        split, seen = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda rows, *args, split=split, seen=seen: seen.append(rows) or split(rows, *args))
+        assert ask(asked, s).count() > 0
+        assert {r.merchant_key for rows in seen for r in rows.select("merchant_key").distinct().collect()} == {"zoo"}
+
+
 @pytest.fixture(scope="module")
 def known(spark, data_root, tmp_path_factory):
     return facts.publish(tables.payment_attempts(spark, data_root), str(tmp_path_factory.mktemp("facts")))

@@ -107,3 +107,15 @@ def test_requests_are_not_paired_with_sessions(spark, data_root, known, monkeypa
     monkeypatch.setattr(requests, "scope_sessions", lambda *args, **kwargs: joined.append(args))
     getattr(jobs, name)(spark, data_root)
     assert not joined
+
+
+@pytest.mark.parametrize("ask", [
+    lambda asked, s: scopes.scope_cells(asked, s),
+    lambda asked, s: scopes.scope_cells(asked, s, ["metric_date"]),
+    customers.request_retention,
+    advisor.request_evidence,
+])
+def test_requests_repeated_for_their_days_are_not_sent_whole_to_every_task(asked_sessions, ask):
+    """Their stored table is small, so Spark would choose that by itself."""
+    plan = ask(*asked_sessions)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [selection#" in plan and "BroadcastHashJoin [selection#" not in plan

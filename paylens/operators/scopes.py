@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paylens.functions.joins import has_at_most
 from paylens.operators import metrics
 from paylens.operators.requests import FILTER_COLUMNS
+from paylens.plans import storage
 
 #: Lengths in days of the blocks that periods are made of; each divides the next.
 BLOCK_DAYS = (1, 8, 64)
@@ -117,14 +118,19 @@ def newest_sessions(requests: DataFrame, sessions: DataFrame, count: int) -> tup
     Newest are those of the last day, then of the latest first attempt, then of the smallest key. The sessions have
     ``request_id`` like those of ``scope_sessions``.
     """
-    latest = Window.partitionBy("selection", "day").orderBy(F.desc_nulls_last("first_attempt_at"), "session_key")
     found = selected(requests, sessions)
-    top = found.withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= count).drop("_place")
     days = found.groupBy("selection", "day").agg(F.count("*").alias("sessions"))
     asked = asked_periods(requests)
     each = F.explode(F.when(F.col("first_day") <= F.col("last_day"), F.sequence("first_day", "last_day")))
     counted = of_selections(asked.select("request_id", "selection", each.alias("day")), days, ["selection", "day"])
     later = Window.partitionBy("request_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    needed = counted.withColumn("later", F.coalesce(F.sum("sessions").over(later), F.lit(0))).where(F.col("later") < count)
-    return (of_selections(needed.select("request_id", "selection", "day"), top, ["selection", "day"]).drop("selection", "day"),
+    counted = storage.write_once(counted.withColumn("later", F.coalesce(F.sum("sessions").over(later), F.lit(0))), "counted-days")
+    needed = counted.where(F.col("later") < count).select("request_id", "selection", "day")
+    # A page lies in the last few days of a period, so the sessions of all other days drop out before they are sorted.
+    near = needed.select(F.xxhash64("selection", "day").alias("_near")).distinct()
+    near = F.broadcast(near) if has_at_most(near, SELECTION_LIMIT) else near
+    latest = Window.partitionBy("selection", "day").orderBy(F.desc_nulls_last("first_attempt_at"), "session_key")
+    top = found.withColumn("_near", F.xxhash64("selection", "day")).join(near, "_near", "left_semi").drop("_near").withColumn(
+        "_place", F.row_number().over(latest)).where(F.col("_place") <= count).drop("_place")
+    return (of_selections(needed, top, ["selection", "day"]).drop("selection", "day"),
             counted.groupBy("request_id").agg(F.sum("sessions").alias("total")))

@@ -119,3 +119,9 @@ def test_requests_repeated_for_their_days_are_not_sent_whole_to_every_task(asked
     """Their stored table is small, so Spark would choose that by itself."""
     plan = ask(*asked_sessions)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [selection#" in plan and "BroadcastHashJoin [selection#" not in plan
+
+
+def test_only_days_that_reach_the_page_are_sorted(asked_sessions):
+    newest, _ = scopes.newest_sessions(*asked_sessions, 3)
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (_near#" in plan[plan.index("Window ["):]

@@ -61,6 +61,26 @@ def test_hour_breakdown_keeps_24_values(spark):
     assert b.filter(F.col("dimension") == "terminal").count() == 1
 
 
+def test_extremes_read_breakdowns_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    rows = [(1, "amount_bucket", "small", 40, 0.5), (1, "amount_bucket", "large", 29, 0.1), (1, "amount_bucket", "huge", 50, 0.5),
+            (1, "hour", "3", 30, 0.2), (1, "hour", "4", 30, 0.2), (1, "hour", "6", 60, 0.3), (1, "hour", "7", 60, 0.3),
+            (1, "hour", "unknown", 1, 0.9), (1, "psp", "P", 90, 0.0),
+            (2, "hour", "5", 10, 0.4), (3, "amount_bucket", "small", 5, 0.4)]
+    breakdowns = spark.createDataFrame(rows, "request_id long, dimension string, value string, valid_sessions long, success_rate double")
+    found = advisor.segment_extremes(breakdowns.withColumn("value", counted("value"))).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, "best_hour", "unknown", 0.9, 1), (1, "weakest_amount_bucket", "huge", 0.5, 50), (1, "weakest_hour", "3", 0.2, 30),
+        (2, "best_hour", "5", 0.4, 10)]
+    assert seen.value <= len(rows)
+
+
 def test_peer_benchmark_needs_two_anonymous_peers(spark):
     rows = _one_day_rows("M1") + _one_day_rows("M2") + _one_day_rows("M3")
     sess, valid, _, totals, _, _ = _inputs(spark, rows)
